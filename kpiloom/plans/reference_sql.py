@@ -1,0 +1,468 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return, over views named like the tables.
+
+Each constant is an independent statement of a job's result, written directly in
+SQL over the raw tables; the test suite runs it in DuckDB and compares it with the
+Spark job row by row. Shared definitions (current incidents, the flat view, clean
+retail lines) are common table expressions prefixed to each statement.
+"""
+
+from __future__ import annotations
+
+TELECOM = "'Telecom Service Assurance'"
+RETAIL = "'Retail Sales Analytics'"
+
+# Current incidents, the flat incident view and the clean retail lines.
+BASE_CTES = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY load_ts DESC) AS rn FROM fact_incident
+  ) WHERE rn = 1
+),
+flat AS (
+  SELECT d.date_id, d.date, d.year, d.quarter, d.month_number, d.month_name, d.month_short, d.year_month,
+         s.site_id, s.zone, s.state_ut, s.circle, s.city, s.site_cluster, s.site_type,
+         v.vendortech_id, v.vendor, v.technology,
+         f.incident_id, f.fault_id, f.fault_name, f.fault_category, f.network_layer, f.fault_type, f.severity,
+         f.resolution_type, f.resolution_minutes, f.sla_target_minutes,
+         CASE WHEN lower(trim(f.sla_breach)) = 'yes' THEN 1 ELSE 0 END AS sla_breach_flag,
+         f.customers_impacted, f.dispatch_required, f.dispatch_cost, f.estimated_operational_cost,
+         f.estimated_service_impact_cost, f.estimated_total_incident_cost, f.repeat_fault, f.escalation
+  FROM cur f
+  JOIN dim_date d ON f.date_id = d.date_id
+  JOIN dim_site s ON f.site_id = s.site_id
+  JOIN dim_vendortechnology v ON f.vendortech_id = v.vendortech_id
+),
+lines AS (SELECT DISTINCT ON (line_id) * FROM retail_lines),
+clean AS (
+  SELECT * REPLACE (CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS order_date) FROM lines
+  WHERE regexp_matches(order_date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+    AND try_strptime(order_date, '%d-%m-%Y') IS NOT NULL
+)
+"""
+
+
+def _pct(x: str) -> str:
+    return f"replace(format('{{:,.2f}}', ({x}) * 100), ',', '') || '%'"
+
+
+def _money(x: str) -> str:
+    return f"CASE WHEN ({x}) < 0 THEN '-' ELSE '' END || '₹' || format('{{:,.2f}}', abs({x}))"
+
+
+def _round2(x: str) -> str:
+    return f"CAST(replace(format('{{:,.2f}}', {x}), ',', '') AS DOUBLE)"
+
+
+def _direction(cur: str, prev: str) -> str:
+    ch = f"(({cur}) - ({prev})) / ({prev}) * 100"
+    return f"CASE WHEN abs({ch}) < 1 THEN 'Stable' WHEN {ch} > 0 THEN 'Increase' ELSE 'Decrease' END"
+
+
+INCIDENT_KPI_COLUMNS = """
+  count(*) AS incident_count,
+  avg(sla_breach_flag) AS sla_breach_rate,
+  avg(resolution_minutes) AS avg_resolution_time,
+  CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS total_cost,
+  CAST(sum(dispatch_cost) AS DOUBLE) AS dispatch_cost,
+  CAST(sum(customers_impacted) AS BIGINT) AS customers_impacted,
+  CAST(sum(estimated_total_incident_cost) AS DOUBLE) / nullif(count(*), 0) AS cost_per_incident
+"""
+
+RETAIL_KPI_COLUMNS = """
+  CAST(sum(sales) AS DOUBLE) AS sales,
+  CAST(sum(profit) AS DOUBLE) AS profit,
+  CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS profit_margin,
+  CAST(sum(sales) AS DOUBLE) / nullif(count(order_id), 0) AS average_order_value,
+  count(*) AS orders,
+  CAST(sum(quantity) AS BIGINT) AS quantity,
+  avg(time_for_shipping) AS avg_shipping_days,
+  CAST(sum(shipping_cost) AS DOUBLE) AS shipping_cost
+"""
+
+INCIDENT_KPIS_SQL = BASE_CTES + f"""
+, k AS (SELECT {INCIDENT_KPI_COLUMNS} FROM flat)
+SELECT * FROM (
+  SELECT 1 AS position, 'incident_count' AS metric, CAST(incident_count AS DOUBLE) AS value FROM k
+  UNION ALL SELECT 2, 'sla_breach_rate', sla_breach_rate FROM k
+  UNION ALL SELECT 3, 'avg_resolution_time', avg_resolution_time FROM k
+  UNION ALL SELECT 4, 'total_cost', total_cost FROM k
+  UNION ALL SELECT 5, 'dispatch_cost', dispatch_cost FROM k
+  UNION ALL SELECT 6, 'customers_impacted', CAST(customers_impacted AS DOUBLE) FROM k
+  UNION ALL SELECT 7, 'cost_per_incident', cost_per_incident FROM k
+)
+"""
+
+RETAIL_KPIS_SQL = BASE_CTES + f"""
+, k AS (SELECT {RETAIL_KPI_COLUMNS} FROM clean)
+SELECT * FROM (
+  SELECT 1 AS position, 'sales' AS metric, sales AS value FROM k
+  UNION ALL SELECT 2, 'profit', profit FROM k
+  UNION ALL SELECT 3, 'profit_margin', profit_margin FROM k
+  UNION ALL SELECT 4, 'average_order_value', average_order_value FROM k
+  UNION ALL SELECT 5, 'orders', CAST(orders AS DOUBLE) FROM k
+  UNION ALL SELECT 6, 'quantity', CAST(quantity AS DOUBLE) FROM k
+  UNION ALL SELECT 7, 'avg_shipping_days', avg_shipping_days FROM k
+  UNION ALL SELECT 8, 'shipping_cost', shipping_cost FROM k
+)
+"""
+
+SLA_BREACH_RATE_STATUS_SQL = BASE_CTES + f"""
+, r AS (SELECT avg(sla_breach_flag) AS value FROM flat)
+SELECT 'sla_breach_rate' AS metric, value,
+       CASE WHEN value IS NULL THEN NULL ELSE {_pct('value')} END AS display_value,
+       CASE WHEN value IS NULL THEN NULL WHEN value <= 0.06 THEN 'Good' WHEN value <= 0.10 THEN 'Warning'
+            ELSE 'Critical' END AS status
+FROM r
+"""
+
+INCIDENT_KPIS_BY_ZONE_SQL = BASE_CTES + f"SELECT zone, {INCIDENT_KPI_COLUMNS} FROM flat GROUP BY zone"
+
+RETAIL_KPIS_BY_MARKET_SEGMENT_SQL = BASE_CTES + f"SELECT market, segment, {RETAIL_KPI_COLUMNS} FROM clean GROUP BY market, segment"
+
+MONTHLY_CIRCLE_KPIS_SQL = BASE_CTES + """
+SELECT year_month, circle, count(*) AS incident_count, avg(sla_breach_flag) AS sla_breach_rate,
+       avg(resolution_minutes) AS avg_resolution_time,
+       CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS total_cost,
+       CAST(sum(customers_impacted) AS BIGINT) AS customers_impacted,
+       CAST(sum(estimated_total_incident_cost) AS DOUBLE) / count(*) AS cost_per_incident
+FROM flat GROUP BY year_month, circle
+"""
+
+INCIDENT_WEEKLY_SERIES_SQL = BASE_CTES + f"""
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, {INCIDENT_KPI_COLUMNS}
+FROM flat GROUP BY 1
+"""
+
+RETAIL_WEEKLY_SERIES_SQL = BASE_CTES + f"""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, {RETAIL_KPI_COLUMNS}
+FROM clean GROUP BY 1
+"""
+
+REPORTING_PERIODS_SQL = BASE_CTES + f"""
+SELECT {TELECOM} AS project, strftime(min(date), '%Y-%m-%d') AS start_date, strftime(max(date), '%Y-%m-%d') AS end_date FROM flat
+UNION ALL
+SELECT {RETAIL}, strftime(min(order_date), '%Y-%m-%d'), strftime(max(order_date), '%Y-%m-%d') FROM clean
+"""
+
+INCIDENT_BREACH_RATE_IN_RANGE_SQL = BASE_CTES + """
+SELECT DATE '2025-01-01' AS start_date, DATE '2025-03-31' AS end_date, count(*) AS incidents,
+       avg(sla_breach_flag) AS breach_rate, avg(resolution_minutes) AS avg_resolution_time
+FROM flat WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+"""
+
+KPI_COST_SHARES_SQL = BASE_CTES + """
+, s AS (SELECT CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS t, CAST(sum(dispatch_cost) AS DOUBLE) AS d,
+               CAST(sum(estimated_service_impact_cost) AS DOUBLE) AS i FROM flat)
+SELECT t AS total_cost, d / nullif(t, 0) AS dispatch_cost_share, i / nullif(t, 0) AS service_impact_cost_share FROM s
+"""
+
+KPI_FLAG_RATES_SQL = BASE_CTES + """
+SELECT avg(CASE WHEN lower(trim(escalation)) = 'yes' THEN 1 ELSE 0 END) AS escalation_rate,
+       avg(CASE WHEN lower(trim(repeat_fault)) = 'yes' THEN 1 ELSE 0 END) AS repeat_fault_rate,
+       avg(CASE WHEN lower(trim(dispatch_required)) = 'yes' THEN 1 ELSE 0 END) AS dispatch_rate
+FROM flat
+"""
+
+
+def _comparison(source: str, date_col: str, days: int, value: str, by: str | None, nulls_ok_count: bool) -> str:
+    """Latest ``days`` against the ``days`` before, anchored on the latest date overall."""
+    keys = f"{by}, " if by else ""
+    grp = f"GROUP BY {by}" if by else ""
+    cur = f"{value.format(cond=f'{date_col} BETWEEN a.l - {days - 1} AND a.l')}"
+    prev = f"{value.format(cond=f'{date_col} BETWEEN a.l - {2 * days - 1} AND a.l - {days}')}"
+    return f"""
+, a AS (SELECT max({date_col}) AS l FROM {source}),
+w AS (SELECT {keys}{cur} AS cur, {prev} AS prev FROM {source}, a {grp})
+SELECT {keys}'Last {days} Days' AS "window", CAST(cur AS DOUBLE) AS current, CAST(prev AS DOUBLE) AS previous,
+       {_round2('(cur - prev) / prev * 100')} AS change_pct, {_direction('cur', 'prev')} AS direction
+FROM w WHERE cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
+"""
+
+
+BREACH_RATE_7DAY_COMPARISON_SQL = BASE_CTES + _comparison(
+    "flat", "date", 7, "avg(CASE WHEN {cond} THEN sla_breach_flag END)", None, False
+)
+
+INCIDENT_COUNT_7DAY_COMPARISON_SQL = BASE_CTES + _comparison(
+    "flat", "date", 7, "count(CASE WHEN {cond} THEN 1 END)", None, True
+)
+
+ZONE_BREACH_RATE_COMPARISON_SQL = BASE_CTES + """
+, a AS (SELECT max(date) AS l FROM flat),
+w AS (SELECT zone, avg(CASE WHEN date BETWEEN a.l - 6 AND a.l THEN sla_breach_flag END) AS cur,
+             avg(CASE WHEN date BETWEEN a.l - 13 AND a.l - 7 THEN sla_breach_flag END) AS prev
+      FROM flat, a GROUP BY zone)
+SELECT zone, cur AS current, prev AS previous, """ + _round2("(cur - prev) / prev * 100") + " AS change_pct, " + _direction(
+    "cur", "prev"
+) + """ AS direction FROM w WHERE cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
+"""
+
+MARKET_SALES_28DAY_COMPARISON_SQL = BASE_CTES + """
+, a AS (SELECT max(order_date) AS l FROM clean),
+w AS (SELECT market, CAST(sum(CASE WHEN order_date BETWEEN a.l - 27 AND a.l THEN sales END) AS DOUBLE) AS cur,
+             CAST(sum(CASE WHEN order_date BETWEEN a.l - 55 AND a.l - 28 THEN sales END) AS DOUBLE) AS prev
+      FROM clean, a GROUP BY market)
+SELECT market, 'Last 28 Days' AS "window", cur AS current, prev AS previous, """ + _round2(
+    "(cur - prev) / prev * 100"
+) + " AS change_pct, " + _direction("cur", "prev") + """ AS direction
+FROM w WHERE cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
+"""
+
+DAILY_BREACH_RATE_ROLLING_7DAY_SQL = BASE_CTES + """
+, d AS (SELECT date AS day, count(*) AS n, sum(sla_breach_flag) AS s FROM flat GROUP BY date),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+r AS (
+  SELECT c.day,
+         (SELECT coalesce(sum(n), 0) FROM d WHERE d.day BETWEEN c.day - 6 AND c.day) AS cn,
+         (SELECT sum(s) FROM d WHERE d.day BETWEEN c.day - 6 AND c.day) AS cs,
+         (SELECT coalesce(sum(n), 0) FROM d WHERE d.day BETWEEN c.day - 13 AND c.day - 7) AS pn,
+         (SELECT sum(s) FROM d WHERE d.day BETWEEN c.day - 13 AND c.day - 7) AS ps
+  FROM cal c
+)
+SELECT day, CAST(cn AS BIGINT) AS current_rows, CAST(cs AS DOUBLE) / nullif(cn, 0) AS current_rate,
+       CAST(pn AS BIGINT) AS previous_rows, CAST(ps AS DOUBLE) / nullif(pn, 0) AS previous_rate,
+       CASE WHEN cn = 0 OR pn = 0 OR ps = 0 THEN NULL ELSE
+         """ + _direction("CAST(cs AS DOUBLE) / cn", "CAST(ps AS DOUBLE) / pn") + """ END AS direction
+FROM r
+"""
+
+
+def _top(source: str, name: str, dim: str, value: str, desc: bool, k: int) -> str:
+    order = "DESC" if desc else "ASC"
+    return f"""
+SELECT '{name}' AS diagnostic, CAST(row_number() OVER (ORDER BY value {order}, category ASC NULLS LAST) AS INTEGER) AS rank,
+       category, value
+FROM (SELECT CAST({dim} AS VARCHAR) AS category, {value} AS value FROM {source} GROUP BY {dim}) WHERE value IS NOT NULL
+QUALIFY rank <= {k}
+"""
+
+
+INCIDENT_BREACH_DIAGNOSTICS_SQL = BASE_CTES + f"""
+SELECT diagnostic, rank, category, value, {_pct('value')} AS display FROM (
+  {_top('flat', 'top_state', 'state_ut', 'avg(sla_breach_flag)', True, 3)}
+  UNION ALL {_top('flat', 'top_vendor', 'vendor', 'avg(sla_breach_flag)', True, 3)}
+  UNION ALL {_top('flat', 'top_fault', 'fault_category', 'avg(sla_breach_flag)', True, 3)}
+)
+"""
+
+RETAIL_DIAGNOSTICS_SQL = BASE_CTES + f"""
+SELECT diagnostic, rank, category, value, {_money('value')} AS display FROM (
+  {_top('clean', 'top_sales_market', 'market', 'CAST(sum(sales) AS DOUBLE)', True, 3)}
+  UNION ALL {_top('clean', 'top_profit_category', 'category', 'CAST(sum(profit) AS DOUBLE)', True, 3)}
+  UNION ALL {_top('clean', 'bottom_profit_subcategory', 'sub_category', 'CAST(sum(profit) AS DOUBLE)', False, 3)}
+  UNION ALL {_top('clean', 'top_shipping_cost_ship_mode', 'ship_mode', 'CAST(sum(shipping_cost) AS DOUBLE)', True, 3)}
+)
+"""
+
+LOWEST_PROFIT_SUBCATEGORY_HEADLINE_SQL = BASE_CTES + f"""
+, b AS ({_top('clean', 'bottom_profit_subcategory', 'sub_category', 'CAST(sum(profit) AS DOUBLE)', False, 1)})
+SELECT (SELECT 'Lowest Profit Subcategory: ' || category || ' (' || {_money('value')} || ')' FROM b) AS headline
+"""
+
+TOP_VENDORS_BY_BREACH_PER_ZONE_SQL = BASE_CTES + f"""
+SELECT zone, CAST(row_number() OVER (PARTITION BY zone ORDER BY value DESC, vendor ASC NULLS LAST) AS INTEGER) AS rank,
+       vendor, value, incidents, {_pct('value')} AS display
+FROM (SELECT zone, vendor, avg(sla_breach_flag) AS value, count(*) AS incidents FROM flat GROUP BY zone, vendor)
+QUALIFY rank <= 3
+"""
+
+BOTTOM_PROFIT_COUNTRIES_SQL = BASE_CTES + f"""
+SELECT CAST(row_number() OVER (ORDER BY value ASC, country ASC NULLS LAST) AS INTEGER) AS rank, country, value, sales,
+       {_money('value')} AS display
+FROM (SELECT country, CAST(sum(profit) AS DOUBLE) AS value, CAST(sum(sales) AS DOUBLE) AS sales FROM clean GROUP BY country)
+WHERE value IS NOT NULL QUALIFY rank <= 5
+"""
+
+TOP_COST_SITES_SQL = BASE_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY total_cost DESC, site_id ASC) AS INTEGER) AS rank, site_id, zone, state_ut,
+       incidents, breach_rate, total_cost
+FROM (SELECT site_id, min(zone) AS zone, min(state_ut) AS state_ut, count(*) AS incidents,
+             avg(sla_breach_flag) AS breach_rate, CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS total_cost
+      FROM flat GROUP BY site_id)
+WHERE total_cost IS NOT NULL QUALIFY rank <= 10
+"""
+
+REPEAT_FAULT_HOTSPOTS_SQL = BASE_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY repeat_incidents DESC, site_id ASC) AS INTEGER) AS rank, site_id,
+       repeat_incidents, incidents, CAST(repeat_incidents AS DOUBLE) / incidents AS repeat_rate
+FROM (SELECT site_id, CAST(sum(CASE WHEN lower(trim(repeat_fault)) = 'yes' THEN 1 ELSE 0 END) AS BIGINT) AS repeat_incidents,
+             count(*) AS incidents FROM flat GROUP BY site_id)
+QUALIFY rank <= 20
+"""
+
+VENDOR_TECHNOLOGY_SCORECARD_SQL = BASE_CTES + """
+SELECT vendor, technology, count(*) AS incidents, avg(sla_breach_flag) AS sla_breach_rate,
+       avg(resolution_minutes) AS avg_resolution_time, CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS total_cost,
+       CASE WHEN avg(sla_breach_flag) <= 0.06 THEN 'Good' WHEN avg(sla_breach_flag) <= 0.10 THEN 'Warning'
+            ELSE 'Critical' END AS status
+FROM flat GROUP BY vendor, technology
+"""
+
+ESCALATION_BY_SEVERITY_SQL = BASE_CTES + """
+SELECT upper(trim(severity)) AS severity, count(*) AS incidents,
+       avg(CASE WHEN lower(trim(escalation)) = 'yes' THEN 1 ELSE 0 END) AS escalation_rate,
+       avg(CASE WHEN lower(trim(dispatch_required)) = 'yes' THEN 1 ELSE 0 END) AS dispatch_rate,
+       avg(sla_breach_flag) AS sla_breach_rate, avg(resolution_minutes) AS avg_resolution_time
+FROM flat GROUP BY 1
+"""
+
+RESOLUTION_VS_SEVERITY_BASELINE_SQL = BASE_CTES + """
+, r AS (SELECT zone, upper(trim(severity)) AS sev, resolution_minutes FROM flat
+        WHERE resolution_minutes IS NOT NULL AND severity IS NOT NULL),
+m AS (SELECT sev, avg(resolution_minutes) AS m FROM r GROUP BY sev)
+SELECT zone, count(*) AS incidents, avg(resolution_minutes) AS actual, avg(m) AS expected,
+       avg(resolution_minutes) / avg(m) AS ratio
+FROM r JOIN m USING (sev) GROUP BY zone
+"""
+
+INCIDENT_DIMENSION_PROFILE_SQL = BASE_CTES + " UNION ALL ".join(
+    f"""SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, count(*) AS incidents, avg(sla_breach_flag) AS breach_rate,
+       avg(resolution_minutes) AS avg_resolution_time, CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS total_cost
+FROM flat GROUP BY {d}
+"""
+    for d in ["state_ut", "city", "zone", "vendor", "technology", "severity", "fault_category", "resolution_type"]
+)
+
+LOSS_MAKING_SUBCATEGORIES_SQL = BASE_CTES + """
+SELECT category, sub_category, count(*) AS lines, count(CASE WHEN profit < 0 THEN 1 END) AS loss_lines,
+       CAST(count(CASE WHEN profit < 0 THEN 1 END) AS DOUBLE) / count(*) AS loss_share,
+       CAST(sum(profit) AS DOUBLE) AS total_profit, CAST(sum(sales) AS DOUBLE) AS total_sales
+FROM clean GROUP BY category, sub_category
+"""
+
+DISCOUNT_MARGIN_PROFILE_SQL = BASE_CTES + """
+SELECT discount, count(*) AS lines, CAST(sum(sales) AS DOUBLE) AS sales, CAST(sum(profit) AS DOUBLE) AS profit,
+       CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS profit_margin
+FROM clean GROUP BY discount
+"""
+
+SHIPPING_BY_MODE_PRIORITY_SQL = BASE_CTES + """
+SELECT ship_mode, order_priority, count(*) AS lines, avg(time_for_shipping) AS avg_shipping_days,
+       CAST(sum(shipping_cost) AS DOUBLE) AS shipping_cost, CAST(sum(shipping_cost) AS DOUBLE) / count(*) AS shipping_cost_per_line
+FROM clean GROUP BY ship_mode, order_priority
+"""
+
+RETAIL_MONTHLY_BY_MARKET_SQL = BASE_CTES + """
+SELECT strftime(order_date, '%Y-%m') AS month, market, CAST(sum(sales) AS DOUBLE) AS sales,
+       CAST(sum(profit) AS DOUBLE) AS profit, CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS profit_margin,
+       count(*) AS lines, count(DISTINCT order_id) AS distinct_orders
+FROM clean GROUP BY 1, 2
+"""
+
+RETAIL_LINES_QUARANTINE_SQL = BASE_CTES + """
+SELECT line_id, order_id, order_date, CASE WHEN order_date IS NULL THEN 'missing_date' ELSE 'bad_date' END AS reason
+FROM lines
+WHERE order_date IS NULL OR NOT regexp_matches(order_date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+   OR try_strptime(order_date, '%d-%m-%Y') IS NULL
+"""
+
+FLAT_VIEW_ROW_AUDIT_SQL = BASE_CTES + """
+, k AS (
+  SELECT c.incident_id,
+         (SELECT count(*) FROM dim_date d WHERE d.date_id = c.date_id) AS nd,
+         (SELECT count(*) FROM dim_site s WHERE s.site_id = c.site_id) AS ns,
+         (SELECT count(*) FROM dim_vendortechnology v WHERE v.vendortech_id = c.vendortech_id) AS nv
+  FROM cur c
+)
+SELECT count(*) AS current_incidents,
+       count(CASE WHEN nd = 0 THEN 1 END) AS dropped_date,
+       count(CASE WHEN nd > 0 AND ns = 0 THEN 1 END) AS dropped_site,
+       count(CASE WHEN nd > 0 AND ns > 0 AND nv = 0 THEN 1 END) AS dropped_vendortech,
+       count(CASE WHEN nd > 0 AND ns > 0 AND nv > 0 THEN 1 END) AS kept_incidents,
+       (SELECT count(*) FROM flat) AS flat_rows,
+       (SELECT count(*) FROM flat) - count(CASE WHEN nd > 0 AND ns > 0 AND nv > 0 THEN 1 END) AS extra_rows
+FROM k
+"""
+
+REPORT_COVERAGE_SQL = """
+WITH k AS (SELECT project, kpi FROM kpi_model)
+SELECT report_id, count(*) AS requested, count(CASE WHEN k.kpi IS NOT NULL THEN 1 END) AS succeeded,
+       CAST(count(CASE WHEN k.kpi IS NOT NULL THEN 1 END) AS DOUBLE) / count(*) AS coverage,
+       CAST(count(CASE WHEN k.kpi IS NOT NULL THEN 1 END) AS DOUBLE) / count(*) >= 0.5 AS sufficient
+FROM report_requests r LEFT JOIN k ON r.project = k.project AND r.kpi = k.kpi
+GROUP BY report_id
+"""
+
+
+def _route(rules: list[tuple[list[str], list[str], bool]]) -> str:
+    q = "lower(question)"
+    parts = []
+    for keywords, kpis, require_all in rules:
+        joiner = " AND " if require_all else " OR "
+        cond = joiner.join(f"contains({q}, '{k}')" for k in keywords)
+        arr = "[" + ", ".join(f"'{k}'" for k in kpis) + "]"
+        parts.append(f"WHEN {cond} THEN {arr}")
+    return "CASE WHEN question IS NULL THEN CAST([] AS VARCHAR[]) " + " ".join(parts) + " ELSE CAST([] AS VARCHAR[]) END"
+
+
+_RETAIL_ALL = ["sales", "profit", "profit_margin", "average_order_value", "orders", "quantity", "avg_shipping_days", "shipping_cost"]
+_TELECOM_ALL = ["incident_count", "sla_breach_rate", "avg_resolution_time", "total_cost", "dispatch_cost", "customers_impacted", "cost_per_incident"]
+
+ROUTE_RETAIL_QUESTIONS_SQL = f"""
+SELECT question_id, kpis, len(kpis) > 0 AS routed FROM (
+  SELECT question_id, {_route([
+    (["business performance"], _RETAIL_ALL, False),
+    (["profit margin"], ["profit_margin"], False),
+    (["shipping cost"], ["shipping_cost"], False),
+    (["sales"], ["sales"], False),
+    (["tables", "subcategory", "lose money", "loss", "profit"], ["profit"], False),
+  ])} AS kpis FROM questions WHERE project = {RETAIL})
+"""
+
+ROUTE_INCIDENT_QUESTIONS_SQL = f"""
+SELECT question_id, kpis, len(kpis) > 0 AS routed FROM (
+  SELECT question_id, {_route([
+    (["service assurance", "business performance", "summary", "management", "focus", "priority"], _TELECOM_ALL, False),
+    (["incident count", "total incident", "incidents"], ["incident_count"], False),
+    (["sla", "breach", "vendor", "tejas", "zte", "nokia", "goa", "bihar", "uttarakhand", "optical network",
+      "power & environment", "access equipment", "field engineer", "hire", "replace"], ["sla_breach_rate"], False),
+    (["resolution"], ["avg_resolution_time"], False),
+    (["dispatch"], ["dispatch_cost"], False),
+    (["customer", "impact"], ["customers_impacted"], True),
+    (["cost per incident"], ["cost_per_incident"], False),
+    (["cost-to-serve", "cost to serve", "total cost"], ["total_cost"], False),
+  ])} AS kpis FROM questions WHERE project = {TELECOM})
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL by job name."""
+    return {
+        "incident_kpis": INCIDENT_KPIS_SQL,
+        "retail_kpis": RETAIL_KPIS_SQL,
+        "sla_breach_rate_status": SLA_BREACH_RATE_STATUS_SQL,
+        "incident_kpis_by_zone": INCIDENT_KPIS_BY_ZONE_SQL,
+        "retail_kpis_by_market_segment": RETAIL_KPIS_BY_MARKET_SEGMENT_SQL,
+        "monthly_circle_kpis": MONTHLY_CIRCLE_KPIS_SQL,
+        "incident_weekly_series": INCIDENT_WEEKLY_SERIES_SQL,
+        "retail_weekly_series": RETAIL_WEEKLY_SERIES_SQL,
+        "reporting_periods": REPORTING_PERIODS_SQL,
+        "incident_breach_rate_in_range": INCIDENT_BREACH_RATE_IN_RANGE_SQL,
+        "kpi_cost_shares": KPI_COST_SHARES_SQL,
+        "kpi_flag_rates": KPI_FLAG_RATES_SQL,
+        "breach_rate_7day_comparison": BREACH_RATE_7DAY_COMPARISON_SQL,
+        "incident_count_7day_comparison": INCIDENT_COUNT_7DAY_COMPARISON_SQL,
+        "zone_breach_rate_comparison": ZONE_BREACH_RATE_COMPARISON_SQL,
+        "market_sales_28day_comparison": MARKET_SALES_28DAY_COMPARISON_SQL,
+        "daily_breach_rate_rolling_7day": DAILY_BREACH_RATE_ROLLING_7DAY_SQL,
+        "incident_breach_diagnostics": INCIDENT_BREACH_DIAGNOSTICS_SQL,
+        "retail_diagnostics": RETAIL_DIAGNOSTICS_SQL,
+        "lowest_profit_subcategory_headline": LOWEST_PROFIT_SUBCATEGORY_HEADLINE_SQL,
+        "top_vendors_by_breach_per_zone": TOP_VENDORS_BY_BREACH_PER_ZONE_SQL,
+        "bottom_profit_countries": BOTTOM_PROFIT_COUNTRIES_SQL,
+        "top_cost_sites": TOP_COST_SITES_SQL,
+        "repeat_fault_hotspots": REPEAT_FAULT_HOTSPOTS_SQL,
+        "vendor_technology_scorecard": VENDOR_TECHNOLOGY_SCORECARD_SQL,
+        "escalation_by_severity": ESCALATION_BY_SEVERITY_SQL,
+        "resolution_vs_severity_baseline": RESOLUTION_VS_SEVERITY_BASELINE_SQL,
+        "incident_dimension_profile": INCIDENT_DIMENSION_PROFILE_SQL,
+        "loss_making_subcategories": LOSS_MAKING_SUBCATEGORIES_SQL,
+        "discount_margin_profile": DISCOUNT_MARGIN_PROFILE_SQL,
+        "shipping_by_mode_priority": SHIPPING_BY_MODE_PRIORITY_SQL,
+        "retail_monthly_by_market": RETAIL_MONTHLY_BY_MARKET_SQL,
+        "retail_lines_quarantine": RETAIL_LINES_QUARANTINE_SQL,
+        "flat_view_row_audit": FLAT_VIEW_ROW_AUDIT_SQL,
+        "report_coverage": REPORT_COVERAGE_SQL,
+        "route_retail_questions": ROUTE_RETAIL_QUESTIONS_SQL,
+        "route_incident_questions": ROUTE_INCIDENT_QUESTIONS_SQL,
+    }
