@@ -182,3 +182,17 @@ def evidence_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     f = facts(spark, base_dir)
     results = R.metric_results(Tables(spark, base_dir).report_requests, f)
     return R.evidence(results, all_findings(spark, base_dir), reporting_periods(spark, base_dir), model_versions(spark, base_dir))
+
+
+def kpi_7day_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest week against the week before for every KPI of both projects, each on its own latest date."""
+    model = load_model(spark, base_dir)
+    parts = []
+    if TELECOM in model.projects:
+        parts.append(window_comparison(flat_view(spark, base_dir), model.project(TELECOM), days=7).withColumn("project", F.lit(TELECOM)))
+    if RETAIL in model.projects:
+        parts.append(window_comparison(clean_lines(spark, base_dir), model.project(RETAIL), days=7).withColumn("project", F.lit(RETAIL)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("project", "metric", "window", "current", "previous", "change_pct", "direction")
