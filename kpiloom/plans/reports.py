@@ -13,6 +13,7 @@ from kpiloom.operators.rankings import rank_contributors
 from kpiloom.plans.common import clean_lines, flat_view, load_model
 from kpiloom.plans.incident import BREACH_DIAGNOSTICS, incident_reporting_period
 from kpiloom.plans.retail import RETAIL_DIAGNOSTICS, lowest_profit_headline, retail_reporting_period
+from kpiloom.sources.storage import ensure_checkpoint_dir, new_run_dir
 from kpiloom.sources.tables import Tables
 
 INCIDENT_DIAGNOSTIC_ORDER = [r.name for r in BREACH_DIAGNOSTICS]
@@ -72,13 +73,13 @@ def _retail_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.kpi_facts(values, Tables(spark, base_dir).kpi_model)
 
 
-def incident_findings_all(spark: SparkSession, base_dir: str) -> DataFrame:
+def incident_findings_all(spark: SparkSession, base_dir: str, telecom_facts: DataFrame | None = None) -> DataFrame:
     """Incident findings in the common findings schema (with project and display format)."""
     model = load_model(spark, base_dir)
     flat = flat_view(spark, base_dir)
     comparison = window_comparison(flat, model.project(TELECOM), days=7, kpis=["sla_breach_rate"])
     return R.findings(
-        _telecom_facts(spark, base_dir),
+        telecom_facts if telecom_facts is not None else _telecom_facts(spark, base_dir),
         diagnostics=rank_contributors(flat, BREACH_DIAGNOSTICS),
         diagnostic_order=INCIDENT_DIAGNOSTIC_ORDER,
         attach_diagnostics=["sla_breach_rate"],
@@ -196,3 +197,48 @@ def kpi_7day_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("project", "metric", "window", "current", "previous", "change_pct", "direction")
+
+
+BRIEF_SCHEMA = "position int, label string, display_value string, status string"
+EXPECTED_SCHEMA = "project string, kpi string, expected double"
+
+
+def incident_brief_run(
+    spark: SparkSession,
+    base_dir: str,
+    expected: DataFrame | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Reconcile expected figures, then write the incident scorecard and evidence sheet.
+
+    The gate opens only when every expected row of the incident project
+    reconciles (no expectations: open). A closed gate writes nothing and returns
+    an empty scorecard. Otherwise ``incident_scorecard`` and
+    ``incident_evidence_sheet`` are written under ``out_dir`` (default: a fresh
+    folder of the shared work root) and the written scorecard is returned.
+    The KPI facts are checkpointed once, so the gate and both outputs share one
+    computation of the KPIs.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, base_dir)
+    tele_facts = _telecom_facts(spark, base_dir).checkpoint(eager=True)
+    if expected is None:
+        expected = spark.createDataFrame([], EXPECTED_SCHEMA)
+    checked = R.reconcile(expected.where(F.col("project") == TELECOM).select("project", "kpi", "expected"), tele_facts)
+    failed = checked.agg(F.count(F.when(~F.col("passed"), F.lit(1))).alias("failed")).first()["failed"]
+    if failed:
+        return spark.createDataFrame([], BRIEF_SCHEMA)
+
+    out_dir = out_dir or new_run_dir(spark, "incident_brief")
+    scorecard = tele_facts.where(F.col("value").isNotNull()).select("position", "label", "display_value", "status")
+    scorecard.write.mode("overwrite").parquet(f"{out_dir}/incident_scorecard")
+
+    requests = t.kpi_model.where(F.col("project") == TELECOM).dropDuplicates(["project", "kpi"]).select(
+        F.lit(0).cast("bigint").alias("report_id"), "position", "project", "kpi"
+    )
+    results = R.metric_results(requests, tele_facts)
+    findings = incident_findings_all(spark, base_dir, tele_facts)
+    periods = incident_reporting_period(spark, base_dir)
+    sheet = R.evidence(results, findings, periods, model_versions(spark, base_dir))
+    sheet.write.mode("overwrite").parquet(f"{out_dir}/incident_evidence_sheet")
+    return spark.read.parquet(f"{out_dir}/incident_scorecard")
