@@ -32,3 +32,16 @@ def latest_versions(feed: DataFrame, key: str = "incident_id", version: str = "l
 def merge_latest(current: DataFrame, batch: DataFrame, key: str = "incident_id", version: str = "load_ts") -> DataFrame:
     """Upsert ``batch`` into ``current``: a newer version replaces the stored one, an older one is ignored."""
     return latest_versions(current.unionByName(batch.select(*current.columns)), key, version)
+
+
+def upsert_batch(table, batch: DataFrame, batch_id: int, key: str = "incident_id", version: str = "load_ts") -> DataFrame:
+    """Apply ``batch`` to the versioned current table ``table`` as version ``batch_id``.
+
+    The new version is computed only from committed versions below ``batch_id``,
+    so re-applying a batch (a replay after a failure) rewrites the same content,
+    and a batch carrying an older version of a row leaves the stored row in place.
+    Returns the new version, read back from storage.
+    """
+    previous = table.read_latest(batch.schema, before=batch_id)
+    table.write(merge_latest(previous, batch, key, version), batch_id)
+    return table.read(batch_id)

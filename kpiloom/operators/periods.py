@@ -56,21 +56,20 @@ def window_comparison(
     plan = plan_kpis(project, df.schema, kpis)
     daily = df.groupBy(*by, F.col(date_column).alias(DAY)).agg(*plan.partial_aggregates())
     if as_of is None:
-        # One-row aggregate of the small daily table: safe to broadcast.
-        anchor = daily.agg(F.max(DAY).alias("__anchor"))
+        # The anchor is the latest day of the small daily table, taken by a window
+        # over that table rather than by a separate aggregate: a separate branch
+        # would be pruned differently and make Spark scan the detail rows twice.
+        # The window sees one row per (segment, day), a size bounded by the
+        # calendar span times the number of segments.
+        anchored = daily.withColumn("__anchor", F.max(DAY).over(Window.partitionBy()))
     else:
-        anchor = df.sparkSession.range(1).select(F.to_date(F.lit(as_of)).alias("__anchor"))
+        # A literal anchor needs no pass at all and its window bounds reach the scan.
+        anchored = daily.withColumn("__anchor", F.to_date(F.lit(as_of)))
     lag = F.datediff(F.col("__anchor"), F.col(DAY))
-    labelled = (
-        daily.crossJoin(F.broadcast(anchor))
-        .withColumn(
-            WINDOW,
-            F.when((lag >= 0) & (lag < days), F.lit("current")).when(
-                (lag >= days) & (lag < 2 * days), F.lit("previous")
-            ),
-        )
-        .where(F.col(WINDOW).isNotNull())
-    )
+    labelled = anchored.withColumn(
+        WINDOW,
+        F.when((lag >= 0) & (lag < days), F.lit("current")).when((lag >= days) & (lag < 2 * days), F.lit("previous")),
+    ).where(F.col(WINDOW).isNotNull())
     per_window = labelled.groupBy(*by, WINDOW).agg(*plan.merged_aggregates()).select(
         *by, WINDOW, *plan.final_columns()
     )
@@ -111,18 +110,30 @@ def rolling_rate_comparison(df: DataFrame, date_column: str, flag: str, days: in
     """For every calendar day ``d`` from the first to the last date: rows and mean ``flag``
     over ``[d-(days-1), d]`` against ``[d-(2*days-1), d-days]``, days without rows included.
 
-    Works on per-day partials; the calendar is generated from the min and max date.
+    Works on per-day partials; empty days between the first and last date are generated.
     The ordered window runs over one row per calendar day, a size bounded by the
     date span, never by the number of detail rows.
     """
     daily = df.groupBy(F.col(date_column).alias(DAY)).agg(
         F.count(F.lit(1)).alias("__n"), F.sum(F.col(flag)).alias("__s")
     )
-    span = daily.agg(F.min(DAY).alias("__lo"), F.max(DAY).alias("__hi"))
-    calendar = span.where(F.col("__lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("__lo"), F.col("__hi"))).alias(DAY)
+    # Fill the calendar in the same pass: every day row also emits the empty days
+    # since the previous day that has rows (one generator, no second branch).
+    by_day = Window.orderBy(DAY)
+    daily = daily.withColumn("__prev_day", F.lag(DAY).over(by_day))
+    gap_start = F.date_add(F.col("__prev_day"), 1)
+    gap_end = F.date_sub(F.col(DAY), 1)
+    empty_days = F.when(
+        gap_start <= gap_end,
+        F.transform(
+            F.sequence(gap_start, gap_end),
+            lambda d: F.struct(d.alias(DAY), F.lit(0).cast("bigint").alias("__n"), F.lit(None).cast("bigint").alias("__s")),
+        ),
+    ).otherwise(F.array().cast(f"array<struct<{DAY}:date,__n:bigint,__s:bigint>>"))
+    this_day = F.array(F.struct(F.col(DAY), F.col("__n").cast("bigint").alias("__n"), F.col("__s").cast("bigint").alias("__s")))
+    filled = daily.select(F.explode(F.concat(empty_days, this_day)).alias("__d")).select("__d.*").withColumn(
+        "__i", F.unix_date(F.col(DAY))
     )
-    filled = calendar.join(daily, DAY, "left").withColumn("__i", F.unix_date(F.col(DAY)))
     cur = Window.orderBy("__i").rangeBetween(-(days - 1), 0)
     prev = Window.orderBy("__i").rangeBetween(-(2 * days - 1), -days)
     out = filled.select(

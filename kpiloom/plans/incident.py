@@ -20,7 +20,10 @@ from kpiloom.operators.periods import (
 )
 from kpiloom.operators.rankings import Ranking, rank_contributors
 from kpiloom.operators.star import publish_view
-from kpiloom.plans.common import current_incidents, flat_view, telecom
+from kpiloom.operators.current import upsert_batch
+from kpiloom.plans.common import flat_view, telecom
+from kpiloom.sources.storage import VersionedTable, new_run_dir
+from kpiloom.sources.tables import Tables
 
 FLAT_VIEW_NAME = "incident_flat"
 
@@ -47,9 +50,15 @@ PROFILE_DIMENSIONS = [
 ]
 
 
-def incident_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current incidents: the latest version of every incident of the whole feed."""
-    return current_incidents(spark, base_dir)
+def incident_current_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the current-incident table (one row per incident, newest version) and return it.
+
+    The whole feed is applied as one batch to a versioned table under ``out_dir``
+    (default: a fresh folder of the shared work root); the streaming ingest applies
+    the same merge per micro-batch.
+    """
+    table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'incident_current')}/current")
+    return upsert_batch(table, Tables(spark, base_dir).fact_incident, 0)
 
 
 def incident_flat_view(spark: SparkSession, base_dir: str) -> DataFrame:

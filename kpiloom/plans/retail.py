@@ -12,6 +12,7 @@ from kpiloom.operators.periods import kpi_series, reporting_period, week_start,
 from kpiloom.operators.rankings import Ranking, rank_contributors
 from kpiloom.operators.retail import retail_quarantine
 from kpiloom.plans.common import clean_lines, retail
+from kpiloom.sources.storage import new_run_dir
 from kpiloom.sources.tables import Tables
 
 # The four retail rankings attached to sales, profit and shipping cost findings.
@@ -23,9 +24,17 @@ RETAIL_DIAGNOSTICS = [
 ]
 
 
-def retail_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean sales lines: one row per line, real order dates, unusable lines set aside."""
-    return clean_lines(spark, base_dir)
+def retail_lines_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw export: write the clean sales table and the quarantine, return the clean table.
+
+    Clean lines have one row per ``line_id`` and real order dates; lines whose
+    date is missing or unreadable go to ``quarantine`` instead.
+    """
+    out_dir = out_dir or new_run_dir(spark, "retail_lines_ingest")
+    raw = Tables(spark, base_dir).retail_lines
+    retail_quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean_lines(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
+    return spark.read.parquet(f"{out_dir}/clean_lines")
 
 
 def retail_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators.current import merge_latest
+from kpiloom.operators.current import upsert_batch
 from kpiloom.operators.quality import validate_feed
 from kpiloom.operators.star import flat_incident_view
 from kpiloom.sources.schemas import FACT_INCIDENT
@@ -75,7 +75,7 @@ class IncidentIngest:
         batch = batch.select(*FACT_INCIDENT.fieldNames()).persist()
         try:
             previous = self.current.read_latest(FACT_INCIDENT, before=batch_id)
-            self.current.write(merge_latest(previous, batch), batch_id)
+            upsert_batch(self.current, batch, batch_id)
             self._quarantine(batch, batch_id)
             if self.with_daily:
                 self._revise_days(previous, batch, batch_id)
