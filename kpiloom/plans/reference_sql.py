@@ -425,6 +425,244 @@ SELECT question_id, kpis, len(kpis) > 0 AS routed FROM (
 """
 
 
+# KPI values of both projects joined to the model, with display text and report status.
+FACTS_CTES = BASE_CTES + f"""
+, ik AS (SELECT {INCIDENT_KPI_COLUMNS} FROM flat),
+rk AS (SELECT {RETAIL_KPI_COLUMNS} FROM clean),
+kv AS (
+  SELECT {TELECOM} AS project, 'incident_count' AS metric, CAST(incident_count AS DOUBLE) AS value FROM ik
+  UNION ALL SELECT {TELECOM}, 'sla_breach_rate', sla_breach_rate FROM ik
+  UNION ALL SELECT {TELECOM}, 'avg_resolution_time', avg_resolution_time FROM ik
+  UNION ALL SELECT {TELECOM}, 'total_cost', total_cost FROM ik
+  UNION ALL SELECT {TELECOM}, 'dispatch_cost', dispatch_cost FROM ik
+  UNION ALL SELECT {TELECOM}, 'customers_impacted', CAST(customers_impacted AS DOUBLE) FROM ik
+  UNION ALL SELECT {TELECOM}, 'cost_per_incident', cost_per_incident FROM ik
+  UNION ALL SELECT {RETAIL}, 'sales', sales FROM rk
+  UNION ALL SELECT {RETAIL}, 'profit', profit FROM rk
+  UNION ALL SELECT {RETAIL}, 'profit_margin', profit_margin FROM rk
+  UNION ALL SELECT {RETAIL}, 'average_order_value', average_order_value FROM rk
+  UNION ALL SELECT {RETAIL}, 'orders', CAST(orders AS DOUBLE) FROM rk
+  UNION ALL SELECT {RETAIL}, 'quantity', CAST(quantity AS DOUBLE) FROM rk
+  UNION ALL SELECT {RETAIL}, 'avg_shipping_days', avg_shipping_days FROM rk
+  UNION ALL SELECT {RETAIL}, 'shipping_cost', shipping_cost FROM rk
+),
+model AS (SELECT DISTINCT * FROM kpi_model),
+facts AS (
+  SELECT m.project, m.position, m.kpi AS metric, m.label, m.display_format, m.direction, m.good, m.warning, kv.value,
+    CASE WHEN kv.value IS NULL THEN NULL
+         WHEN m.display_format = 'integer' THEN format('{{:,.0f}}', kv.value)
+         WHEN m.display_format = 'percent' THEN {_pct('kv.value')}
+         WHEN m.display_format = 'minutes' THEN replace(format('{{:,.2f}}', kv.value), ',', '') || ' minutes'
+         WHEN m.display_format = 'days' THEN replace(format('{{:,.2f}}', kv.value), ',', '') || ' days'
+         WHEN m.display_format = 'currency' THEN {_money('kv.value')} END AS display_value,
+    CASE WHEN kv.value IS NULL THEN NULL WHEN m.good IS NULL THEN 'Descriptive'
+         WHEN m.direction = 'lower_is_better' THEN
+           CASE WHEN kv.value <= m.good THEN 'Good' WHEN kv.value <= m.warning THEN 'Warning' ELSE 'Critical' END
+         ELSE 'Invalid Rule' END AS status
+  FROM model m JOIN kv ON kv.project = m.project AND kv.metric = m.kpi
+)
+"""
+
+KPI_DISPLAY_VALUES_SQL = FACTS_CTES + "SELECT project, metric, value, display_format, display_value FROM facts"
+
+RECONCILIATION_CTES = FACTS_CTES + """
+, rec AS (
+  SELECT e.project, e.kpi, e.expected, f.value AS actual,
+    CASE WHEN f.metric IS NULL THEN concat('Calculation failed: Unknown KPI: ', chr(39), e.kpi, chr(39))
+         WHEN f.value IS NULL THEN 'No data returned'
+         WHEN e.expected IS NULL THEN 'No expected value'
+         WHEN NOT isnan(f.value) AND NOT isnan(e.expected)
+              AND (f.value = e.expected OR abs(f.value - e.expected)
+                   <= greatest(1e-6 * greatest(abs(f.value), abs(e.expected)), 1e-9)) THEN NULL
+         ELSE 'Value does not match ground truth' END AS reason
+  FROM kpi_expectations e LEFT JOIN facts f ON f.project = e.project AND f.metric = e.kpi
+)
+"""
+
+KPI_RECONCILIATION_SQL = RECONCILIATION_CTES + "SELECT project, kpi, expected, actual, reason IS NULL AS passed, reason FROM rec"
+
+KPI_RECONCILIATION_GATE_SQL = RECONCILIATION_CTES + """
+SELECT p.project, count(rec.kpi) AS checked, count(CASE WHEN rec.reason IS NOT NULL THEN 1 END) AS failed,
+       count(CASE WHEN rec.reason IS NOT NULL THEN 1 END) = 0 AS open
+FROM (SELECT DISTINCT project FROM kpi_model) p LEFT JOIN rec ON rec.project = p.project
+GROUP BY p.project
+"""
+
+RESULTS_CTES = FACTS_CTES + """
+, res AS (
+  SELECT r.report_id, r.position, r.project, r.kpi,
+    CASE WHEN r.kpi IS NULL THEN 'Unknown KPI: None'
+         WHEN f.metric IS NULL THEN concat('Unknown KPI: ', chr(39), r.kpi, chr(39))
+         WHEN f.value IS NULL THEN 'No data available for this KPI.' END AS error,
+    f.value, f.display_value, f.status, f.label
+  FROM report_requests r LEFT JOIN facts f ON f.project = r.project AND f.metric = r.kpi
+)
+"""
+
+REPORT_METRIC_RESULTS_SQL = RESULTS_CTES + """
+SELECT report_id, position, project, kpi, error IS NULL AS success, error,
+       CASE WHEN error IS NULL THEN value END AS value,
+       CASE WHEN error IS NULL THEN display_value END AS display_value,
+       CASE WHEN error IS NULL THEN status END AS status
+FROM res
+"""
+
+REPORT_SCORECARDS_SQL = RESULTS_CTES + """
+SELECT report_id, position, label, display_value, status FROM res WHERE error IS NULL
+"""
+
+INCIDENT_SCORECARD_SQL = FACTS_CTES + f"""
+SELECT position, label, display_value, status FROM facts WHERE project = {TELECOM} AND value IS NOT NULL
+"""
+
+DIMENSION_DUPLICATE_KEYS_SQL = BASE_CTES + """
+, d AS (
+  SELECT 'dim_date' AS table_name, CAST(date_id AS BIGINT) AS key_value, count(*) AS n_rows,
+         count(DISTINCT (date_id, date, year, quarter, month_number, month_name, month_short, year_month)) AS n_distinct_rows
+  FROM dim_date GROUP BY date_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'dim_site', site_id, count(*), count(DISTINCT (site_id, zone, state_ut, circle, city, site_cluster, site_type))
+  FROM dim_site GROUP BY site_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'dim_vendortechnology', vendortech_id, count(*), count(DISTINCT (vendortech_id, vendor, technology))
+  FROM dim_vendortechnology GROUP BY vendortech_id HAVING count(*) > 1
+)
+SELECT d.table_name, d.key_value, d.n_rows, d.n_distinct_rows,
+  (SELECT count(DISTINCT c.incident_id) FROM cur c WHERE
+     (d.table_name = 'dim_date' AND c.date_id = d.key_value) OR
+     (d.table_name = 'dim_site' AND c.site_id = d.key_value) OR
+     (d.table_name = 'dim_vendortechnology' AND c.vendortech_id = d.key_value)) AS incidents_affected
+FROM d
+"""
+
+INCIDENT_FEED_VALIDATION_SQL = """
+WITH a AS (
+  SELECT incident_id, load_ts, count(*) AS n_copies, any_value(date_id) AS date_id, any_value(site_id) AS site_id,
+         any_value(vendortech_id) AS vendortech_id, any_value(resolution_minutes) AS resolution_minutes,
+         any_value(customers_impacted) AS customers_impacted, any_value(dispatch_cost) AS dc,
+         any_value(estimated_operational_cost) AS oc, any_value(estimated_service_impact_cost) AS ic,
+         any_value(estimated_total_incident_cost) AS tc
+  FROM fact_incident GROUP BY incident_id, load_ts
+),
+r AS (
+  SELECT incident_id, load_ts, n_copies, list_filter([
+    CASE WHEN date_id IS NULL THEN 'missing_date' END,
+    CASE WHEN date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dim_date WHERE date_id IS NOT NULL) THEN 'unknown_date' END,
+    CASE WHEN site_id IS NULL THEN 'missing_site' END,
+    CASE WHEN site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM dim_site WHERE site_id IS NOT NULL) THEN 'unknown_site' END,
+    CASE WHEN vendortech_id IS NULL OR vendortech_id NOT IN (SELECT vendortech_id FROM dim_vendortechnology WHERE vendortech_id IS NOT NULL) THEN 'unknown_vendortech' END,
+    CASE WHEN resolution_minutes IS NULL THEN 'missing_resolution' END,
+    CASE WHEN coalesce(resolution_minutes < 0, false) OR coalesce(customers_impacted < 0, false) OR coalesce(dc < 0, false)
+           OR coalesce(oc < 0, false) OR coalesce(ic < 0, false) OR coalesce(tc < 0, false) THEN 'negative_measure' END,
+    CASE WHEN dc IS NOT NULL AND oc IS NOT NULL AND ic IS NOT NULL AND tc IS NOT NULL AND tc <> dc + oc + ic THEN 'total_mismatch' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM a
+)
+SELECT incident_id, load_ts, reasons, n_copies FROM r WHERE len(reasons) > 0
+"""
+
+_ROUTE_RETAIL_EXPR = _route([
+    (["business performance"], _RETAIL_ALL, False),
+    (["profit margin"], ["profit_margin"], False),
+    (["shipping cost"], ["shipping_cost"], False),
+    (["sales"], ["sales"], False),
+    (["tables", "subcategory", "lose money", "loss", "profit"], ["profit"], False),
+])
+_ROUTE_TELECOM_EXPR = _route([
+    (["service assurance", "business performance", "summary", "management", "focus", "priority"], _TELECOM_ALL, False),
+    (["incident count", "total incident", "incidents"], ["incident_count"], False),
+    (["sla", "breach", "vendor", "tejas", "zte", "nokia", "goa", "bihar", "uttarakhand", "optical network",
+      "power & environment", "access equipment", "field engineer", "hire", "replace"], ["sla_breach_rate"], False),
+    (["resolution"], ["avg_resolution_time"], False),
+    (["dispatch"], ["dispatch_cost"], False),
+    (["customer", "impact"], ["customers_impacted"], True),
+    (["cost per incident"], ["cost_per_incident"], False),
+    (["cost-to-serve", "cost to serve", "total cost"], ["total_cost"], False),
+])
+
+ROUTED_CTE = f"""
+routed AS (
+  SELECT question_id, asked_at, project, question,
+    CASE WHEN project = {RETAIL} THEN {_ROUTE_RETAIL_EXPR}
+         WHEN project = {TELECOM} THEN {_ROUTE_TELECOM_EXPR}
+         ELSE CAST([] AS VARCHAR[]) END AS kpis
+  FROM questions
+)
+"""
+
+UNROUTED_QUESTION_DIGEST_SQL = "WITH " + ROUTED_CTE + r"""
+, n AS (
+  SELECT project, question_id, asked_at,
+    regexp_replace(regexp_replace(lower(question), '[\t\n\x0b\f\r\x{85}\p{Z}\x1c-\x1f]+', ' ', 'g'), '^ | $', '', 'g') AS normalized
+  FROM routed WHERE len(kpis) = 0 AND question IS NOT NULL
+)
+SELECT project, normalized, count(*) AS n_questions, min(asked_at) AS first_asked, min(question_id) AS example_id
+FROM n WHERE normalized <> '' GROUP BY project, normalized
+"""
+
+QUESTION_DEMAND_BY_KPI_SQL = "WITH " + ROUTED_CTE + """
+SELECT strftime(CAST(asked_at AS TIMESTAMP), '%Y-%m') AS month, project, metric, count(*) AS questions
+FROM (SELECT asked_at, project, unnest(list_distinct(kpis)) AS metric FROM routed WHERE len(kpis) > 0)
+GROUP BY 1, 2, 3
+"""
+
+QUESTION_ANSWER_EVIDENCE_SQL = FACTS_CTES + ", " + ROUTED_CTE + f""",
+periods AS (
+  SELECT {TELECOM} AS project, strftime(min(date), '%Y-%m-%d') AS start_date, strftime(max(date), '%Y-%m-%d') AS end_date FROM flat
+  UNION ALL SELECT {RETAIL}, strftime(min(order_date), '%Y-%m-%d'), strftime(max(order_date), '%Y-%m-%d') FROM clean
+),
+ex AS (
+  SELECT question_id, project, unnest(kpis) AS metric, unnest(generate_series(1, len(kpis))) AS kpi_position
+  FROM routed WHERE len(kpis) > 0
+)
+SELECT ex.question_id, true AS routed, CAST(ex.kpi_position AS INTEGER) AS kpi_position, ex.metric, f.value,
+       f.display_value, f.status, p.start_date, p.end_date
+FROM ex JOIN facts f ON f.project = ex.project AND f.metric = ex.metric AND f.value IS NOT NULL
+LEFT JOIN periods p ON p.project = ex.project
+UNION ALL
+SELECT question_id, false, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM routed WHERE len(kpis) = 0
+"""
+
+KPI_7DAY_COMPARISONS_SQL = BASE_CTES + f"""
+, ia AS (SELECT max(date) AS l FROM flat),
+iw AS (
+  SELECT CASE WHEN date BETWEEN ia.l - 6 AND ia.l THEN 'c' WHEN date BETWEEN ia.l - 13 AND ia.l - 7 THEN 'p' END AS w,
+         {INCIDENT_KPI_COLUMNS}
+  FROM flat, ia GROUP BY 1
+),
+ra AS (SELECT max(order_date) AS l FROM clean),
+rw AS (
+  SELECT CASE WHEN order_date BETWEEN ra.l - 6 AND ra.l THEN 'c' WHEN order_date BETWEEN ra.l - 13 AND ra.l - 7 THEN 'p' END AS w,
+         {RETAIL_KPI_COLUMNS}
+  FROM clean, ra GROUP BY 1
+),
+lv AS (
+  SELECT w, {TELECOM} AS project, 'incident_count' AS metric, CAST(incident_count AS DOUBLE) AS v FROM iw
+  UNION ALL SELECT w, {TELECOM}, 'sla_breach_rate', sla_breach_rate FROM iw
+  UNION ALL SELECT w, {TELECOM}, 'avg_resolution_time', avg_resolution_time FROM iw
+  UNION ALL SELECT w, {TELECOM}, 'total_cost', total_cost FROM iw
+  UNION ALL SELECT w, {TELECOM}, 'dispatch_cost', dispatch_cost FROM iw
+  UNION ALL SELECT w, {TELECOM}, 'customers_impacted', CAST(customers_impacted AS DOUBLE) FROM iw
+  UNION ALL SELECT w, {TELECOM}, 'cost_per_incident', cost_per_incident FROM iw
+  UNION ALL SELECT w, {RETAIL}, 'sales', sales FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'profit', profit FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'profit_margin', profit_margin FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'average_order_value', average_order_value FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'orders', CAST(orders AS DOUBLE) FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'quantity', CAST(quantity AS DOUBLE) FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'avg_shipping_days', avg_shipping_days FROM rw
+  UNION ALL SELECT w, {RETAIL}, 'shipping_cost', shipping_cost FROM rw
+),
+pv AS (
+  SELECT project, metric, max(CASE WHEN w = 'c' THEN v END) AS cur, max(CASE WHEN w = 'p' THEN v END) AS prev
+  FROM lv GROUP BY project, metric
+)
+SELECT project, metric, 'Last 7 Days' AS "window", cur AS current, prev AS previous,
+       {_round2('(cur - prev) / prev * 100')} AS change_pct, {_direction('cur', 'prev')} AS direction
+FROM pv WHERE cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -465,4 +703,16 @@ def reference_sql() -> dict[str, str]:
         "report_coverage": REPORT_COVERAGE_SQL,
         "route_retail_questions": ROUTE_RETAIL_QUESTIONS_SQL,
         "route_incident_questions": ROUTE_INCIDENT_QUESTIONS_SQL,
+        "kpi_display_values": KPI_DISPLAY_VALUES_SQL,
+        "kpi_reconciliation": KPI_RECONCILIATION_SQL,
+        "kpi_reconciliation_gate": KPI_RECONCILIATION_GATE_SQL,
+        "report_metric_results": REPORT_METRIC_RESULTS_SQL,
+        "report_scorecards": REPORT_SCORECARDS_SQL,
+        "incident_scorecard": INCIDENT_SCORECARD_SQL,
+        "dimension_duplicate_keys": DIMENSION_DUPLICATE_KEYS_SQL,
+        "incident_feed_validation": INCIDENT_FEED_VALIDATION_SQL,
+        "unrouted_question_digest": UNROUTED_QUESTION_DIGEST_SQL,
+        "question_demand_by_kpi": QUESTION_DEMAND_BY_KPI_SQL,
+        "question_answer_evidence": QUESTION_ANSWER_EVIDENCE_SQL,
+        "kpi_7day_comparisons": KPI_7DAY_COMPARISONS_SQL,
     }
