@@ -82,8 +82,10 @@ def kpi_threshold_status(facts: DataFrame) -> DataFrame:
 def is_close(actual: Column, expected: Column, rel_tol: float = REL_TOL, abs_tol: float = ABS_TOL) -> Column:
     """``math.isclose`` semantics: NaN never matches, an infinity matches only itself."""
     a, e = actual.cast("double"), expected.cast("double")
+    inf = F.lit(float("inf"))
+    finite = (F.abs(a) < inf) & (F.abs(e) < inf)
     tol = F.greatest(F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(e)), F.lit(abs_tol))
-    finite_close = F.abs(a - e) <= tol
+    finite_close = finite & (F.abs(a - e) <= tol)
     return ~F.isnan(a) & ~F.isnan(e) & ((a == e) | finite_close)
 
 

@@ -472,7 +472,7 @@ RECONCILIATION_CTES = FACTS_CTES + """
          WHEN f.value IS NULL THEN 'No data returned'
          WHEN e.expected IS NULL THEN 'No expected value'
          WHEN NOT isnan(f.value) AND NOT isnan(e.expected)
-              AND (f.value = e.expected OR abs(f.value - e.expected)
+              AND (f.value = e.expected OR NOT isinf(f.value) AND NOT isinf(e.expected) AND abs(f.value - e.expected)
                    <= greatest(1e-6 * greatest(abs(f.value), abs(e.expected)), 1e-9)) THEN NULL
          ELSE 'Value does not match ground truth' END AS reason
   FROM kpi_expectations e LEFT JOIN facts f ON f.project = e.project AND f.metric = e.kpi
