@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.rules import comparison_columns, trend_direction, change_pct
 from kpiloom.model import Project
-from kpiloom.operators.kpis import kpi_rows, plan_kpis
+from kpiloom.operators.kpis import KpiPlan, kpi_rows, plan_kpis
 
 DAY = "__day"
 WINDOW = "__window"
@@ -55,6 +55,20 @@ def window_comparison(
     by = list(by)
     plan = plan_kpis(project, df.schema, kpis)
     daily = df.groupBy(*by, F.col(date_column).alias(DAY)).agg(*plan.partial_aggregates())
+    return compare_daily(daily, plan, days, kpis, by, as_of)
+
+
+def compare_daily(
+    daily: DataFrame,
+    plan: KpiPlan,
+    days: int = 7,
+    kpis: list[str] | None = None,
+    by: list[str] | tuple[str, ...] = (),
+    as_of: str | None = None,
+) -> DataFrame:
+    """``window_comparison`` over a table of per-day KPI partials (column ``__day`` plus ``by``)."""
+    by = list(by)
+    project = plan.project
     if as_of is None:
         # The anchor is the latest day of the small daily table, taken by a window
         # over that table rather than by a separate aggregate: a separate branch
@@ -63,7 +77,7 @@ def window_comparison(
         # calendar span times the number of segments.
         anchored = daily.withColumn("__anchor", F.max(DAY).over(Window.partitionBy()))
     else:
-        # A literal anchor needs no pass at all and its window bounds reach the scan.
+        # A literal anchor needs no pass at all.
         anchored = daily.withColumn("__anchor", F.to_date(F.lit(as_of)))
     lag = F.datediff(F.col("__anchor"), F.col(DAY))
     labelled = anchored.withColumn(

@@ -8,11 +8,27 @@ from kpiloom.model import RETAIL, TELECOM, KpiModel, Project
 from kpiloom.operators.current import latest_versions
 from kpiloom.operators.retail import clean_retail_lines
 from kpiloom.operators.star import flat_incident_view
-from kpiloom.sources.tables import Tables
+from kpiloom.sources.storage import modification_time
+from kpiloom.sources.tables import Tables, table_path
+
+
+_MODELS: dict[tuple[str, int], KpiModel] = {}
 
 
 def load_model(spark: SparkSession, base_dir: str) -> KpiModel:
-    return KpiModel.from_dataframe(Tables(spark, base_dir).kpi_model)
+    """The KPI model of a data folder, parsed once per version of its table.
+
+    The model is configuration: it is read with a bounded collect and kept until
+    the table's modification time changes, so a job that needs it several times
+    does not run a Spark job each time.
+    """
+    path = table_path(base_dir, "kpi_model")
+    key = (path, modification_time(spark, path))
+    model = _MODELS.get(key)
+    if model is None:
+        model = KpiModel.from_dataframe(Tables(spark, base_dir).kpi_model)
+        _MODELS[key] = model
+    return model
 
 
 def telecom(spark: SparkSession, base_dir: str) -> Project:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kpiloom.model import RETAIL, TELECOM
 from kpiloom.operators.questions import answer_evidence, demand_by_kpi, route_questions, unrouted_digest
 from kpiloom.plans.common import load_model
-from kpiloom.plans.reports import facts, reporting_periods
+from kpiloom.operators.reports import kpi_facts
+from kpiloom.plans.reports import retail_summary, telecom_summary
 from kpiloom.sources.tables import Tables
 
 
@@ -32,8 +33,14 @@ def route_incident_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def question_answer_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every question with the verified KPI findings it routes to and its project's period."""
-    return answer_evidence(routed_questions(spark, base_dir), facts(spark, base_dir), reporting_periods(spark, base_dir))
+    """Every question with the verified KPI findings it routes to and its project's period.
+
+    Each project's rows are read once (its summary gives both values and period).
+    """
+    tele, ret = telecom_summary(spark, base_dir), retail_summary(spark, base_dir)
+    f = kpi_facts(tele.kpi_values().unionByName(ret.kpi_values()), Tables(spark, base_dir).kpi_model)
+    periods = tele.period().unionByName(ret.period())
+    return answer_evidence(routed_questions(spark, base_dir), f, periods)
 
 
 def unrouted_question_digest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators import reports as R
 from kpiloom.operators.kpis import kpi_values
 from kpiloom.operators.periods import window_comparison
-from kpiloom.operators.rankings import rank_contributors
+from kpiloom.operators.summary import ProjectSummary
 from kpiloom.plans.common import clean_lines, flat_view, load_model
 from kpiloom.plans.incident import BREACH_DIAGNOSTICS, incident_reporting_period
-from kpiloom.plans.retail import RETAIL_DIAGNOSTICS, lowest_profit_headline, retail_reporting_period
-from kpiloom.sources.storage import ensure_checkpoint_dir, new_run_dir
+from kpiloom.plans.retail import RETAIL_DIAGNOSTICS, headline_from_ranked, retail_reporting_period
+from kpiloom.sources.storage import new_run_dir
 from kpiloom.sources.tables import Tables
 
 INCIDENT_DIAGNOSTIC_ORDER = [r.name for r in BREACH_DIAGNOSTICS]
@@ -67,36 +67,43 @@ def _telecom_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.kpi_facts(values, Tables(spark, base_dir).kpi_model)
 
 
-def _retail_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = load_model(spark, base_dir)
-    values = kpi_values(clean_lines(spark, base_dir), model.project(RETAIL)).withColumn("project", F.lit(RETAIL))
-    return R.kpi_facts(values, Tables(spark, base_dir).kpi_model)
+def telecom_summary(spark: SparkSession, base_dir: str) -> ProjectSummary:
+    """One pass over the flat incident view: KPI partials per day and the breach-rate rankings."""
+    return ProjectSummary(flat_view(spark, base_dir), load_model(spark, base_dir).project(TELECOM), BREACH_DIAGNOSTICS)
+
+
+def retail_summary(spark: SparkSession, base_dir: str) -> ProjectSummary:
+    """One pass over the clean lines: KPI partials per day and the four retail rankings."""
+    return ProjectSummary(clean_lines(spark, base_dir), load_model(spark, base_dir).project(RETAIL), RETAIL_DIAGNOSTICS)
 
 
-def incident_findings_all(spark: SparkSession, base_dir: str, telecom_facts: DataFrame | None = None) -> DataFrame:
+def summary_facts(spark: SparkSession, base_dir: str, summary: ProjectSummary) -> DataFrame:
+    return R.kpi_facts(summary.kpi_values(), Tables(spark, base_dir).kpi_model)
+
+
+def incident_findings_all(spark: SparkSession, base_dir: str, summary: ProjectSummary | None = None) -> DataFrame:
     """Incident findings in the common findings schema (with project and display format)."""
-    model = load_model(spark, base_dir)
-    flat = flat_view(spark, base_dir)
-    comparison = window_comparison(flat, model.project(TELECOM), days=7, kpis=["sla_breach_rate"])
+    s = summary or telecom_summary(spark, base_dir)
     return R.findings(
-        telecom_facts if telecom_facts is not None else _telecom_facts(spark, base_dir),
-        diagnostics=rank_contributors(flat, BREACH_DIAGNOSTICS),
+        summary_facts(spark, base_dir, s),
+        diagnostics=s.ranked(),
         diagnostic_order=INCIDENT_DIAGNOSTIC_ORDER,
         attach_diagnostics=["sla_breach_rate"],
-        comparison=comparison,
+        comparison=s.comparison(7, ["sla_breach_rate"]),
         attach_comparison=["sla_breach_rate"],
     )
 
 
-def retail_findings_all(spark: SparkSession, base_dir: str) -> DataFrame:
+def retail_findings_all(spark: SparkSession, base_dir: str, summary: ProjectSummary | None = None) -> DataFrame:
     """Retail findings in the common findings schema."""
-    lines = clean_lines(spark, base_dir)
+    s = summary or retail_summary(spark, base_dir)
+    ranked = s.ranked()
     return R.findings(
-        _retail_facts(spark, base_dir),
-        diagnostics=rank_contributors(lines, RETAIL_DIAGNOSTICS),
+        summary_facts(spark, base_dir, s),
+        diagnostics=ranked,
         diagnostic_order=RETAIL_DIAGNOSTIC_ORDER,
         attach_diagnostics=RETAIL_DIAGNOSED,
-        headline=lowest_profit_headline(lines),
+        headline=headline_from_ranked(spark, ranked),
         attach_headline=["sales"],
     )
 
@@ -132,8 +139,14 @@ def retail_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def all_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return incident_findings_all(spark, base_dir).unionByName(retail_findings_all(spark, base_dir))
+def all_findings(
+    spark: SparkSession,
+    base_dir: str,
+    telecom: ProjectSummary | None = None,
+    retail: ProjectSummary | None = None,
+) -> DataFrame:
+    """Findings of both projects, one summary pass per project."""
+    return incident_findings_all(spark, base_dir, telecom).unionByName(retail_findings_all(spark, base_dir, retail))
 
 
 def prioritized_findings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,10 +192,16 @@ def model_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evidence_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The verified facts behind every report request row, or why a KPI is unavailable."""
-    f = facts(spark, base_dir)
+    """The verified facts behind every report request row, or why a KPI is unavailable.
+
+    Each project's detail rows are read once (its summary); values, findings,
+    comparisons, rankings and periods all come from the two summaries.
+    """
+    tele, ret = telecom_summary(spark, base_dir), retail_summary(spark, base_dir)
+    f = R.kpi_facts(tele.kpi_values().unionByName(ret.kpi_values()), Tables(spark, base_dir).kpi_model)
     results = R.metric_results(Tables(spark, base_dir).report_requests, f)
-    return R.evidence(results, all_findings(spark, base_dir), reporting_periods(spark, base_dir), model_versions(spark, base_dir))
+    periods = tele.period().unionByName(ret.period())
+    return R.evidence(results, all_findings(spark, base_dir, tele, ret), periods, model_versions(spark, base_dir))
 
 
 def kpi_7day_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,12 +235,12 @@ def incident_brief_run(
     an empty scorecard. Otherwise ``incident_scorecard`` and
     ``incident_evidence_sheet`` are written under ``out_dir`` (default: a fresh
     folder of the shared work root) and the written scorecard is returned.
-    The KPI facts are checkpointed once, so the gate and both outputs share one
-    computation of the KPIs.
+    The incident rows are read once: the gate and both outputs derive from the
+    project's checkpointed summary.
     """
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, base_dir)
-    tele_facts = _telecom_facts(spark, base_dir).checkpoint(eager=True)
+    summary = telecom_summary(spark, base_dir)
+    tele_facts = summary_facts(spark, base_dir, summary)
     if expected is None:
         expected = spark.createDataFrame([], EXPECTED_SCHEMA)
     checked = R.reconcile(expected.where(F.col("project") == TELECOM).select("project", "kpi", "expected"), tele_facts)
@@ -237,8 +256,8 @@ def incident_brief_run(
         F.lit(0).cast("bigint").alias("report_id"), "position", "project", "kpi"
     )
     results = R.metric_results(requests, tele_facts)
-    findings = incident_findings_all(spark, base_dir, tele_facts)
-    periods = incident_reporting_period(spark, base_dir)
+    findings = incident_findings_all(spark, base_dir, summary)
+    periods = summary.period()
     sheet = R.evidence(results, findings, periods, model_versions(spark, base_dir))
     sheet.write.mode("overwrite").parquet(f"{out_dir}/incident_evidence_sheet")
     return spark.read.parquet(f"{out_dir}/incident_scorecard")

@@ -97,12 +97,19 @@ def retail_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_contributors(clean_lines(spark, base_dir), RETAIL_DIAGNOSTICS)
 
 
+LOSS_RANKING = RETAIL_DIAGNOSTICS[2]
+
+
+def headline_from_ranked(spark: SparkSession, ranked: DataFrame) -> DataFrame:
+    """One row: the lowest-profit subcategory headline from ranked diagnostics, or a NULL headline."""
+    worst = ranked.where((F.col("diagnostic") == LOSS_RANKING.name) & (F.col("rank") == 1))
+    text = F.concat(F.lit("Lowest Profit Subcategory: "), F.col("category"), F.lit(" ("), F.col("display"), F.lit(")"))
+    return spark.range(1).join(worst.select(text.alias("headline")), how="left").select("headline")
+
+
 def lowest_profit_headline(lines: DataFrame) -> DataFrame:
     """One row: the subcategory with the lowest profit and the amount, or a NULL headline."""
-    worst = rank_contributors(lines, [RETAIL_DIAGNOSTICS[2]]).where(F.col("rank") == 1)
-    text = F.concat(F.lit("Lowest Profit Subcategory: "), F.col("category"), F.lit(" ("), F.col("display"), F.lit(")"))
-    one = lines.sparkSession.range(1)
-    return one.join(worst.select(text.alias("headline")), how="left").select("headline")
+    return headline_from_ranked(lines.sparkSession, rank_contributors(lines, [LOSS_RANKING]))
 
 
 def lowest_profit_subcategory_headline(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,6 +47,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Latest modification time (ms) of ``path`` or of the files directly inside it; -1 if missing."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return -1
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    return max([int(status.getModificationTime())] + [int(s.getModificationTime()) for s in fs.listStatus(p)])
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
