@@ -68,7 +68,7 @@ def incident_flat_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incident_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The telecom KPIs of the model, one row per KPI in model order."""
-    return kpi_values(flat_view(spark, base_dir), telecom(spark, base_dir))
+    return kpi_values(flat_view(spark, base_dir), telecom(spark, base_dir)).orderBy("position")
 
 
 def sla_breach_rate_status(spark: SparkSession, base_dir: str) -> DataFrame:

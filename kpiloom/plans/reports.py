@@ -121,7 +121,7 @@ def incident_findings(spark: SparkSession, base_dir: str) -> DataFrame:
         "change_pct",
         "direction",
         "diagnostics",
-    )
+    ).orderBy("position")
 
 
 def retail_findings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def retail_findings(spark: SparkSession, base_dir: str) -> DataFrame:
         "interpretation",
         "headline",
         "diagnostics",
-    )
+    ).orderBy("position")
 
 
 def all_findings(
@@ -151,7 +151,7 @@ def all_findings(
 
 def prioritized_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings of both projects in narrative order."""
-    return R.prioritize(all_findings(spark, base_dir))
+    return R.prioritize(all_findings(spark, base_dir)).orderBy("project", "rank")
 
 
 def report_metric_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def report_metric_results(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scorecard of every report request: successful KPIs in request order."""
     f = facts(spark, base_dir)
-    return R.scorecards(R.metric_results(Tables(spark, base_dir).report_requests, f), f)
+    return R.scorecards(R.metric_results(Tables(spark, base_dir).report_requests, f), f).orderBy("report_id", "position")
 
 
 def report_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,6 +176,7 @@ def incident_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
         _telecom_facts(spark, base_dir)
         .where(F.col("value").isNotNull())
         .select("position", "label", "display_value", "status")
+        .orderBy("position")
     )
 
 
@@ -249,7 +250,9 @@ def incident_brief_run(
         return spark.createDataFrame([], BRIEF_SCHEMA)
 
     out_dir = out_dir or new_run_dir(spark, "incident_brief")
-    scorecard = tele_facts.where(F.col("value").isNotNull()).select("position", "label", "display_value", "status")
+    scorecard = (
+        tele_facts.where(F.col("value").isNotNull()).select("position", "label", "display_value", "status").orderBy("position")
+    )
     scorecard.write.mode("overwrite").parquet(f"{out_dir}/incident_scorecard")
 
     requests = t.kpi_model.where(F.col("project") == TELECOM).dropDuplicates(["project", "kpi"]).select(
@@ -260,4 +263,4 @@ def incident_brief_run(
     periods = summary.period()
     sheet = R.evidence(results, findings, periods, model_versions(spark, base_dir))
     sheet.write.mode("overwrite").parquet(f"{out_dir}/incident_evidence_sheet")
-    return spark.read.parquet(f"{out_dir}/incident_scorecard")
+    return spark.read.parquet(f"{out_dir}/incident_scorecard").orderBy("position")

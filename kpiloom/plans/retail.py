@@ -44,7 +44,7 @@ def retail_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retail_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The retail KPIs of the model, one row per KPI in model order."""
-    return kpi_values(clean_lines(spark, base_dir), retail(spark, base_dir))
+    return kpi_values(clean_lines(spark, base_dir), retail(spark, base_dir)).orderBy("position")
 
 
 def retail_kpis_by_market_segment(spark: SparkSession, base_dir: str) -> DataFrame:
