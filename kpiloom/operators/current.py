@@ -34,14 +34,32 @@ def merge_latest(current: DataFrame, batch: DataFrame, key: str = "incident_id",
     return latest_versions(current.unionByName(batch.select(*current.columns)), key, version)
 
 
+def incident_month(date_id):
+    """Partition of an incident: the month of its day ``yyyyMM``, or 'none' without a day.
+
+    The day of an incident does not change between its versions, so all versions of
+    an incident fall in the same partition.
+    """
+    return F.coalesce(F.substring(date_id.cast("string"), 1, 6), F.lit("none"))
+
+
+PARTITION = "incident_month"
+
+
 def upsert_batch(table, batch: DataFrame, batch_id: int, key: str = "incident_id", version: str = "load_ts") -> DataFrame:
-    """Apply ``batch`` to the versioned current table ``table`` as version ``batch_id``.
+    """Apply ``batch`` to the partitioned current table ``table`` as version ``batch_id``.
 
-    The new version is computed only from committed versions below ``batch_id``,
-    so re-applying a batch (a replay after a failure) rewrites the same content,
-    and a batch carrying an older version of a row leaves the stored row in place.
-    Returns the new version, read back from storage.
+    Only the partitions (incident months) the batch touches are read, merged and
+    rewritten; the rest of the table is carried over by reference. The new
+    version is computed only from committed versions below ``batch_id``, so
+    re-applying a batch (a replay after a failure) rewrites the same content, and a
+    batch carrying an older version of a row leaves the stored row in place.
+    Returns the touched partitions.
     """
-    previous = table.read_latest(batch.schema, before=batch_id)
-    table.write(merge_latest(previous, batch, key, version), batch_id)
-    return table.read(batch_id)
+    months = batch.select(incident_month(F.col("date_id")).alias(PARTITION)).distinct()
+    # One value per calendar month in the batch: a list bounded by the calendar.
+    touched = sorted(r[0] for r in months.collect())
+    previous = table.read_latest(before=batch_id, partitions=touched)
+    merged = merge_latest(previous, batch.select(*previous.columns), key, version)
+    table.commit(batch_id, merged.withColumn(PARTITION, incident_month(F.col("date_id"))), PARTITION, touched)
+    return touched

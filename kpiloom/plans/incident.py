@@ -22,7 +22,8 @@ from kpiloom.operators.rankings import Ranking, rank_contributors
 from kpiloom.operators.star import publish_view
 from kpiloom.operators.current import upsert_batch
 from kpiloom.plans.common import flat_view, telecom
-from kpiloom.sources.storage import VersionedTable, new_run_dir
+from kpiloom.sources.schemas import FACT_INCIDENT
+from kpiloom.sources.storage import PartitionedVersionedTable, new_run_dir
 from kpiloom.sources.tables import Tables
 
 FLAT_VIEW_NAME = "incident_flat"
@@ -57,8 +58,9 @@ def incident_current_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
     (default: a fresh folder of the shared work root); the streaming ingest applies
     the same merge per micro-batch.
     """
-    table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'incident_current')}/current")
-    return upsert_batch(table, Tables(spark, base_dir).fact_incident, 0)
+    table = PartitionedVersionedTable(spark, f"{out_dir or new_run_dir(spark, 'incident_current')}/current", FACT_INCIDENT)
+    upsert_batch(table, Tables(spark, base_dir).fact_incident, 0)
+    return table.read(0)
 
 
 def incident_flat_view(spark: SparkSession, base_dir: str) -> DataFrame:

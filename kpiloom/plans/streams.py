@@ -24,7 +24,6 @@ from kpiloom.streaming.monitors import (
     run_hourly_arrivals,
 )
 from kpiloom.streaming.questions import question_stream, run_question_routing
-from kpiloom.sources.schemas import FACT_INCIDENT
 
 
 def _ingest(spark: SparkSession, base_dir: str, job: str, with_daily: bool):
@@ -36,7 +35,7 @@ def _ingest(spark: SparkSession, base_dir: str, job: str, with_daily: bool):
 def incident_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the incident feed into the current-incident table (with quarantine); return the table."""
     sink = _ingest(spark, base_dir, "incident_stream_ingest", with_daily=False)
-    return sink.current.read_latest(FACT_INCIDENT)
+    return sink.current.read_latest()
 
 
 def stream_daily_incident_kpis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -128,3 +128,90 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> None:
         """Write (or rewrite, on replay) version ``version``."""
         df.write.mode("overwrite").parquet(self.path(version))
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+class PartitionedVersionedTable:
+    """A versioned table whose versions rewrite only the partitions a batch touches.
+
+    Version ``n`` writes the new contents of its touched partitions under
+    ``<root>/v=<n>/`` and then commits a small manifest ``<root>/_manifests/v=<n>.json``
+    mapping every partition to the folder holding its current contents (touched
+    ones to the new folders, the others inherited from the previous version).
+    The manifest is the commit point: a crash before it leaves the previous
+    version intact, and a replay rewrites the same folders. Old folders are left
+    for readers of older versions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{VERSION_PREFIX}{version:012d}.json"
+
+    def versions(self) -> list[int]:
+        fs, p = _fs(self.spark, f"{self.root}/_manifests")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith(VERSION_PREFIX) and name.endswith(".json"):
+                out.append(int(name[len(VERSION_PREFIX):-len(".json")]))
+        return sorted(out)
+
+    def latest(self, before: int | None = None) -> int | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        return vs[-1] if vs else None
+
+    def manifest(self, version: int | None) -> dict[str, str]:
+        if version is None:
+            return {}
+        import json
+
+        return json.loads(_read_text(self.spark, self._manifest_path(version)))
+
+    def read(self, version: int | None, partitions: list[str] | None = None) -> DataFrame:
+        """Rows of ``version`` (all partitions, or only ``partitions``); empty if there is none."""
+        entries = self.manifest(version)
+        paths = [path for part, path in sorted(entries.items()) if partitions is None or part in set(partitions)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read_latest(self, before: int | None = None, partitions: list[str] | None = None) -> DataFrame:
+        return self.read(self.latest(before), partitions)
+
+    def commit(self, version: int, df: DataFrame, partition: str, touched: list[str]) -> None:
+        """Write ``df`` (which holds the full new contents of the ``touched`` partitions) as ``version``."""
+        import json
+
+        folder = f"{self.root}/{VERSION_PREFIX}{version:012d}"
+        df.write.mode("overwrite").partitionBy(partition).parquet(folder)
+        entries = dict(self.manifest(self.latest(before=version)))
+        for part in touched:
+            path = f"{folder}/{partition}={part}"
+            if exists(self.spark, path):
+                entries[part] = path
+            else:
+                entries.pop(part, None)
+        _write_text(self.spark, self._manifest_path(version), json.dumps(entries, sort_keys=True))

@@ -5,7 +5,8 @@ The feed is read with Structured Streaming and every micro-batch is applied by a
 
 * the current table is upserted on ``incident_id`` (newest ``load_ts`` wins), a
   commutative and idempotent merge, so batch sizes and order do not matter and
-  late rows land however late they are (no watermark ever drops them);
+  late rows land however late they are (no watermark ever drops them); only the
+  incident months a batch touches are rewritten;
 * each output is written as version ``n`` of a versioned table, computed only
   from versions below ``n``, so replaying batch ``n`` after a crash rewrites the
   same content; the stream checkpoint makes Spark replay exactly the batches that
@@ -25,7 +26,7 @@ from kpiloom.operators.current import upsert_batch
 from kpiloom.operators.quality import validate_feed
 from kpiloom.operators.star import flat_incident_view
 from kpiloom.sources.schemas import FACT_INCIDENT
-from kpiloom.sources.storage import VersionedTable, stream_parquet
+from kpiloom.sources.storage import PartitionedVersionedTable, VersionedTable, stream_parquet
 
 DAILY_SCHEMA = "date date, incident_count bigint, sla_breach_rate double, total_cost double"
 ALERT_SCHEMA = "date date, incident_count bigint, sla_breach_rate double"
@@ -63,7 +64,7 @@ class IncidentIngest:
     with_daily: bool = True
 
     def __post_init__(self):
-        self.current = VersionedTable(self.spark, f"{self.out_dir}/current")
+        self.current = PartitionedVersionedTable(self.spark, f"{self.out_dir}/current", FACT_INCIDENT)
         self.quarantine = VersionedTable(self.spark, f"{self.out_dir}/quarantine")
         self.daily = VersionedTable(self.spark, f"{self.out_dir}/daily")
         self.alerts = VersionedTable(self.spark, f"{self.out_dir}/alerts")
@@ -74,11 +75,11 @@ class IncidentIngest:
         # source files if an executor is lost, which is deterministic).
         batch = batch.select(*FACT_INCIDENT.fieldNames()).persist()
         try:
-            previous = self.current.read_latest(FACT_INCIDENT, before=batch_id)
-            upsert_batch(self.current, batch, batch_id)
+            before = self.current.latest(before=batch_id)
+            touched = upsert_batch(self.current, batch, batch_id)
             self._quarantine(batch, batch_id)
             if self.with_daily:
-                self._revise_days(previous, batch, batch_id)
+                self._revise_days(self.current.read(before, touched), batch, batch_id, touched)
         finally:
             batch.unpersist()
 
@@ -88,11 +89,11 @@ class IncidentIngest:
         fresh = rejected.join(seen, ["incident_id", "load_ts"], "left_anti")
         self.quarantine.write(fresh, batch_id)
 
-    def _revise_days(self, previous: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def _revise_days(self, previous: DataFrame, batch: DataFrame, batch_id: int, touched: list[str]) -> None:
         replaced = previous.join(batch.select("incident_id").distinct(), "incident_id", "left_semi")
         touched_ids = batch.select("date_id").union(replaced.select("date_id")).where(F.col("date_id").isNotNull()).distinct()
         touched_days = touched_ids.join(self.dim_date.select("date_id", "date"), "date_id").select("date").distinct()
-        current = self.current.read(batch_id)
+        current = self.current.read(batch_id, touched)
         in_days = current.join(touched_ids, "date_id", "left_semi")
         fresh = daily_kpis(flat_incident_view(in_days, self.dim_date, self.dim_site, self.dim_vendortechnology))
         kept = self.daily.read_latest(DAILY_SCHEMA, before=batch_id).join(touched_days, "date", "left_anti")

@@ -62,7 +62,7 @@ def test_ingest_survives_restart_and_matches_batch(spark, sf0001, split_feed):
     assert len(sink.current.versions()) == 4
 
     want_current = latest_versions(t.fact_incident)
-    assert_same_rows(sink.current.read_latest(FACT_INCIDENT).collect(), want_current.collect())
+    assert_same_rows(sink.current.read_latest().collect(), want_current.collect())
 
     flat = flat_incident_view(want_current, t.dim_date, t.dim_site, t.dim_vendortechnology)
     want_daily = daily_kpis(flat)
@@ -85,6 +85,30 @@ def test_replaying_a_batch_changes_nothing(spark, sf0001):
     sink(batch, 0)
     sink(batch, 1)
     assert_same_rows(sink.current.read(1).collect(), first)
+    # A later batch carrying an older version leaves the stored rows in place.
+    old = batch.withColumn("load_ts", F.col("load_ts") - F.expr("INTERVAL 1 DAY")).withColumn("severity", F.lit("changed"))
+    sink(old, 2)
+    assert_same_rows(sink.current.read(2).collect(), first)
+    assert_same_rows(sink.daily.read(2).collect(), sink.daily.read(0).collect())
+
+
+def test_batch_touching_one_month_rewrites_only_that_month(spark, sf0001):
+    t = Tables(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="kpiloom-months-")
+    from kpiloom.operators.current import upsert_batch
+    from kpiloom.sources.storage import PartitionedVersionedTable
+
+    table = PartitionedVersionedTable(spark, f"{out}/current", FACT_INCIDENT)
+    upsert_batch(table, t.fact_incident, 0)
+    one_month = t.fact_incident.where(F.col("date_id").between(20240301, 20240331)).withColumn(
+        "load_ts", F.col("load_ts") + F.expr("INTERVAL 1 DAY")
+    )
+    touched = upsert_batch(table, one_month, 1)
+    assert touched == ["202403"]
+    m0, m1 = table.manifest(0), table.manifest(1)
+    assert set(m0) == set(m1)
+    assert [p for p in m1 if m1[p] != m0[p]] == ["202403"]
+    assert table.read(1).count() == table.read(0).count()
 
 
 def test_stream_jobs_match_batch(spark, sf0001):
