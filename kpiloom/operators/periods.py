@@ -28,6 +28,36 @@ def reporting_period(df: DataFrame, date_column: str) -> DataFrame:
     )
 
 
+AGGREGATES = {"sum": F.sum, "avg": F.avg, "count": F.count, "min": F.min, "max": F.max}
+
+
+def latest_date(df: DataFrame, date_column: str) -> DataFrame:
+    """One row: the latest date in the data (the comparison anchor; never the clock)."""
+    return df.agg(F.max(date_column).alias("latest_date"))
+
+
+def filter_date_range(df: DataFrame, date_column: str, start, end) -> DataFrame:
+    """Rows dated from ``start`` to ``end``, both included.
+
+    Timestamps are cast to dates first, so the last day is kept whole; literal
+    bounds reach the scan as pushed filters.
+    """
+    day = F.col(date_column).cast("date")
+    return df.where(day.between(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end)))))
+
+
+def period_aggregate(df: DataFrame, aggregation: str, column: str | None, date_column: str, start, end) -> DataFrame:
+    """One row ``value``: ``aggregation`` (sum, avg, count, min, max) of ``column`` over a date range.
+
+    ``count`` with no column counts rows. NULL when the range holds no value.
+    """
+    if aggregation not in AGGREGATES:
+        raise ValueError(f"unsupported aggregation '{aggregation}'")
+    target = F.lit(1) if column is None else F.col(column)
+    rows = filter_date_range(df, date_column, start, end)
+    return rows.agg(AGGREGATES[aggregation](target).cast("double").alias("value"))
+
+
 def week_start(date: Column) -> Column:
     """The Monday on or before ``date``."""
     return F.date_trunc("week", date).cast("date")

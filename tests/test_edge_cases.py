@@ -259,3 +259,24 @@ def test_segments_sum_to_total(spark, sf001):
     assert abs(sum(r.total_cost for r in by_zone) - total.total_cost) < 1e-3
     again = kpi_table(flat.repartition(3, "site_id"), p).collect()[0]
     assert again.incident_count == total.incident_count and abs(again.total_cost - total.total_cost) < 1e-6
+
+
+def test_generic_period_and_dimension_operators(spark):
+    from kpiloom.operators.periods import filter_date_range, latest_date, period_aggregate
+    from kpiloom.operators.rankings import bottom_contributors, dimension_aggregate, top_contributors
+
+    ts = dt.datetime
+    df = spark.createDataFrame(
+        [(ts(2024, 1, 1, 10), "a", 1.0, 1), (ts(2024, 1, 7, 23, 59), "b", 3.0, 0), (ts(2024, 1, 8), "b", -5.0, 1), (ts(2024, 1, 2), None, 2.0, 1)],
+        "ts timestamp, cat string, v double, flag int",
+    )
+    assert latest_date(df, "ts").collect()[0][0] == ts(2024, 1, 8)
+    assert filter_date_range(df, "ts", "2024-01-01", "2024-01-07").count() == 3
+    assert period_aggregate(df, "avg", "flag", "ts", "2024-01-01", "2024-01-07").collect()[0].value == pytest.approx(2 / 3)
+    assert period_aggregate(df, "count", None, "ts", "2025-01-01", "2025-01-07").collect()[0].value == 0.0
+    assert period_aggregate(df, "sum", "v", "ts", "2025-01-01", "2025-01-07").collect()[0].value is None
+    agg = {r.category: r.value for r in dimension_aggregate(df, "cat", "v").collect()}
+    assert agg == {"a": 1.0, "b": -2.0, None: 2.0}
+    assert [(r.rank, r.category) for r in top_contributors(df, "cat", "v", limit=2).collect()] == [(1, None), (2, "a")]
+    bottom = bottom_contributors(df, "cat", "v", limit=1).collect()[0]
+    assert (bottom.category, bottom.display) == ("b", "-₹2.00")
