@@ -50,7 +50,7 @@ def upsert_batch(table, batch: DataFrame, batch_id: int, key: str = "incident_id
     """Apply ``batch`` to the partitioned current table ``table`` as version ``batch_id``.
 
     Only the partitions (incident months) the batch touches are read, merged and
-    rewritten; the rest of the table is carried over by reference. The new
+    rewritten; untouched partitions are carried over unchanged. The new
     version is computed only from committed versions below ``batch_id``, so
     re-applying a batch (a replay after a failure) rewrites the same content, and a
     batch carrying an older version of a row leaves the stored row in place.

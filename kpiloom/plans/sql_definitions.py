@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, over views named like the tables.
+"""SQL definitions (DuckDB dialect) stating what the jobs return, over views named like the tables.
 
 Each constant is an independent statement of a job's result, written directly in
 SQL over the raw tables; the test suite runs it in DuckDB and compares it with the
@@ -663,8 +663,8 @@ FROM pv WHERE cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
 """
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+def sql_definitions() -> dict[str, str]:
+    """SQL definitions by job name."""
     return {
         "incident_kpis": INCIDENT_KPIS_SQL,
         "retail_kpis": RETAIL_KPIS_SQL,

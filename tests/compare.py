@@ -73,6 +73,6 @@ def _close(a, b) -> bool:
 def assert_same_rows(spark_rows: list, duck_rows: list) -> None:
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
     right = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
     for a, b in zip(left, right):
-        assert _close(a, b), f"rows differ:\n spark     {a}\n reference {b}"
+        assert _close(a, b), f"rows differ:\n spark     {a}\n sql       {b}"

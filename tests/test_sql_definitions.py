@@ -1,25 +1,25 @@
-"""Every job with reference SQL returns exactly the rows that SQL states."""
+"""Every job with SQL definitions returns exactly the rows that SQL states."""
 
 import pytest
 
 from kpiloom.plans import incident, quality, questions, reports, retail
-from kpiloom.plans.reference_sql import reference_sql
+from kpiloom.plans.sql_definitions import sql_definitions
 from tests.compare import assert_same_rows, duckdb_rows
 
 JOBS = {}
 for module in (incident, retail, reports, questions, quality):
-    for name in reference_sql():
+    for name in sql_definitions():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(sql_definitions()))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_sql_definitions(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     job = JOBS[name]
     df = job(spark, base)
     got = df.collect()
-    want = duckdb_rows(base, reference_sql()[name])
+    want = duckdb_rows(base, sql_definitions()[name])
     assert [f.name for f in df.schema.fields] == [c for c in df.columns]
     assert_same_rows(got, want)
