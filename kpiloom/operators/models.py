@@ -16,6 +16,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiloom.sources.storage import ensure_checkpoint_dir
+
 # Opening-time attributes used as categorical features.
 CATEGORICAL_FEATURES = [
     "severity_norm",
@@ -34,9 +36,21 @@ CATEGORICAL_FEATURES = [
 ]
 
 
-def opening_features(flat: DataFrame) -> DataFrame:
-    """One row per incident with the opening-time attributes (normalised severity, calendar)."""
-    return flat.dropDuplicates(["incident_id"]).withColumn("severity_norm", F.upper(F.trim(F.col("severity"))))
+def opening_features(flat: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per incident with the opening-time attributes, written once to the checkpoint folder.
+
+    Fitting the encoders, training and scoring each read their input; reading a
+    checkpointed table of just these columns is far cheaper than rebuilding the
+    flat view (deduplication and joins) for every pass.
+    """
+    cols = ["incident_id", "date", *[c for c in CATEGORICAL_FEATURES if c != "severity_norm"], *(extra or [])]
+    rows = (
+        flat.dropDuplicates(["incident_id"])
+        .withColumn("severity_norm", F.upper(F.trim(F.col("severity"))))
+        .select(*cols, "severity_norm")
+    )
+    ensure_checkpoint_dir(flat.sparkSession)
+    return rows.checkpoint(eager=True)
 
 
 def _encoder_stages(categorical: list[str]) -> list:
@@ -61,7 +75,7 @@ def breach_risk(flat: DataFrame, cutoff: str = "2025-07-01", label: str = "sla_b
     probabilities calibrated on the training data, so their mean tracks the
     observed rate.
     """
-    rows = opening_features(flat).withColumn("label", F.col(label).cast("double"))
+    rows = opening_features(flat, [label]).withColumn("label", F.col(label).cast("double"))
     train, score = _split(rows, cutoff)
     model = Pipeline(
         stages=_encoder_stages(CATEGORICAL_FEATURES) + [LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0)]
@@ -76,7 +90,7 @@ def resolution_estimate(flat: DataFrame, cutoff: str = "2025-07-01") -> DataFram
     Output: ``incident_id, predicted_minutes`` (always > 0, as the exponential of the log prediction).
     """
     rows = (
-        opening_features(flat)
+        opening_features(flat, ["resolution_minutes"])
         .where(F.col("resolution_minutes") > 0)
         .withColumn("label", F.log(F.col("resolution_minutes")))
     )
@@ -104,7 +118,10 @@ def risk_clusters(flat: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     score over the four measures.
     """
     measures = ["incidents", "breach_rate", "avg_resolution_time", "avg_cost"]
-    sites = site_profiles(flat).na.fill(0.0, subset=["avg_resolution_time", "avg_cost"])
+    # One row per site: small, and read by the scaler, k-means and the labelling,
+    # so it is computed once and checkpointed.
+    ensure_checkpoint_dir(flat.sparkSession)
+    sites = site_profiles(flat).na.fill(0.0, subset=["avg_resolution_time", "avg_cost"]).checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=measures, outputCol="__raw").transform(sites)
     scaler = StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
