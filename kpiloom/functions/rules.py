@@ -14,9 +14,23 @@ INVALID_RULE = "Invalid Rule"
 DESCRIPTIVE = "Descriptive"
 
 
+# White space removed by ``strip``: space, tab, newline, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\v"
+
+
+def strip(text: Column) -> Column:
+    """``text`` without leading and trailing white space (not only spaces)."""
+    return F.btrim(text, F.lit(WHITESPACE))
+
+
 def yes_flag(text: Column) -> Column:
     """1 when the text, trimmed and with case ignored, is 'yes'; else 0 (NULL gives 0)."""
-    return F.when(F.lower(F.trim(text)) == "yes", F.lit(1)).otherwise(F.lit(0))
+    return F.when(F.lower(strip(text)) == "yes", F.lit(1)).otherwise(F.lit(0))
+
+
+def normalized_label(text: Column) -> Column:
+    """Trimmed, upper-cased label (severity spellings 'High', 'HIGH ', 'high' are one)."""
+    return F.upper(strip(text))
 
 
 def lower_is_better_grade(value: Column, good: Column, warning: Column) -> Column:

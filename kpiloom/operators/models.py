@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiloom.functions.rules import normalized_label
 from kpiloom.sources.storage import ensure_checkpoint_dir
 
 # Opening-time attributes used as categorical features.
@@ -46,7 +47,7 @@ def opening_features(flat: DataFrame, extra: list[str] | None = None) -> DataFra
     cols = ["incident_id", "date", *[c for c in CATEGORICAL_FEATURES if c != "severity_norm"], *(extra or [])]
     rows = (
         flat.dropDuplicates(["incident_id"])
-        .withColumn("severity_norm", F.upper(F.trim(F.col("severity"))))
+        .withColumn("severity_norm", normalized_label(F.col("severity")))
         .select(*cols, "severity_norm")
     )
     ensure_checkpoint_dir(flat.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.formats import percent_text
-from kpiloom.functions.rules import lower_is_better_grade, yes_flag
+from kpiloom.functions.rules import lower_is_better_grade, normalized_label, yes_flag
 from kpiloom.model import TELECOM
 from kpiloom.operators.kpis import kpi_table, kpi_values
 from kpiloom.operators.periods import (
@@ -265,7 +265,7 @@ def vendor_technology_scorecard(spark: SparkSession, base_dir: str) -> DataFrame
 
 def escalation_by_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Escalation, dispatch and breach rates per severity (spelling normalised)."""
-    sev = F.upper(F.trim(F.col("severity"))).alias("severity")
+    sev = normalized_label(F.col("severity")).alias("severity")
     return flat_view(spark, base_dir).groupBy(sev).agg(
         F.count(F.lit(1)).alias("incidents"),
         F.avg(yes_flag(F.col("escalation"))).alias("escalation_rate"),
@@ -284,7 +284,7 @@ def resolution_vs_severity_baseline(spark: SparkSession, base_dir: str) -> DataF
     rows = flat_view(spark, base_dir).where(
         F.col("resolution_minutes").isNotNull() & F.col("severity").isNotNull()
     )
-    cells = rows.groupBy("zone", F.upper(F.trim(F.col("severity"))).alias("sev")).agg(
+    cells = rows.groupBy("zone", normalized_label(F.col("severity")).alias("sev")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("resolution_minutes").alias("s")
     )
     means = cells.groupBy("sev").agg((F.sum("s") / F.sum("n")).alias("m"))

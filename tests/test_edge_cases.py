@@ -25,9 +25,9 @@ def model(*kpis):
 
 
 def test_yes_flag(spark):
-    df = spark.createDataFrame([("Yes",), ("yes",), ("No",), (None,), ("No ",), (" YES ",)], "x string")
+    df = spark.createDataFrame([("Yes",), ("yes",), ("No",), (None,), ("No ",), (" YES ",), ("yes\t\n",), ("y e s",)], "x string")
     got = [r[0] for r in df.select(yes_flag(F.col("x"))).collect()]
-    assert got == [1, 1, 0, 0, 0, 1]
+    assert got == [1, 1, 0, 0, 0, 1, 1, 0]
 
 
 def test_three_row_fixture(spark):
