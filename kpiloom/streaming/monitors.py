@@ -131,18 +131,19 @@ def first_arrivals(log: DataFrame) -> DataFrame:
     )
 
 
-def alarm_sessions(first_arrivals: DataFrame, gap_hours: int = 6, min_incidents: int = 3, block_days: int = 7) -> DataFrame:
+def alarm_sessions(first_arrivals: DataFrame, gap_hours: int = 6, min_incidents: int = 3, block_hours: int = 6) -> DataFrame:
     """Sessions of first arrivals per site: consecutive arrivals at most ``gap_hours`` apart.
 
     A hub site can hold a large share of all arrivals, so the ordered windows never
-    run over a whole site: arrivals are cut into (site, week) blocks, each block's
-    own boundary rows are stitched to the previous block of the same site through
-    a per-block summary (one row per site and week), and session ids come from the
-    latest session start at or before each arrival.
+    run over a whole site: arrivals are cut into (site, ``block_hours``) blocks,
+    each block's first row is stitched to the previous non-empty block of the same
+    site through a per-block summary (one row per site and block, a count bounded
+    by the calendar), and session ids come from the latest session start at or
+    before each arrival.
     """
     gap = gap_hours * 3600
     a = first_arrivals.where(F.col("site_id").isNotNull()).withColumn("__t", F.unix_micros("first_ts") / 1_000_000.0)
-    a = a.withColumn("__block", F.floor(F.col("__t") / (block_days * 86400)).cast("bigint"))
+    a = a.withColumn("__block", F.floor(F.col("__t") / (block_hours * 3600)).cast("bigint"))
     in_block = Window.partitionBy("site_id", "__block").orderBy("__t", "incident_id")
     a = a.withColumn("__prev", F.lag("__t").over(in_block))
     blocks = a.groupBy("site_id", "__block").agg(F.max("__t").alias("__last"))

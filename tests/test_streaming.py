@@ -139,7 +139,7 @@ def test_alarm_sessions_match_brute_force(spark, sf001):
     fact = Tables(spark, sf001).fact_incident
     out = tempfile.mkdtemp(prefix="kpiloom-storms-")
     log = run_first_arrivals(spark, incident_feed(spark, os.path.join(sf001, "fact_incident.parquet")), out)
-    got = alarm_sessions(first_arrivals(log.read_all("incident_id bigint, site_id bigint, first_ts timestamp")), block_days=1).toPandas()
+    got = alarm_sessions(first_arrivals(log.read_all("incident_id bigint, site_id bigint, first_ts timestamp")), block_hours=1).toPandas()
     pdf = fact.toPandas().sort_values("load_ts")
     firsts = pdf.loc[pdf.groupby("incident_id").load_ts.idxmin()].dropna(subset=["site_id"])
     rows = []
