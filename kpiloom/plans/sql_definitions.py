@@ -663,6 +663,96 @@ FROM pv WHERE cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
 """
 
 
+INCIDENT_CURRENT_UPSERT_SQL = BASE_CTES + "SELECT * FROM cur"
+
+INCIDENT_FLAT_VIEW_SQL = BASE_CTES + "SELECT * FROM flat"
+
+RETAIL_LINES_INGEST_SQL = BASE_CTES + "SELECT * FROM clean"
+
+STREAM_DAILY_INCIDENT_KPIS_SQL = BASE_CTES + """
+SELECT date, count(*) AS incident_count, avg(sla_breach_flag) AS sla_breach_rate,
+       CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS total_cost
+FROM flat GROUP BY date
+"""
+
+STREAM_BREACH_ALERTS_SQL = BASE_CTES + """
+SELECT date, count(*) AS incident_count, avg(sla_breach_flag) AS sla_breach_rate
+FROM flat GROUP BY date HAVING avg(sla_breach_flag) > 0.10
+"""
+
+# Hours from 00:00 UTC of the incident day (date_id read as yyyyMMdd) to the arrival.
+_DELAY_HOURS = """(epoch_us(load_ts) - epoch_us(CAST(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS TIMESTAMP))) / 3600000000.0"""
+
+STREAM_LATE_INCIDENTS_SQL = f"""
+SELECT DISTINCT incident_id, load_ts, date_id, {_DELAY_HOURS} AS delay_hours
+FROM fact_incident WHERE {_DELAY_HOURS} >= 48
+"""
+
+STREAM_ARRIVAL_HOURLY_COUNTS_SQL = f"""
+WITH h AS (
+  SELECT to_timestamp(floor(epoch_us(load_ts) / 3600000000) * 3600) AS window_start, incident_id,
+         coalesce({_DELAY_HOURS} >= 48, false) AS late
+  FROM fact_incident
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS arrivals,
+       count(DISTINCT incident_id) AS distinct_incidents, count(CASE WHEN late THEN 1 END) AS late_arrivals
+FROM h GROUP BY window_start
+"""
+
+STREAM_SITE_ALARM_STORMS_SQL = """
+WITH firsts AS (
+  SELECT incident_id, arg_min(site_id, load_ts) AS site_id, min(load_ts) AS first_ts FROM fact_incident GROUP BY incident_id
+),
+g AS (
+  SELECT site_id, first_ts,
+    CASE WHEN lag(first_ts) OVER (PARTITION BY site_id ORDER BY first_ts, incident_id) IS NULL
+           OR epoch_us(first_ts) - epoch_us(lag(first_ts) OVER (PARTITION BY site_id ORDER BY first_ts, incident_id)) > 6 * 3600000000
+         THEN 1 ELSE 0 END AS new_session, incident_id
+  FROM firsts WHERE site_id IS NOT NULL
+),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY site_id ORDER BY first_ts, incident_id ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT site_id, min(first_ts) AS session_start, max(first_ts) AS session_end, count(*) AS incidents
+FROM s GROUP BY site_id, sid HAVING count(*) >= 3
+"""
+
+STREAM_QUESTION_ROUTING_SQL = "WITH " + ROUTED_CTE + """
+SELECT question_id, asked_at, project, kpis, len(kpis) > 0 AS routed FROM routed
+"""
+
+INCIDENT_STREAM_INGEST_SQL = INCIDENT_CURRENT_UPSERT_SQL
+
+INCIDENT_REPEAT_CHAINS_SQL = BASE_CTES + """
+, nodes AS (SELECT DISTINCT ON (incident_id) incident_id, site_id, fault_id, date FROM flat),
+days AS (SELECT DISTINCT site_id, fault_id, date FROM nodes),
+runs AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR date - prev > 7 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY site_id, fault_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run
+  FROM (SELECT *, lag(date) OVER (PARTITION BY site_id, fault_id ORDER BY date) AS prev FROM days)
+),
+keyed AS (SELECT n.incident_id, n.date, r.site_id, r.fault_id, r.run FROM nodes n JOIN runs r USING (site_id, fault_id, date)),
+chains AS (
+  SELECT site_id, fault_id, run, min(incident_id) AS chain_id, count(*) AS chain_size, min(date) AS chain_start, max(date) AS chain_end
+  FROM keyed GROUP BY site_id, fault_id, run HAVING count(*) >= 2
+)
+SELECT k.incident_id, c.chain_id, c.chain_size, c.chain_start, c.chain_end
+FROM keyed k JOIN chains c USING (site_id, fault_id, run)
+"""
+
+PRIORITIZED_FINDINGS_SQL = FACTS_CTES + """
+, f AS (
+  SELECT project, position, metric,
+    CASE WHEN status IN ('Critical', 'Warning') THEN 1
+         WHEN value < 0 THEN 2
+         WHEN metric IN ('sla_breach_rate', 'sales', 'profit', 'shipping_cost') THEN 3
+         WHEN display_format = 'currency' THEN 4
+         ELSE 5 END AS priority_class
+  FROM facts WHERE value IS NOT NULL
+)
+SELECT project, CAST(row_number() OVER (PARTITION BY project ORDER BY priority_class, position, metric) AS INTEGER) AS rank,
+       metric, priority_class
+FROM f
+"""
+
 def sql_definitions() -> dict[str, str]:
     """SQL definitions by job name."""
     return {
@@ -715,4 +805,16 @@ def sql_definitions() -> dict[str, str]:
         "question_demand_by_kpi": QUESTION_DEMAND_BY_KPI_SQL,
         "question_answer_evidence": QUESTION_ANSWER_EVIDENCE_SQL,
         "kpi_7day_comparisons": KPI_7DAY_COMPARISONS_SQL,
+        "incident_current_upsert": INCIDENT_CURRENT_UPSERT_SQL,
+        "incident_flat_view": INCIDENT_FLAT_VIEW_SQL,
+        "retail_lines_ingest": RETAIL_LINES_INGEST_SQL,
+        "stream_daily_incident_kpis": STREAM_DAILY_INCIDENT_KPIS_SQL,
+        "stream_breach_alerts": STREAM_BREACH_ALERTS_SQL,
+        "stream_late_incidents": STREAM_LATE_INCIDENTS_SQL,
+        "stream_arrival_hourly_counts": STREAM_ARRIVAL_HOURLY_COUNTS_SQL,
+        "stream_site_alarm_storms": STREAM_SITE_ALARM_STORMS_SQL,
+        "stream_question_routing": STREAM_QUESTION_ROUTING_SQL,
+        "incident_stream_ingest": INCIDENT_STREAM_INGEST_SQL,
+        "incident_repeat_chains": INCIDENT_REPEAT_CHAINS_SQL,
+        "prioritized_findings": PRIORITIZED_FINDINGS_SQL,
     }
