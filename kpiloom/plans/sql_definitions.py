@@ -817,4 +817,6 @@ def sql_definitions() -> dict[str, str]:
         "incident_stream_ingest": INCIDENT_STREAM_INGEST_SQL,
         "incident_repeat_chains": INCIDENT_REPEAT_CHAINS_SQL,
         "prioritized_findings": PRIORITIZED_FINDINGS_SQL,
+        "incident_brief_run": INCIDENT_SCORECARD_SQL,
+        "incident_from_database": INCIDENT_FLAT_VIEW_SQL,
     }
