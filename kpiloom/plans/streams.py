@@ -15,10 +15,10 @@ from kpiloom.sources.tables import Tables, table_path
 from kpiloom.streaming.ingest import ALERT_SCHEMA, DAILY_SCHEMA, incident_feed, run_incident_ingest
 from kpiloom.streaming.monitors import (
     FIRST_ARRIVAL_SCHEMA,
-    HOUR_LOG_SCHEMA,
+    HOURLY_SCHEMA,
     alarm_sessions,
+    close_open_hours,
     first_arrivals,
-    hourly_arrivals,
     late_records,
     run_first_arrivals,
     run_hourly_arrivals,
@@ -52,9 +52,9 @@ def stream_breach_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_arrival_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrivals, distinct incidents and late arrivals per arrival hour."""
-    feed = incident_feed(spark, table_path(base_dir, "fact_incident"))
-    log = run_hourly_arrivals(spark, feed, new_run_dir(spark, "stream_arrival_hourly_counts"))
-    return hourly_arrivals(log.read_all(HOUR_LOG_SCHEMA))
+    path = table_path(base_dir, "fact_incident")
+    log = run_hourly_arrivals(spark, incident_feed(spark, path), new_run_dir(spark, "stream_arrival_hourly_counts"))
+    return close_open_hours(log.read_all(HOURLY_SCHEMA), Tables(spark, base_dir).fact_incident)
 
 
 def stream_late_incidents(spark: SparkSession, base_dir: str) -> DataFrame:

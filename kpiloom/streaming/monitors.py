@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kpiloom.sources.storage import VersionedTable
 
 LATE_AFTER_HOURS = 48
-HOUR_LOG_SCHEMA = "window_start timestamp, incident_id bigint, n bigint, late bigint, batch_id bigint"
 FIRST_ARRIVAL_SCHEMA = "incident_id bigint, site_id bigint, first_ts timestamp"
 
 
@@ -49,10 +48,14 @@ def late_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_incident_partials(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate per (arrival hour, incident): rows and late rows (update mode)."""
+def hourly_incident_partials(feed: DataFrame, watermark: str = "2 hours") -> DataFrame:
+    """Streaming aggregate per (arrival hour, incident): rows and late rows.
+
+    In append mode a row leaves the state only once the watermark has passed the
+    end of its hour, so every (hour, incident) row is final when emitted.
+    """
     return (
-        feed.withWatermark("load_ts", "2 hours")
+        feed.withWatermark("load_ts", watermark)
         .groupBy(F.window("load_ts", "1 hour").alias("w"), "incident_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -62,16 +65,37 @@ def hourly_incident_partials(feed: DataFrame) -> DataFrame:
     )
 
 
+def hourly_rows(partials: DataFrame) -> DataFrame:
+    """Hourly windows from final per-(hour, incident) partials."""
+    return partials.groupBy("window_start").agg(
+        F.sum("n").cast("bigint").alias("arrivals"),
+        F.count(F.lit(1)).alias("distinct_incidents"),
+        F.sum("late").cast("bigint").alias("late_arrivals"),
+    ).select(
+        "window_start",
+        F.timestamp_seconds(F.unix_seconds(F.col("window_start")) + 3600).alias("window_end"),
+        "arrivals",
+        "distinct_incidents",
+        "late_arrivals",
+    )
+
+
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, arrivals bigint, distinct_incidents bigint, late_arrivals bigint"
+
+
 def run_hourly_arrivals(spark: SparkSession, feed: DataFrame, out_dir: str) -> VersionedTable:
-    """Stream the per-(hour, incident) partials into a log; each batch's updated rows are one version."""
-    log = VersionedTable(spark, f"{out_dir}/hour_incident")
+    """Stream the feed; each micro-batch writes the hours that completed in it, once.
+
+    Returns the log of emitted hours (one version per batch that completed hours).
+    """
+    log = VersionedTable(spark, f"{out_dir}/hours")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        log.write(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        log.write(hourly_rows(df), batch_id)
 
     query = (
         hourly_incident_partials(feed)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
@@ -81,21 +105,19 @@ def run_hourly_arrivals(spark: SparkSession, feed: DataFrame, out_dir: str) -> V
     return log
 
 
-def hourly_arrivals(log: DataFrame) -> DataFrame:
-    """Hourly windows from the partial log: the latest update of each (hour, incident) counts."""
-    w = Window.partitionBy("window_start", "incident_id").orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
-    return latest.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("arrivals"),
-        F.count(F.lit(1)).alias("distinct_incidents"),
-        F.sum("late").cast("bigint").alias("late_arrivals"),
-    ).select(
-        "window_start",
-        F.timestamp_seconds(F.unix_seconds(F.col("window_start")) + 3600).alias("window_end"),
-        "arrivals",
-        "distinct_incidents",
-        "late_arrivals",
+def close_open_hours(emitted: DataFrame, source: DataFrame) -> DataFrame:
+    """All hourly windows once the available input has been read: the emitted ones plus
+    the hours still open at the end, computed exactly from the source rows after the
+    last emitted hour (a range the scan prunes on ``load_ts``)."""
+    last_end = emitted.agg(F.max("window_end").alias("__end"))
+    tail = source.crossJoin(F.broadcast(last_end)).where(
+        F.col("__end").isNull() | (F.col("load_ts") >= F.col("__end"))
     )
+    partials = tail.groupBy(F.window("load_ts", "1 hour").alias("w"), "incident_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(is_late(F.col("date_id"), F.col("load_ts")).cast("bigint")).alias("late"),
+    ).select(F.col("w.start").alias("window_start"), "incident_id", "n", "late")
+    return emitted.unionByName(hourly_rows(partials))
 
 
 def run_first_arrivals(spark: SparkSession, feed: DataFrame, out_dir: str) -> VersionedTable:

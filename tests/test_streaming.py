@@ -159,3 +159,26 @@ def test_alarm_sessions_match_brute_force(spark, sf001):
     want = sorted((int(s), pd.Timestamp(a), pd.Timestamp(b), n) for s, a, b, n in rows)
     have = sorted((int(r.site_id), pd.Timestamp(r.session_start), pd.Timestamp(r.session_end), int(r.incidents)) for r in got.itertuples())
     assert have == want
+
+
+def test_hours_are_emitted_once_when_complete(spark, sf0001, split_feed):
+    from kpiloom.streaming.monitors import HOURLY_SCHEMA, close_open_hours, run_hourly_arrivals
+
+    folder, parts = split_feed
+    for i in range(4):
+        if not os.path.exists(os.path.join(folder, "feed", f"part-{i}.parquet")):
+            _write_part(parts[i], folder, i)
+    out = tempfile.mkdtemp(prefix="kpiloom-hours-")
+    log = run_hourly_arrivals(spark, incident_feed(spark, os.path.join(folder, "feed"), max_files_per_trigger=1), out)
+    emitted = log.read_all(HOURLY_SCHEMA).toPandas()
+    assert len(emitted) > 0 and emitted.window_start.is_unique
+    fact = Tables(spark, sf0001).fact_incident
+    final = close_open_hours(log.read_all(HOURLY_SCHEMA), fact).toPandas()
+    pdf = fact.toPandas()
+    pdf["hour"] = pdf.load_ts.dt.floor("h")
+    want = pdf.groupby("hour").agg(arrivals=("incident_id", "size"), distinct=("incident_id", "nunique")).sort_index()
+    got = final.set_index("window_start").sort_index()
+    assert len(got) == len(want) and got.index.is_unique
+    assert (got.arrivals.values == want.arrivals.values).all()
+    assert (got.distinct_incidents.values == want.distinct.values).all()
+    assert len(emitted) < len(final)
