@@ -178,3 +178,12 @@ def kpi_values(df: DataFrame, project: Project, by: list[str] | tuple[str, ...]
 def kpi_errors(project: Project, schema: StructType) -> dict[str, str]:
     """KPIs of ``project`` that cannot be computed over ``schema``, with the reason."""
     return dict(plan_kpis(project, schema).errors)
+
+
+def check_kpis(project: Project, schema: StructType) -> None:
+    """Strict check before any job runs: raise ``ModelError`` naming every KPI that
+    refers to a column the data does not have (or to itself)."""
+    errors = kpi_errors(project, schema)
+    if errors:
+        detail = "; ".join(f"{name}: {reason}" for name, reason in sorted(errors.items()))
+        raise ModelError(f"project '{project.name}' has KPIs that cannot be computed: {detail}")

@@ -280,3 +280,14 @@ def test_generic_period_and_dimension_operators(spark):
     assert [(r.rank, r.category) for r in top_contributors(df, "cat", "v", limit=2).collect()] == [(1, None), (2, "a")]
     bottom = bottom_contributors(df, "cat", "v", limit=1).collect()[0]
     assert (bottom.category, bottom.display) == ("b", "-₹2.00")
+
+
+def test_strict_check_names_undeclared_columns(spark):
+    from kpiloom.operators.kpis import check_kpis
+
+    df = spark.createDataFrame([(1.0,)], "cost double")
+    good = model(dict(kpi="total", kpi_type="sum", column_name="cost"))
+    check_kpis(good, df.schema)
+    bad = model(dict(kpi="total", kpi_type="sum", column_name="unknown_column"))
+    with pytest.raises(ModelError, match="unknown_column"):
+        check_kpis(bad, df.schema)
