@@ -109,10 +109,10 @@ def close_open_hours(emitted: DataFrame, source: DataFrame) -> DataFrame:
     """All hourly windows once the available input has been read: the emitted ones plus
     the hours still open at the end, computed exactly from the source rows after the
     last emitted hour (a range the scan prunes on ``load_ts``)."""
-    last_end = emitted.agg(F.max("window_end").alias("__end"))
-    tail = source.crossJoin(F.broadcast(last_end)).where(
-        F.col("__end").isNull() | (F.col("load_ts") >= F.col("__end"))
-    )
+    # One value: the end of the last emitted hour. As a literal it reaches the scan,
+    # where arrival-ordered files and row groups outside the tail are skipped.
+    last_end = emitted.agg(F.max("window_end")).first()[0]
+    tail = source if last_end is None else source.where(F.col("load_ts") >= F.lit(last_end))
     partials = tail.groupBy(F.window("load_ts", "1 hour").alias("w"), "incident_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(is_late(F.col("date_id"), F.col("load_ts")).cast("bigint")).alias("late"),
