@@ -25,14 +25,23 @@ def _key_presence(dim: DataFrame, key: str, flag: str) -> DataFrame:
     return dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def validate_feed(fact: DataFrame, dim_date: DataFrame, dim_site: DataFrame, dim_vendortechnology: DataFrame) -> DataFrame:
+def validate_feed(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_site: DataFrame,
+    dim_vendortechnology: DataFrame,
+    keep: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
     """Rejected arriving rows with the rules they break; identical rows collapse with ``n_copies``.
 
+    ``keep`` names extra feed columns to carry into the output (after ``n_copies``).
+
     Copies are collapsed first (a map-side combined aggregate), so each membership
     test joins one row per distinct arrival. The dimension key sets are joined
     with outer joins whose strategy Spark picks from their measured size.
     """
     cols = ["date_id", "site_id", "vendortech_id", "resolution_minutes", "customers_impacted", *COSTS]
+    cols += [c for c in keep if c not in cols]
     arrivals = fact.groupBy("incident_id", "load_ts").agg(
         F.count(F.lit(1)).alias("n_copies"), *[F.any_value(c).alias(c) for c in cols]
     )
@@ -63,7 +72,7 @@ def validate_feed(fact: DataFrame, dim_date: DataFrame, dim_site: DataFrame, dim
     return (
         checked.withColumn("reasons", reasons)
         .where(F.size(F.col("reasons")) > 0)
-        .select("incident_id", "load_ts", "reasons", "n_copies")
+        .select("incident_id", "load_ts", "reasons", "n_copies", *keep)
     )
 
 

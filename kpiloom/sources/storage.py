@@ -58,6 +58,19 @@ def modification_time(spark: SparkSession, path: str) -> int:
     return max([int(status.getModificationTime())] + [int(s.getModificationTime()) for s in fs.listStatus(p)])
 
 
+def list_partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of the ``column=value`` sub-folders of ``folder`` (empty if it does not exist)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return [
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
@@ -129,6 +142,22 @@ class VersionedTable:
         """Write (or rewrite, on replay) version ``version``."""
         df.write.mode("overwrite").parquet(self.path(version))
 
+    def read_partitions(self, schema, column: str, values: list[str], upto: int | None = None) -> DataFrame:
+        """Rows of the ``column=value`` folders of every committed version up to ``upto``,
+        for versions written with ``partitionBy(column)``; only those folders are read."""
+        fs, _ = _fs(self.spark, self.root)
+        paths = []
+        for v in self.versions():
+            if upto is not None and v > upto:
+                continue
+            for value in values:
+                path = f"{self.path(v)}/{column}={value}"
+                if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(path)):
+                    paths.append(path)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)

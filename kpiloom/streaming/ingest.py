@@ -22,11 +22,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators.current import upsert_batch
+from kpiloom.operators.current import PARTITION, incident_month, upsert_batch
 from kpiloom.operators.quality import validate_feed
 from kpiloom.operators.star import flat_incident_view
 from kpiloom.sources.schemas import FACT_INCIDENT
-from kpiloom.sources.storage import PartitionedVersionedTable, VersionedTable, stream_parquet
+from kpiloom.sources.storage import PartitionedVersionedTable, VersionedTable, list_partition_values, stream_parquet
 
 DAILY_SCHEMA = "date date, incident_count bigint, sla_breach_rate double, total_cost double"
 ALERT_SCHEMA = "date date, incident_count bigint, sla_breach_rate double"
@@ -63,6 +63,12 @@ class IncidentIngest:
     dim_vendortechnology: DataFrame
     with_daily: bool = True
 
+    def quarantined(self) -> DataFrame:
+        """Every quarantined row written so far (each rejected arrival once)."""
+        versions = self.quarantine.versions()
+        months = sorted({m for v in versions for m in list_partition_values(self.spark, self.quarantine.path(v), PARTITION)})
+        return self.quarantine.read_partitions(QUARANTINE_SCHEMA, PARTITION, months)
+
     def __post_init__(self):
         self.current = PartitionedVersionedTable(self.spark, f"{self.out_dir}/current", FACT_INCIDENT)
         self.quarantine = VersionedTable(self.spark, f"{self.out_dir}/quarantine")
@@ -77,17 +83,25 @@ class IncidentIngest:
         try:
             before = self.current.latest(before=batch_id)
             touched = upsert_batch(self.current, batch, batch_id)
-            self._quarantine(batch, batch_id)
+            self._quarantine(batch, batch_id, touched)
             if self.with_daily:
                 self._revise_days(self.current.read(before, touched), batch, batch_id, touched)
         finally:
             batch.unpersist()
 
-    def _quarantine(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = validate_feed(batch, self.dim_date, self.dim_site, self.dim_vendortechnology)
-        seen = self.quarantine.read_all(QUARANTINE_SCHEMA, upto=batch_id - 1).select("incident_id", "load_ts")
+    def _quarantine(self, batch: DataFrame, batch_id: int, touched: list[str]) -> None:
+        """Write the batch's rejected rows that earlier batches have not written yet.
+
+        The quarantine log is partitioned by incident month like the current table,
+        so the check against earlier batches reads only the months this batch touches.
+        """
+        rejected = validate_feed(batch, self.dim_date, self.dim_site, self.dim_vendortechnology, keep=["date_id"])
+        rejected = rejected.withColumn(PARTITION, incident_month(F.col("date_id"))).drop("date_id")
+        seen = self.quarantine.read_partitions(QUARANTINE_SCHEMA, PARTITION, touched, upto=batch_id - 1).select(
+            "incident_id", "load_ts"
+        )
         fresh = rejected.join(seen, ["incident_id", "load_ts"], "left_anti")
-        self.quarantine.write(fresh, batch_id)
+        fresh.write.mode("overwrite").partitionBy(PARTITION).parquet(self.quarantine.path(batch_id))
 
     def _revise_days(self, previous: DataFrame, batch: DataFrame, batch_id: int, touched: list[str]) -> None:
         replaced = previous.join(batch.select("incident_id").distinct(), "incident_id", "left_semi")

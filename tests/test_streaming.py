@@ -68,6 +68,13 @@ def test_ingest_survives_restart_and_matches_batch(spark, sf0001, split_feed):
     want_daily = daily_kpis(flat)
     got_daily = sink.daily.read_latest(DAILY_SCHEMA)
     assert_same_rows(got_daily.collect(), want_daily.collect())
+    from kpiloom.operators.quality import validate_feed
+
+    quarantined = sink.quarantined().select("incident_id", "load_ts", "reasons")
+    want_rejected = validate_feed(t.fact_incident, t.dim_date, t.dim_site, t.dim_vendortechnology).select(
+        "incident_id", "load_ts", "reasons"
+    )
+    assert_same_rows(quarantined.collect(), want_rejected.collect())
     got_alerts = sink.alerts.read_latest("date date, incident_count bigint, sla_breach_rate double")
     want_alerts = want_daily.where(F.col("sla_breach_rate") > ALERT_ABOVE).select("date", "incident_count", "sla_breach_rate")
     assert_same_rows(got_alerts.collect(), want_alerts.collect())
