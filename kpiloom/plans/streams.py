@@ -14,13 +14,10 @@ from kpiloom.sources.storage import new_run_dir
 from kpiloom.sources.tables import Tables, table_path
 from kpiloom.streaming.ingest import ALERT_SCHEMA, DAILY_SCHEMA, incident_feed, run_incident_ingest
 from kpiloom.streaming.monitors import (
-    FIRST_ARRIVAL_SCHEMA,
     HOURLY_SCHEMA,
-    alarm_sessions,
     close_open_hours,
-    first_arrivals,
     late_records,
-    run_first_arrivals,
+    run_alarm_sessions,
     run_hourly_arrivals,
 )
 from kpiloom.streaming.questions import question_stream, run_question_routing
@@ -78,8 +75,7 @@ def stream_late_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_site_alarm_storms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bursts of new incidents at one site, no more than six hours apart, of three or more."""
     feed = incident_feed(spark, table_path(base_dir, "fact_incident"))
-    log = run_first_arrivals(spark, feed, new_run_dir(spark, "stream_site_alarm_storms"))
-    return alarm_sessions(first_arrivals(log.read_all(FIRST_ARRIVAL_SCHEMA)))
+    return run_alarm_sessions(spark, feed, new_run_dir(spark, "stream_site_alarm_storms")).sessions()
 
 
 def stream_question_routing(spark: SparkSession, base_dir: str) -> DataFrame:

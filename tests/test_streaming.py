@@ -14,7 +14,7 @@ from kpiloom.plans import streams
 from kpiloom.sources.schemas import FACT_INCIDENT
 from kpiloom.sources.tables import Tables
 from kpiloom.streaming.ingest import ALERT_ABOVE, DAILY_SCHEMA, daily_kpis, incident_feed, run_incident_ingest
-from kpiloom.streaming.monitors import alarm_sessions, first_arrivals, run_first_arrivals
+from kpiloom.streaming.monitors import alarm_sessions, first_arrivals
 from tests.compare import assert_same_rows
 
 
@@ -142,12 +142,7 @@ def test_stream_jobs_match_batch(spark, sf0001):
     assert_same_rows(routed.collect(), want_r.collect())
 
 
-def test_alarm_sessions_match_brute_force(spark, sf001):
-    fact = Tables(spark, sf001).fact_incident
-    out = tempfile.mkdtemp(prefix="kpiloom-storms-")
-    log = run_first_arrivals(spark, incident_feed(spark, os.path.join(sf001, "fact_incident.parquet")), out)
-    got = alarm_sessions(first_arrivals(log.read_all("incident_id bigint, site_id bigint, first_ts timestamp")), block_hours=1).toPandas()
-    pdf = fact.toPandas().sort_values("load_ts")
+def _brute_force_sessions(pdf):
     firsts = pdf.loc[pdf.groupby("incident_id").load_ts.idxmin()].dropna(subset=["site_id"])
     rows = []
     for site, g in firsts.sort_values(["site_id", "load_ts"]).groupby("site_id"):
@@ -162,10 +157,38 @@ def test_alarm_sessions_match_brute_force(spark, sf001):
             n += 1
         if n >= 3:
             rows.append((site, start, last, n))
-    assert len(got) == len(rows)
-    want = sorted((int(s), pd.Timestamp(a), pd.Timestamp(b), n) for s, a, b, n in rows)
-    have = sorted((int(r.site_id), pd.Timestamp(r.session_start), pd.Timestamp(r.session_end), int(r.incidents)) for r in got.itertuples())
-    assert have == want
+    return sorted((int(s), pd.Timestamp(a), pd.Timestamp(b), n) for s, a, b, n in rows)
+
+
+def _as_tuples(df):
+    return sorted(
+        (int(r.site_id), pd.Timestamp(r.session_start), pd.Timestamp(r.session_end), int(r.incidents)) for r in df.itertuples()
+    )
+
+
+def test_batch_alarm_sessions_match_brute_force(spark, sf001):
+    fact = Tables(spark, sf001).fact_incident
+    got = alarm_sessions(first_arrivals(fact), block_hours=1).toPandas()
+    assert _as_tuples(got) == _brute_force_sessions(fact.toPandas())
+
+
+def test_streamed_alarm_sessions_close_once_and_survive_restart(spark, sf0001, split_feed):
+    from kpiloom.streaming.monitors import SESSION_SCHEMA, run_alarm_sessions
+
+    folder, parts = split_feed
+    for i in range(4):
+        if not os.path.exists(os.path.join(folder, "feed", f"part-{i}.parquet")):
+            _write_part(parts[i], folder, i)
+    out = tempfile.mkdtemp(prefix="kpiloom-storms-")
+    feed = os.path.join(folder, "feed")
+    sink = run_alarm_sessions(spark, incident_feed(spark, feed, max_files_per_trigger=2), out)
+    # Stopped after the available input; started again on the same folder, nothing is redone.
+    sink = run_alarm_sessions(spark, incident_feed(spark, feed, max_files_per_trigger=2), out)
+    closed = sink.closed.read_all(SESSION_SCHEMA).toPandas()
+    assert len(closed) > 0
+    assert not closed.duplicated(["site_id", "session_start"]).any()
+    got = sink.sessions().toPandas()
+    assert _as_tuples(got) == _brute_force_sessions(Tables(spark, sf0001).fact_incident.toPandas())
 
 
 def test_hours_are_emitted_once_when_complete(spark, sf0001, split_feed):
