@@ -9,7 +9,7 @@ from kpiloom.model import RETAIL, TELECOM
 from kpiloom.operators.questions import answer_evidence, demand_by_kpi, route_questions, unrouted_digest
 from kpiloom.plans.common import load_model
 from kpiloom.operators.reports import kpi_facts
-from kpiloom.plans.reports import retail_summary, telecom_summary
+from kpiloom.plans.reports import both_summaries
 from kpiloom.sources.tables import Tables
 
 
@@ -37,7 +37,7 @@ def question_answer_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Each project's rows are read once (its summary gives both values and period).
     """
-    tele, ret = telecom_summary(spark, base_dir), retail_summary(spark, base_dir)
+    tele, ret = both_summaries(spark, base_dir)
     f = kpi_facts(tele.kpi_values().unionByName(ret.kpi_values()), Tables(spark, base_dir).kpi_model)
     periods = tele.period().unionByName(ret.period())
     return answer_evidence(routed_questions(spark, base_dir), f, periods)

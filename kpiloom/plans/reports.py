@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,14 @@ def retail_summary(spark: SparkSession, base_dir: str) -> ProjectSummary:
     return ProjectSummary(clean_lines(spark, base_dir), load_model(spark, base_dir).project(RETAIL), RETAIL_DIAGNOSTICS)
 
 
+def both_summaries(spark: SparkSession, base_dir: str) -> tuple[ProjectSummary, ProjectSummary]:
+    """The telecom and retail summaries, built concurrently (two independent Spark jobs)."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        tele = pool.submit(telecom_summary, spark, base_dir)
+        ret = pool.submit(retail_summary, spark, base_dir)
+        return tele.result(), ret.result()
+
+
 def summary_facts(spark: SparkSession, base_dir: str, summary: ProjectSummary) -> DataFrame:
     return R.kpi_facts(summary.kpi_values(), Tables(spark, base_dir).kpi_model)
 
@@ -146,6 +156,8 @@ def all_findings(
     retail: ProjectSummary | None = None,
 ) -> DataFrame:
     """Findings of both projects, one summary pass per project."""
+    if telecom is None or retail is None:
+        telecom, retail = both_summaries(spark, base_dir)
     return incident_findings_all(spark, base_dir, telecom).unionByName(retail_findings_all(spark, base_dir, retail))
 
 
@@ -198,7 +210,7 @@ def evidence_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     Each project's detail rows are read once (its summary); values, findings,
     comparisons, rankings and periods all come from the two summaries.
     """
-    tele, ret = telecom_summary(spark, base_dir), retail_summary(spark, base_dir)
+    tele, ret = both_summaries(spark, base_dir)
     f = R.kpi_facts(tele.kpi_values().unionByName(ret.kpi_values()), Tables(spark, base_dir).kpi_model)
     results = R.metric_results(Tables(spark, base_dir).report_requests, f)
     periods = tele.period().unionByName(ret.period())
