@@ -19,7 +19,7 @@ from kpiloom.operators.periods import (
     window_comparison,
 )
 from kpiloom.operators.rankings import Ranking, rank_contributors
-from kpiloom.operators.star import publish_view
+from kpiloom.operators.star import FLAT_COLUMNS, publish_view
 from kpiloom.operators.current import upsert_batch
 from kpiloom.plans.common import flat_view, telecom
 from kpiloom.sources.schemas import FACT_INCIDENT
@@ -68,6 +68,18 @@ def incident_flat_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_view(flat_view(spark, base_dir), FLAT_VIEW_NAME)
 
 
+def write_flat_view(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the flat incident view as a table partitioned by ``year_month`` and return it.
+
+    Built once per load, it spares later jobs the deduplication and joins, and
+    date-bounded reads skip whole months. ``out_dir`` defaults to a fresh folder of
+    the shared work root.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'incident_flat_view')}/incident_flat"
+    flat_view(spark, base_dir).write.mode("overwrite").partitionBy("year_month").parquet(path)
+    return spark.read.parquet(path).select(*FLAT_COLUMNS)
+
+
 def incident_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The telecom KPIs of the model, one row per KPI in model order."""
     return kpi_values(flat_view(spark, base_dir), telecom(spark, base_dir)).orderBy("position")

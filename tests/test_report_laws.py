@@ -95,3 +95,12 @@ def test_streamed_tables_equal_batch_on_odd_rows(spark, odd):
     assert_same_rows(streams.stream_daily_incident_kpis(spark, odd).collect(), daily_kpis(flat_view(spark, odd)).collect())
     routed = questions.routed_questions(spark, odd).select("question_id", "asked_at", "project", "kpis", "routed")
     assert_same_rows(streams.stream_question_routing(spark, odd).collect(), routed.collect())
+
+
+def test_written_flat_view_equals_the_lazy_one(spark, odd):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="kpiloom-flat-")
+    written = incident.write_flat_view(spark, odd, out)
+    assert written.columns == flat_view(spark, odd).columns
+    assert_same_rows(written.collect(), flat_view(spark, odd).collect())
