@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kpiloom.functions.rules import comparison_columns, trend_direction, change_pct
 from kpiloom.model import Project
 from kpiloom.operators.kpis import KpiPlan, kpi_rows, plan_kpis
+from kpiloom.sources.storage import new_run_dir
 
 DAY = "__day"
 WINDOW = "__window"
@@ -85,6 +86,17 @@ def window_comparison(
     by = list(by)
     plan = plan_kpis(project, df.schema, kpis)
     daily = df.groupBy(*by, F.col(date_column).alias(DAY)).agg(*plan.partial_aggregates())
+    if by and as_of is None:
+        # With segments the daily table is days x segments rows: write it once (it is
+        # small next to the detail) so the anchor can be a separate one-row
+        # aggregate of it, with no step gathering the whole table into one task.
+        path = f"{new_run_dir(df.sparkSession, 'comparison')}/daily"
+        daily.write.mode("overwrite").parquet(path)
+        daily = df.sparkSession.read.parquet(path)
+        anchor = daily.agg(F.max(DAY).alias("__anchor")).first()["__anchor"]
+        if anchor is None:
+            return compare_daily(daily, plan, days, kpis, by, as_of="1970-01-01")
+        return compare_daily(daily, plan, days, kpis, by, as_of=str(anchor))
     return compare_daily(daily, plan, days, kpis, by, as_of)
 
 
