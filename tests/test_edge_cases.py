@@ -291,3 +291,21 @@ def test_strict_check_names_undeclared_columns(spark):
     bad = model(dict(kpi="total", kpi_type="sum", column_name="unknown_column"))
     with pytest.raises(ModelError, match="unknown_column"):
         check_kpis(bad, df.schema)
+
+
+def test_threshold_status_labels_for_missing_and_unsupported_rules(spark):
+    from kpiloom.functions.rules import report_status, threshold_status
+
+    df = spark.createDataFrame(
+        [
+            (0.05, "lower_is_better", 0.06, 0.10),
+            (0.05, "higher_is_better", 0.06, 0.10),
+            (0.05, None, None, None),
+            (None, "lower_is_better", 0.06, 0.10),
+        ],
+        "v double, d string, g double, w double",
+    )
+    args = (F.col("v"), F.col("d"), F.col("g"), F.col("w"))
+    rows = df.select(threshold_status(*args).alias("t"), report_status(*args).alias("r")).collect()
+    assert [r.t for r in rows] == ["Good", "Invalid Rule", "Not Configured", None]
+    assert [r.r for r in rows] == ["Good", "Invalid Rule", "Descriptive", None]
