@@ -309,3 +309,22 @@ def test_threshold_status_labels_for_missing_and_unsupported_rules(spark):
     rows = df.select(threshold_status(*args).alias("t"), report_status(*args).alias("r")).collect()
     assert [r.t for r in rows] == ["Good", "Invalid Rule", "Not Configured", None]
     assert [r.r for r in rows] == ["Good", "Invalid Rule", "Descriptive", None]
+
+
+def test_segmented_comparison_on_empty_and_partial_input(spark):
+    p = model(dict(kpi="n", kpi_type="count"))
+    empty = spark.createDataFrame([], "d date, seg string, flag int")
+    assert window_comparison(empty, p, days=7, by=["seg"], date_column="d").count() == 0
+    last = dt.date(2024, 3, 31)
+    rows = [(last, "a", 1), (last - dt.timedelta(days=8), "a", 1), (last, "b", 1)]
+    df = spark.createDataFrame(rows, "d date, seg string, flag int")
+    got = {r.seg: (r.current, r.previous) for r in window_comparison(df, p, days=7, by=["seg"], date_column="d").collect()}
+    assert got == {"a": (1.0, 1.0)}
+
+
+def test_withhold_closed_keeps_only_open_projects(spark):
+    from kpiloom.operators.reports import withhold_closed
+
+    gate = spark.createDataFrame([("p", True), ("q", False)], "project string, open boolean")
+    rows = spark.createDataFrame([("p", 1), ("q", 2), ("r", 3)], "project string, v int")
+    assert [r.v for r in withhold_closed(rows, gate).collect()] == [1]
