@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpiloom.plans.common import load_model
 from kpiloom.sources.storage import new_run_dir
 from kpiloom.sources.tables import Tables, table_path
-from kpiloom.streaming.ingest import ALERT_SCHEMA, DAILY_SCHEMA, incident_feed, run_incident_ingest
+from kpiloom.streaming.ingest import incident_feed, run_incident_ingest
 from kpiloom.streaming.monitors import (
     HOURLY_SCHEMA,
     close_open_hours,
@@ -38,13 +38,13 @@ def incident_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_daily_incident_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily incident KPIs kept current while the feed streams; return the final daily table."""
     sink = _ingest(spark, base_dir, "stream_daily_incident_kpis", with_daily=True)
-    return sink.daily.read_latest(DAILY_SCHEMA)
+    return sink.daily.read_latest()
 
 
 def stream_breach_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose breach rate is in the critical band, kept current while the feed streams."""
     sink = _ingest(spark, base_dir, "stream_breach_alerts", with_daily=True)
-    return sink.alerts.read_latest(ALERT_SCHEMA)
+    return sink.alerts.read_latest()
 
 
 def stream_arrival_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ class IncidentIngest:
     def __post_init__(self):
         self.current = PartitionedVersionedTable(self.spark, f"{self.out_dir}/current", FACT_INCIDENT)
         self.quarantine = VersionedTable(self.spark, f"{self.out_dir}/quarantine")
-        self.daily = VersionedTable(self.spark, f"{self.out_dir}/daily")
-        self.alerts = VersionedTable(self.spark, f"{self.out_dir}/alerts")
+        self.daily = PartitionedVersionedTable(self.spark, f"{self.out_dir}/daily", DAILY_SCHEMA)
+        self.alerts = PartitionedVersionedTable(self.spark, f"{self.out_dir}/alerts", ALERT_SCHEMA)
         self.alert_events = VersionedTable(self.spark, f"{self.out_dir}/alert_events")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,22 +104,23 @@ class IncidentIngest:
         fresh.write.mode("overwrite").partitionBy(PARTITION).parquet(self.quarantine.path(batch_id))
 
     def _revise_days(self, previous: DataFrame, batch: DataFrame, batch_id: int, touched: list[str]) -> None:
+        """Recompute the days the batch touches; daily KPIs and alerts rewrite only touched months."""
         replaced = previous.join(batch.select("incident_id").distinct(), "incident_id", "left_semi")
         touched_ids = batch.select("date_id").union(replaced.select("date_id")).where(F.col("date_id").isNotNull()).distinct()
         touched_days = touched_ids.join(self.dim_date.select("date_id", "date"), "date_id").select("date").distinct()
         current = self.current.read(batch_id, touched)
         in_days = current.join(touched_ids, "date_id", "left_semi")
         fresh = daily_kpis(flat_incident_view(in_days, self.dim_date, self.dim_site, self.dim_vendortechnology))
-        kept = self.daily.read_latest(DAILY_SCHEMA, before=batch_id).join(touched_days, "date", "left_anti")
-        daily = kept.unionByName(fresh)
-        self.daily.write(daily, batch_id)
-
-        alerts = self.daily.read(batch_id).where(F.col("sla_breach_rate") > ALERT_ABOVE).select(
-            "date", "incident_count", "sla_breach_rate"
+        kept = self.daily.read_latest(before=batch_id, partitions=touched).join(touched_days, "date", "left_anti")
+        month = F.date_format(F.col("date"), "yyyyMM")
+        self.daily.commit(batch_id, kept.unionByName(fresh).withColumn(PARTITION, month), PARTITION, touched)
+
+        before = self.alerts.read_latest(before=batch_id, partitions=touched)
+        alerts = self.daily.read(batch_id, touched).where(F.col("sla_breach_rate") > ALERT_ABOVE)
+        self.alerts.commit(
+            batch_id, alerts.select("date", "incident_count", "sla_breach_rate").withColumn(PARTITION, month), PARTITION, touched
         )
-        self.alerts.write(alerts, batch_id)
-        before = self.alerts.read_latest(ALERT_SCHEMA, before=batch_id)
-        now = self.alerts.read(batch_id)
+        now = self.alerts.read(batch_id, touched)
         raised = now.join(before.select("date"), "date", "left_anti").withColumn("event", F.lit("raised"))
         retracted = before.join(now.select("date"), "date", "left_anti").withColumn("event", F.lit("retracted"))
         events = raised.unionByName(retracted).withColumn("batch_id", F.lit(batch_id).cast("bigint"))

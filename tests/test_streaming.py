@@ -13,7 +13,7 @@ from kpiloom.plans import questions as batch_questions
 from kpiloom.plans import streams
 from kpiloom.sources.schemas import FACT_INCIDENT
 from kpiloom.sources.tables import Tables
-from kpiloom.streaming.ingest import ALERT_ABOVE, DAILY_SCHEMA, daily_kpis, incident_feed, run_incident_ingest
+from kpiloom.streaming.ingest import ALERT_ABOVE, daily_kpis, incident_feed, run_incident_ingest
 from kpiloom.streaming.monitors import alarm_sessions, first_arrivals
 from tests.compare import assert_same_rows
 
@@ -66,7 +66,7 @@ def test_ingest_survives_restart_and_matches_batch(spark, sf0001, split_feed):
 
     flat = flat_incident_view(want_current, t.dim_date, t.dim_site, t.dim_vendortechnology)
     want_daily = daily_kpis(flat)
-    got_daily = sink.daily.read_latest(DAILY_SCHEMA)
+    got_daily = sink.daily.read_latest()
     assert_same_rows(got_daily.collect(), want_daily.collect())
     from kpiloom.operators.quality import validate_feed
 
@@ -75,7 +75,7 @@ def test_ingest_survives_restart_and_matches_batch(spark, sf0001, split_feed):
         "incident_id", "load_ts", "reasons"
     )
     assert_same_rows(quarantined.collect(), want_rejected.collect())
-    got_alerts = sink.alerts.read_latest("date date, incident_count bigint, sla_breach_rate double")
+    got_alerts = sink.alerts.read_latest()
     want_alerts = want_daily.where(F.col("sla_breach_rate") > ALERT_ABOVE).select("date", "incident_count", "sla_breach_rate")
     assert_same_rows(got_alerts.collect(), want_alerts.collect())
 
