@@ -63,6 +63,11 @@ class IncidentIngest:
     dim_vendortechnology: DataFrame
     with_daily: bool = True
 
+    def alert_log(self) -> DataFrame:
+        """Every alert event so far: a day 'raised' when it entered the critical band,
+        'retracted' when a correction took it out, with the batch that did it."""
+        return self.alert_events.read_all(EVENT_SCHEMA)
+
     def quarantined(self) -> DataFrame:
         """Every quarantined row written so far (each rejected arrival once)."""
         versions = self.quarantine.versions()

@@ -78,6 +78,11 @@ def test_ingest_survives_restart_and_matches_batch(spark, sf0001, split_feed):
     got_alerts = sink.alerts.read_latest()
     want_alerts = want_daily.where(F.col("sla_breach_rate") > ALERT_ABOVE).select("date", "incident_count", "sla_breach_rate")
     assert_same_rows(got_alerts.collect(), want_alerts.collect())
+    events = sink.alert_log().toPandas()
+    raised, retracted = events[events.event == "raised"], events[events.event == "retracted"]
+    assert set(got_alerts.toPandas().date) <= set(raised.date)
+    for day in retracted.date:
+        assert raised[raised.date == day].batch_id.min() < retracted[retracted.date == day].batch_id.max()
 
 
 def test_replaying_a_batch_changes_nothing(spark, sf0001):
