@@ -182,8 +182,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").where(alike).select("a", "b")
 
 
-def _close_sizes(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of different ids (id, other) once, as (a, b) with a below b."""
+    return pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Members of one bucket that are in different groups and near enough in size; each pair in its first common bucket."""
+    x, y = members.alias("x"), members.alias("y")
+    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    first = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.key")
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & near & first).select("x.id", F.col("y.id").alias("other"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -199,28 +208,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     classes = stored(sketched.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "near-duplicates")
 
     member = classes.select("id", F.col("n_shingles").alias("size"), F.explode("bands").alias("key"))
-    pivots = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id", "size")) for i in range(PIVOTS)]
-    shared = member.groupBy("key").agg(F.count("*").alias("n"), F.array_distinct(F.array(*(p["id"] for p in pivots))).alias("pivots")).where("n > 1")
+    shared = member.groupBy("key").agg(F.count("*").alias("n"), F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(PIVOTS))).alias("pivots")).where("n > 1")
     buckets = stored(member.join(shared.select("key", "pivots"), "key"), "near-duplicates")
-    first = buckets.select(F.col("id").alias("x"), F.explode("pivots").alias("y")).where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-
     candidates = buckets.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(docs.join(candidates, "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>"), "near-duplicates")
-    links = stored(_confirmed(first, sets, percent), "near-duplicates")
+
+    links = stored(_confirmed(_ordered(buckets.select("id", F.explode("pivots").alias("other"))), sets, percent), "near-duplicates")
     groups = components(links)
 
     # Members of a bucket that the pivots left in different groups.
     apart = buckets.select("key", "id", "size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_keys = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    apart = stored(apart.join(mixed_keys, "key"), "near-duplicates")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _close_sizes(F.col("x.size"), F.col("y.size"), percent))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    more = stored(_confirmed(rest, sets, percent), "near-duplicates")
+    divided = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    apart = stored(apart.join(divided, "key").join(classes.select("id", "bands"), "id"), "near-duplicates")
+    more = stored(_confirmed(_ordered(_pairs_apart(apart, percent)), sets, percent), "near-duplicates")
     if not more.isEmpty():
         groups = components(links.union(more))
 
