@@ -62,7 +62,7 @@ def _with_band_keys(rows: DataFrame, shingles: str) -> DataFrame:
 
 
 def templates_table(spark: SparkSession, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """template_id, license, its length in words and its shingle set."""
+    """template_id, license, its length in words and its shingle set. A template has two words at least."""
     rows = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template_id int, license string, template string").coalesce(1)
     return _with_shingles(rows, "template").select("template_id", "license", F.size("words").alias("template_words"), F.array_distinct("shingles").alias("template_shingles"))
 
@@ -83,9 +83,9 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     hashed = _with_shingles(documents.select("doc_id", "text"), "text").select("doc_id", "shingles")
     # A window that holds most of a template has neighbouring shingles of templates; lone ones are common word pairs.
     beside = 1 if min(sizes) > 3 else 0
-    known_here = hashed.withColumn("known", F.transform("shingles", lambda h: h.isin(vocabulary))).where(F.array_contains("known", True))
+    known_here = hashed.withColumn("known", F.transform("shingles", lambda h: h.isin(vocabulary)))
     pairs = F.zip_with("known", F.slice("known", 1 + beside, F.greatest(F.size("known"), F.lit(1))), lambda a, b: a & F.coalesce(b, F.lit(False)))
-    marked = known_here.withColumn("pairs", pairs).withColumn("hits", F.filter(F.transform("pairs", lambda hit, at: F.when(hit, at)), lambda at: at.isNotNull())).where(F.size("hits") > 0)
+    marked = known_here.withColumn("pairs", pairs).withColumn("hits", F.filter(F.transform("pairs", lambda hit, at: F.when(hit, at)), lambda at: at.isNotNull()))
 
     def starts(size: int) -> Column:
         """Window starts, every quarter window, of the windows with a hit."""
@@ -93,9 +93,10 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
         near = F.transform("hits", lambda at: F.transform(F.sequence(F.lit(0), F.lit((size - 2) // step)), lambda back: F.greatest(F.lit(0), (F.floor(at / step) - back).cast("int") * step)))
         return F.transform(F.array_distinct(F.flatten(near)), lambda at: F.struct(at.cast("int").alias("first_word"), F.lit(size).alias("size")))
 
-    windows = marked.select("doc_id", "shingles", F.explode(F.concat(*(starts(size) for size in sizes))).alias("window"))
+    # A filter before this point would be pushed down to the text and hash all of it again.
+    windows = marked.select("doc_id", "shingles", F.explode_outer(F.concat(*(starts(size) for size in sizes))).alias("window")).where("window is not null")
     windows = windows.select("doc_id", F.col("window.first_word").alias("first_word"), F.col("window.size").alias("size"), F.array_distinct(F.slice("shingles", F.col("window.first_word") + 1, F.col("window.size") - 1)).alias("held"))
-    keyed = _with_band_keys(windows.where(F.size("held") > 0), "held")
+    keyed = _with_band_keys(windows, "held")
     by_key = _with_band_keys(templates, "template_shingles")
     found = keyed.join(by_key, (keyed["key"] == by_key["key"]) & (keyed["size"] == by_key["template_words"]))
     share = F.size(F.array_intersect("template_shingles", "held")) / F.size("template_shingles")
