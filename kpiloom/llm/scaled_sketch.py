@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.llm.batches import mixed, slices
+from kpiloom.llm.batches import mixed, slices, stored
 from kpiloom.sources.tables import read_table
 
 #: Characters in a shingle, a power of two.
@@ -67,6 +67,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     order = Window.orderBy("block")
     highest = tops.agg(F.max("top").alias("highest"))
     edges = tops.select("block", F.lag("top").over(order).alias("below")).crossJoin(F.broadcast(highest)).select(F.col("block").alias("into"), F.coalesce("below", "highest").alias("edge"))
+    edges = stored(edges, "fingerprints")  # its size is known then, so that Spark needn't shuffle texts to find a few of them
     sent = docs.join(edges, docs["doc_id"] == edges["edge"]).select("doc_id", "text", F.col("into").alias("block"), F.lit(False).alias("own"))
     within = Window.partitionBy("block").orderBy("own", "doc_id")
     return docs.withColumn("own", F.lit(True)).select(*sent.columns).union(sent).withColumn("next_text", F.lag("text").over(within)).where("own").select("doc_id", "text", "next_text")
