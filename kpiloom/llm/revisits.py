@@ -25,12 +25,18 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*(.*)$", 1), r"/$", ""))
 
 
-def header_map(block: Column) -> Column:
-    """Headers (lower-cased name to value) of a raw header block; of repeated names the last counts."""
-    lines = F.filter(F.split(block, "\r?\n"), lambda line: F.instr(line, ":") > 1)
+def header_value(block: Column, name: str) -> Column:
+    """The value of one header in a raw header block; null if it is missing or empty."""
+    value = F.regexp_extract(block, rf"(?im)^{name}[ \t]*:[ \t]*([^\r\n]*?)[ \t]*$", 1)
+    return F.when(value != "", value)
+
+
+def with_header_map(rows: DataFrame, block: str, name: str) -> DataFrame:
+    """Adds the headers of a raw block as a map from lower-cased name to value; of repeated names the last counts."""
+    lines = F.filter(F.split(F.coalesce(F.col(block), F.lit("")), "\r?\n"), lambda line: F.instr(line, ":") > 1)
     entries = F.transform(lines, lambda line: F.struct(F.lower(F.trim(F.substring_index(line, ":", 1))).alias("name"), F.trim(F.regexp_replace(line, r"^[^:]*:", "")).alias("value")))
-    last = F.filter(entries, lambda e, at: ~F.exists(F.slice(entries, at + 2, F.size(entries)), lambda later: later["name"] == e["name"]))
-    return F.coalesce(F.map_from_entries(last), F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>")))
+    last = F.filter("entries_of_it", lambda e, at: ~F.exists(F.slice("entries_of_it", at + 2, F.size("entries_of_it")), lambda later: later["name"] == e["name"]))
+    return rows.withColumn("entries_of_it", entries).withColumn(name, F.map_from_entries(last)).drop("entries_of_it")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -43,10 +49,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     time of a revisit isn't earlier; of responses at one time the highest record_id counts. Records without url or time resolve to ``missing``.
     """
     slim = records.select(
-        "record_id", "url", "captured_at", "kind", "status", header_map(F.col("headers")).alias("headers"), canonical_url(F.col("url")).alias("address"), F.date_trunc("hour", "captured_at").alias("hour")
+        "record_id", "url", "captured_at", "kind", "status", header_value(F.col("headers"), "etag").alias("etag"), header_value(F.col("headers"), "last-modified").alias("modified"), "headers", canonical_url(F.col("url")).alias("address"), F.date_trunc("hour", "captured_at").alias("hour")
     )
     full = (F.col("kind") == "response") & (F.col("status") == 200)
-    response = F.struct("captured_at", "record_id", F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("modified"))
+    response = F.struct("captured_at", "record_id", "etag", "modified")
     marked = slim.where(full | (F.col("kind") == "revisit")).withColumn("response", F.when(full, response))
 
     hours = marked.where("address is not null and hour is not null").groupBy("address", "hour").agg(F.max("response").alias("last_of_hour"))
@@ -58,14 +64,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .join(carried, ["address", "hour"], "left")
         .withColumn("found", F.when(F.col("address").isNotNull() & F.col("hour").isNotNull(), F.coalesce("same_hour", "from_before")))
     )
-    etag, modified = F.col("headers")["etag"], F.col("headers")["last-modified"]
-    by_etag, by_date = F.regexp_replace(etag, "^W/", "") == F.regexp_replace(F.col("found.etag"), "^W/", ""), modified == F.col("found.modified")
+    by_etag, by_date = F.regexp_replace("etag", "^W/", "") == F.regexp_replace(F.col("found.etag"), "^W/", ""), F.col("modified") == F.col("found.modified")
     agrees = F.coalesce(by_etag, by_date)
     outcome = F.when(F.col("found").isNull(), "missing").when(agrees.isNull(), "unverified").when(agrees, "resolved").otherwise("changed")
-    judged = revisits.select("record_id", "url", "captured_at", F.col("found.record_id").alias("response_id"), outcome.alias("outcome"), F.col("headers").alias("new_headers"))
+    judged = revisits.select("record_id", "url", "captured_at", F.col("found.record_id").alias("response_id"), outcome.alias("outcome"), F.col("headers").alias("new_block"))
 
-    bodies = records.where(full).select(F.col("record_id").alias("stored_id"), header_map(F.col("headers")).alias("stored_headers"), "body")
-    new = F.map_filter("new_headers", lambda name, _: ~name.isin(*FIXED_HEADERS))
-    kept = F.map_filter("stored_headers", lambda name, _: ~F.map_contains_key(new, name))
+    bodies = records.where(full).select(F.col("record_id").alias("stored_id"), F.col("headers").alias("stored_block"), "body")
     joined = judged.join(bodies, (F.col("response_id") == F.col("stored_id")) & (F.col("outcome") == "resolved"), "left")
+    joined = with_header_map(with_header_map(joined, "new_block", "new_headers"), "stored_block", "stored_headers")
+    new = F.map_filter("new_headers", lambda name, _: ~name.isin(*FIXED_HEADERS))
+    kept = F.map_filter("stored_headers", lambda name, _: name.isin(*FIXED_HEADERS) | ~F.map_contains_key("new_headers", name))
     return joined.select("record_id", "url", "captured_at", "response_id", "outcome", F.when(F.col("stored_id").isNotNull(), F.map_concat(kept, new)).alias("headers"), "body")
