@@ -13,6 +13,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ VOCABULARY = "word_bpe_49k.json"
 END = 1
 #: Hash parts that documents are ranked in.
 PARTS = 4096
-#: Words whose tokens a task remembers.
-REMEMBERED = 400_000
+#: Words whose tokens a worker remembers from one task to the next.
+REMEMBERED = 800_000
+#: Stands between words that are encoded together; its one token occurs in no word without it.
+MARK = "|"
 TEXT_BYTES = 4 << 20
 
 
@@ -130,14 +133,27 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        new = list({word for word in words if word not in self.known})
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids, as bytes of unsigned 32-bit numbers."""
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set(words))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, np.uint32)
+            self.known.clear()
+            new = list(dict.fromkeys(words))
+        plain = [word for word in new if MARK not in word]
+        for at in range(0, len(plain), 500):  # many words in one text cost less than a text for each
+            part = plain[at : at + 500]
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(part)], add_special_tokens=False)[0].ids + [self.mark], np.uint32)
+            ends = np.flatnonzero(ids == self.mark)
+            raw, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist(), strict=True):
+                self.known[word] = raw[4 * begin : 4 * end]
+                begin = end + 1
+        for word in new:
+            if MARK in word:
+                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
         return [self.known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,14 +163,20 @@ class WordTokenizer:
         core = pc.utf8_rtrim(lower, ".,")
         apart = pc.match_substring_regex(core, r"\pL$")
         tail = pc.if_else(apart, pc.replace_substring_regex(lower, r"^.*?([.,]*)$", r"\1"), "")
-        parts = [np.concatenate(pair) for pair in zip(self._ids(pc.if_else(apart, core, lower).to_pylist()), self._ids(tail.to_pylist()), strict=True)]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        flat, begins = np.concatenate([np.empty(0, np.uint32), *parts]), np.cumsum(sizes) - sizes
+        tails = {text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes() for text in tail.unique().to_pylist()}
+        parts = [front + tails[back] for front, back in zip(self._ids(pc.if_else(apart, core, lower).to_pylist()), tail.to_pylist(), strict=True)]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        flat, begins = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes
         counts = sizes[words.ids]
         ends = np.concatenate([[0], np.cumsum(counts)])
         return flat[np.arange(ends[-1]) - np.repeat(ends[:-1] - begins[words.ids], counts)], ends[words.starts]
 
 
+@lru_cache(1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
+
+
 def tokenized(documents: DataFrame, vocabulary_file: str, end: int = END) -> DataFrame:
     """``documents`` (doc_id, text) as doc_id, n_tokens and ids (binary, two or four bytes each), with ``end`` after each text."""
     with open(vocabulary_file, encoding="utf-8") as file:
@@ -162,7 +184,7 @@ def tokenized(documents: DataFrame, vocabulary_file: str, end: int = END) -> Dat
     kind = np.uint16 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else np.uint32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         for batch in slices(batches, "text", TEXT_BYTES):
             ids, starts = tokenizer.encode(batch.column("text"))
             own = [np.append(ids[a:b], end).astype(kind) for a, b in zip(starts[:-1], starts[1:], strict=True)]
