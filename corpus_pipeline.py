@@ -33,7 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the rule ensemble gives less than even odds of good quality."""
     rules = fitted_rules(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, quality_scores(docs, rules).where("score >= 0.5"))
+    scores = stored(quality_scores(docs, rules), "pipeline-scores")  # a filter on unstored scores would compute each statistic once for every rule
+    return _kept(docs, scores.where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
