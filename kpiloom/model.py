@@ -10,13 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KPI_TYPES = ("count", "sum", "average", "rate", "calculated")
 DISPLAY_FORMATS = ("integer", "percent", "minutes", "days", "currency")
 LOWER_IS_BETTER = "lower_is_better"
 
-# A model larger than this is not configuration; refuse to pull it to the driver.
-MAX_MODEL_ROWS = 10_000
 
 TELECOM = "Telecom Service Assurance"
 RETAIL = "Retail Sales Analytics"
@@ -174,13 +173,12 @@ class KpiModel:
 
     @staticmethod
     def from_dataframe(
-        df: DataFrame, settings: dict[str, ProjectSettings] | None = None
+        df: DataFrame, settings: dict[str, ProjectSettings] | None = None, projects: tuple[str, ...] | None = None
     ) -> KpiModel:
-        """Read a model table (bounded: the model is configuration, not data)."""
-        rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-        if len(rows) > MAX_MODEL_ROWS:
-            raise ModelError(f"model table has more than {MAX_MODEL_ROWS} rows")
-        return KpiModel.from_rows([r.asDict() for r in rows], settings)
+        """Read the KPIs of ``projects`` (default: all) from a model table; only their rows leave the scan."""
+        if projects is not None:
+            df = df.where(F.col("project").isin(*projects))
+        return KpiModel.from_rows([r.asDict() for r in df.collect()], settings)
 
 
 def _float_or_none(v) -> float | None:

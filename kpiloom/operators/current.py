@@ -35,11 +35,7 @@ def merge_latest(current: DataFrame, batch: DataFrame, key: str = "incident_id",
 
 
 def incident_month(date_id):
-    """Partition of an incident: the month of its day ``yyyyMM``, or 'none' without a day.
-
-    The day of an incident does not change between its versions, so all versions of
-    an incident fall in the same partition.
-    """
+    """Partition of an incident: the month of its day ``yyyyMM``, or 'none' without a day."""
     return F.coalesce(F.substring(date_id.cast("string"), 1, 6), F.lit("none"))
 
 
@@ -50,13 +46,19 @@ def upsert_batch(table, batch: DataFrame, batch_id: int, key: str = "incident_id
     """Apply ``batch`` to the partitioned current table ``table`` as version ``batch_id``.
 
     Only the partitions (incident months) the batch touches are read, merged and
-    rewritten; untouched partitions are carried over unchanged. The new
+    rewritten; untouched partitions are carried over unchanged. A correction may move an incident to
+    another month, so the months that hold the batch's incidents so far are touched as well; they are
+    found by a scan of ids and days alone, within the batch's range of ids. The new
     version is computed only from committed versions below ``batch_id``, so
     re-applying a batch (a replay after a failure) rewrites the same content, and a
     batch carrying an older version of a row leaves the stored row in place.
     Returns the touched partitions.
     """
     months = batch.select(incident_month(F.col("date_id")).alias(PARTITION)).distinct()
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is not None:
+        stored = table.read_latest(before=batch_id).where(F.col(key).between(low, high)).select(key, incident_month(F.col("date_id")).alias(PARTITION))
+        months = months.union(stored.join(batch.select(key).distinct(), key, "left_semi").select(PARTITION)).distinct()
     # One value per calendar month in the batch: a list bounded by the calendar.
     touched = sorted(r[0] for r in months.collect())
     previous = table.read_latest(before=batch_id, partitions=touched)

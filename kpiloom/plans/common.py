@@ -26,7 +26,7 @@ def load_model(spark: SparkSession, base_dir: str) -> KpiModel:
     key = (path, modification_time(spark, path))
     model = _MODELS.get(key)
     if model is None:
-        model = KpiModel.from_dataframe(Tables(spark, base_dir).kpi_model)
+        model = KpiModel.from_dataframe(Tables(spark, base_dir).kpi_model, projects=(TELECOM, RETAIL))
         _MODELS[key] = model
     return model
 

@@ -54,13 +54,15 @@ PROFILE_DIMENSIONS = [
 def incident_current_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the current-incident table (one row per incident, newest version) and return it.
 
-    The whole feed is applied as one batch to a versioned table under ``out_dir``
-    (default: a fresh folder of the shared work root); the streaming ingest applies
-    the same merge per micro-batch.
+    The whole feed is merged as one batch into the versioned table under ``out_dir``, which keeps what
+    earlier runs put there (default: a fresh folder of the shared work root); the streaming ingest
+    applies the same merge per micro-batch.
     """
     table = PartitionedVersionedTable(spark, f"{out_dir or new_run_dir(spark, 'incident_current')}/current", FACT_INCIDENT)
-    upsert_batch(table, Tables(spark, base_dir).fact_incident, 0)
-    return table.read(0)
+    latest = table.latest()
+    version = 0 if latest is None else latest + 1
+    upsert_batch(table, Tables(spark, base_dir).fact_incident, version)
+    return table.read(version)
 
 
 def incident_flat_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def write_flat_view(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Write the flat incident view as a table partitioned by ``year_month`` and return it.
 
     Built once per load, it spares later jobs the deduplication and joins, and
-    date-bounded reads skip whole months. ``out_dir`` defaults to a fresh folder of
+    reads with a filter on ``year_month`` skip whole months. ``out_dir`` defaults to a fresh folder of
     the shared work root.
     """
     path = f"{out_dir or new_run_dir(spark, 'incident_flat_view')}/incident_flat"

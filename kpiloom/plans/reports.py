@@ -232,47 +232,47 @@ def kpi_7day_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BRIEF_SCHEMA = "position int, label string, display_value string, status string"
-EXPECTED_SCHEMA = "project string, kpi string, expected double"
 
 
-def incident_brief_run(
-    spark: SparkSession,
-    base_dir: str,
-    expected: DataFrame | None = None,
-    out_dir: str | None = None,
-) -> DataFrame:
+def _gate_open(spark: SparkSession, expected: DataFrame | None, project: str, project_facts: DataFrame) -> bool:
+    """Whether every expected figure of the project reconciles; nothing is written to find out."""
+    if expected is None:
+        return True
+    own = expected.where(F.col("project") == project).select("project", "kpi", "expected")
+    return R.reconcile(own, project_facts).where(~F.coalesce("passed", F.lit(False))).isEmpty()
+
+
+def _write_brief(spark: SparkSession, base_dir: str, project: str, name: str, out_dir: str | None) -> DataFrame:
+    """Writes a project's scorecard and evidence sheet, both from one summary pass, and returns the scorecard."""
+    summary, all_findings_of = (telecom_summary, incident_findings_all) if project == TELECOM else (retail_summary, retail_findings_all)
+    summary = summary(spark, base_dir)
+    project_facts = summary_facts(spark, base_dir, summary)
+    out_dir = out_dir or new_run_dir(spark, f"{name}_brief")
+    scorecard = project_facts.where(F.col("value").isNotNull()).select("position", "label", "display_value", "status").orderBy("position")
+    scorecard.write.mode("overwrite").parquet(f"{out_dir}/{name}_scorecard")
+
+    requests = Tables(spark, base_dir).kpi_model.where(F.col("project") == project).dropDuplicates(["project", "kpi"])
+    requests = requests.select(F.lit(0).cast("bigint").alias("report_id"), "position", "project", "kpi")
+    sheet = R.evidence(R.metric_results(requests, project_facts), all_findings_of(spark, base_dir, summary), summary.period(), model_versions(spark, base_dir))
+    sheet.write.mode("overwrite").parquet(f"{out_dir}/{name}_evidence_sheet")
+    return spark.read.parquet(f"{out_dir}/{name}_scorecard").orderBy("position")
+
+
+def incident_brief_run(spark: SparkSession, base_dir: str, expected: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
     """Reconcile expected figures, then write the incident scorecard and evidence sheet.
 
-    The gate opens only when every expected row of the incident project
-    reconciles (no expectations: open). A closed gate writes nothing and returns
-    an empty scorecard. Otherwise ``incident_scorecard`` and
-    ``incident_evidence_sheet`` are written under ``out_dir`` (default: a fresh
-    folder of the shared work root) and the written scorecard is returned.
-    The incident rows are read once: the gate and both outputs derive from the
-    project's checkpointed summary.
+    The gate opens only when every expected row of the incident project reconciles (no
+    expectations: open). A closed gate writes nothing and returns an empty scorecard. Otherwise
+    ``incident_scorecard`` and ``incident_evidence_sheet`` are written under ``out_dir``
+    (default: a fresh folder of the shared work root) and the written scorecard is returned.
     """
-    t = Tables(spark, base_dir)
-    summary = telecom_summary(spark, base_dir)
-    tele_facts = summary_facts(spark, base_dir, summary)
-    if expected is None:
-        expected = spark.createDataFrame([], EXPECTED_SCHEMA)
-    checked = R.reconcile(expected.where(F.col("project") == TELECOM).select("project", "kpi", "expected"), tele_facts)
-    failed = checked.agg(F.count(F.when(~F.col("passed"), F.lit(1))).alias("failed")).first()["failed"]
-    if failed:
+    if not _gate_open(spark, expected, TELECOM, _telecom_facts(spark, base_dir)):
         return spark.createDataFrame([], BRIEF_SCHEMA)
+    return _write_brief(spark, base_dir, TELECOM, "incident", out_dir)
 
-    out_dir = out_dir or new_run_dir(spark, "incident_brief")
-    scorecard = (
-        tele_facts.where(F.col("value").isNotNull()).select("position", "label", "display_value", "status").orderBy("position")
-    )
-    scorecard.write.mode("overwrite").parquet(f"{out_dir}/incident_scorecard")
 
-    requests = t.kpi_model.where(F.col("project") == TELECOM).dropDuplicates(["project", "kpi"]).select(
-        F.lit(0).cast("bigint").alias("report_id"), "position", "project", "kpi"
-    )
-    results = R.metric_results(requests, tele_facts)
-    findings = incident_findings_all(spark, base_dir, summary)
-    periods = summary.period()
-    sheet = R.evidence(results, findings, periods, model_versions(spark, base_dir))
-    sheet.write.mode("overwrite").parquet(f"{out_dir}/incident_evidence_sheet")
-    return spark.read.parquet(f"{out_dir}/incident_scorecard").orderBy("position")
+def retail_brief_run(spark: SparkSession, base_dir: str, expected: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Reconcile expected figures, then write the retail scorecard and evidence sheet; gated like the incident brief."""
+    if not _gate_open(spark, expected, RETAIL, facts(spark, base_dir).where(F.col("project") == RETAIL)):
+        return spark.createDataFrame([], BRIEF_SCHEMA)
+    return _write_brief(spark, base_dir, RETAIL, "retail", out_dir)

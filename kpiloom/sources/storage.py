@@ -83,7 +83,8 @@ def stream_parquet(spark: SparkSession, path: str, schema, options: dict | None
     its parent folder with a file-name filter, so new files of other tables there
     are ignored.
     """
-    reader = spark.readStream.schema(schema)
+    # Files may be delivered in any order and at any age; without this, old ones are skipped after the first batch.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if is_directory(spark, path):

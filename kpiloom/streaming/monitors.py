@@ -1,8 +1,8 @@
 """Feed monitors on the incident stream: hourly arrivals, late records, alarm storms.
 
-Time here is arrival time (``load_ts``). The feed arrives in ``load_ts`` order,
-so a short watermark bounds the state of the hourly aggregation without ever
-dropping a row. Incident days come from ``date_id`` read as a UTC date; all
+Time here is arrival time (``load_ts``). Files may reach the feed in any order, so
+the hourly counts and the late records use no watermark: each batch is written as one version
+of a table, and a file that comes late revises its hours. Incident days come from ``date_id`` read as a UTC date; all
 times are computed from epoch seconds, so results do not depend on the
 session time zone.
 """
@@ -35,39 +35,55 @@ def is_late(date_id: Column, load_ts: Column) -> Column:
 
 
 def late_records(feed: DataFrame) -> DataFrame:
-    """One row per distinct (incident_id, load_ts) arriving 48 hours or more after its day started.
+    """One row per distinct (incident_id, load_ts) arriving 48 hours or more after its day started."""
+    late = feed.where(is_late(F.col("date_id"), F.col("load_ts"))).dropDuplicates(["incident_id", "load_ts"])
+    return late.select("incident_id", "load_ts", "date_id", delay_hours(F.col("date_id"), F.col("load_ts")).alias("delay_hours"))
+
+
+LATE_SCHEMA = "incident_id bigint, load_ts timestamp, date_id int, delay_hours double"
 
-    Copies of a record share its ``load_ts``, so deduplicating on the pair with
-    a watermark on ``load_ts`` is exact and keeps only a few hours of keys in state.
-    """
-    late = feed.where(is_late(F.col("date_id"), F.col("load_ts")))
-    return (
-        late.withWatermark("load_ts", "1 hour")
-        .dropDuplicates(["incident_id", "load_ts"])
-        .select("incident_id", "load_ts", "date_id", delay_hours(F.col("date_id"), F.col("load_ts")).alias("delay_hours"))
-    )
 
+def _run_batches(feed: DataFrame, sink, out_dir: str) -> None:
+    """Applies ``sink`` to the available batches that ``out_dir`` hasn't had yet."""
+    writer = feed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def hourly_incident_partials(feed: DataFrame, watermark: str = "2 hours") -> DataFrame:
-    """Streaming aggregate per (arrival hour, incident): rows and late rows.
 
-    In append mode a row leaves the state only once the watermark has passed the
-    end of its hour, so every (hour, incident) row is final when emitted.
+def run_late_records(spark: SparkSession, feed: DataFrame, out_dir: str) -> VersionedTable:
+    """Stream the feed and write each late record once; returns the log of late records.
+
+    A batch is compared with the records written before it in its own range of arrival times only.
     """
-    return (
-        feed.withWatermark("load_ts", watermark)
-        .groupBy(F.window("load_ts", "1 hour").alias("w"), "incident_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(is_late(F.col("date_id"), F.col("load_ts")).cast("bigint")).alias("late"),
-        )
-        .select(F.col("w.start").alias("window_start"), "incident_id", "n", "late")
-    )
+    log = VersionedTable(spark, f"{out_dir}/late_incidents")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        late = late_records(batch).persist()
+        try:
+            first, last = late.agg(F.min("load_ts"), F.max("load_ts")).first()
+            if first is not None:
+                known = log.read_all(LATE_SCHEMA, upto=batch_id - 1).where(F.col("load_ts").between(first, last))
+                log.write(late.join(known.select("incident_id", "load_ts"), ["incident_id", "load_ts"], "left_anti"), batch_id)
+        finally:
+            late.unpersist()
+
+    _run_batches(feed, sink, out_dir)
+    return log
+
+
+PARTIAL_SCHEMA = "window_start timestamp, incident_id bigint, n bigint, late bigint"
+
+
+def hourly_incident_partials(feed: DataFrame) -> DataFrame:
+    """Rows and late rows per (arrival hour, incident); partials of several batches add up."""
+    late = is_late(F.col("date_id"), F.col("load_ts")).cast("bigint")
+    grouped = feed.groupBy(F.window("load_ts", "1 hour").alias("w"), "incident_id").agg(F.count(F.lit(1)).alias("n"), F.sum(late).alias("late"))
+    return grouped.select(F.col("w.start").alias("window_start"), "incident_id", "n", "late")
 
 
 def hourly_rows(partials: DataFrame) -> DataFrame:
-    """Hourly windows from final per-(hour, incident) partials."""
-    return partials.groupBy("window_start").agg(
+    """Hourly windows from the partials of any number of batches."""
+    merged = partials.groupBy("window_start", "incident_id").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
+    return merged.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("arrivals"),
         F.count(F.lit(1)).alias("distinct_incidents"),
         F.sum("late").cast("bigint").alias("late_arrivals"),
@@ -80,44 +96,11 @@ def hourly_rows(partials: DataFrame) -> DataFrame:
     )
 
 
-HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, arrivals bigint, distinct_incidents bigint, late_arrivals bigint"
-
-
-def run_hourly_arrivals(spark: SparkSession, feed: DataFrame, out_dir: str) -> VersionedTable:
-    """Stream the feed; each micro-batch writes the hours that completed in it, once.
-
-    Returns the log of emitted hours (one version per batch that completed hours).
-    """
-    log = VersionedTable(spark, f"{out_dir}/hours")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        log.write(hourly_rows(df), batch_id)
-
-    query = (
-        hourly_incident_partials(feed)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return log
-
-
-def close_open_hours(emitted: DataFrame, source: DataFrame) -> DataFrame:
-    """All hourly windows once the available input has been read: the emitted ones plus
-    the hours still open at the end, computed exactly from the source rows after the
-    last emitted hour (a range the scan prunes on ``load_ts``)."""
-    # One value: the end of the last emitted hour. As a literal it reaches the scan,
-    # where arrival-ordered files and row groups outside the tail are skipped.
-    last_end = emitted.agg(F.max("window_end")).first()[0]
-    tail = source if last_end is None else source.where(F.col("load_ts") >= F.lit(last_end))
-    partials = tail.groupBy(F.window("load_ts", "1 hour").alias("w"), "incident_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(is_late(F.col("date_id"), F.col("load_ts")).cast("bigint")).alias("late"),
-    ).select(F.col("w.start").alias("window_start"), "incident_id", "n", "late")
-    return emitted.unionByName(hourly_rows(partials))
+def run_hourly_arrivals(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Stream the feed, write each batch's hourly partials, and return the hours of all batches so far."""
+    log = VersionedTable(spark, f"{out_dir}/hourly_partials")
+    _run_batches(feed, lambda batch, batch_id: log.write(hourly_incident_partials(batch), batch_id), out_dir)
+    return hourly_rows(log.read_all(PARTIAL_SCHEMA))
 
 
 SESSION_SCHEMA = "site_id bigint, session_start timestamp, session_end timestamp, incidents bigint"

@@ -1,9 +1,12 @@
 """Laws that tie the report jobs to each other (findings carry exactly what the standalone jobs compute)."""
 
+import pathlib
+
 import pytest
 
 from kpiloom.plans import incident, questions, reports, retail, streams
 from kpiloom.plans.common import flat_view
+from kpiloom.sources.storage import work_root
 from kpiloom.streaming.ingest import daily_kpis
 from tests.compare import assert_same_rows
 
@@ -90,6 +93,21 @@ def test_brief_run_gate(spark, sf001):
     assert len(reports.incident_brief_run(spark, sf001, other).collect()) == 7
 
 
+def test_closed_gate_writes_nothing_and_open_gate_writes_both_tables(spark, sf0001, tmp_path):
+    shared = pathlib.Path(work_root(spark).removeprefix("file:"))
+    for run, name, project, kpi in (
+        (reports.incident_brief_run, "incident", "Telecom Service Assurance", "incident_count"),
+        (reports.retail_brief_run, "retail", "Retail Sales Analytics", "total_sales"),
+    ):
+        wrong = spark.createDataFrame([(project, kpi, -1.0)], "project string, kpi string, expected double")
+        before = set(shared.rglob("*.parquet"))
+        assert run(spark, sf0001, wrong, str(tmp_path / name)).isEmpty()
+        assert set(shared.rglob("*.parquet")) == before and not (tmp_path / name).exists()
+        opened = run(spark, sf0001, None, str(tmp_path / name)).collect()
+        assert spark.read.parquet(str(tmp_path / name / f"{name}_scorecard")).count() == len(opened) > 0
+        assert spark.read.parquet(str(tmp_path / name / f"{name}_evidence_sheet")).count() >= len(opened)
+
+
 def test_streamed_tables_equal_batch_on_odd_rows(spark, odd):
     assert_same_rows(streams.incident_stream_ingest(spark, odd).collect(), incident.incident_current_upsert(spark, odd).collect())
     assert_same_rows(streams.stream_daily_incident_kpis(spark, odd).collect(), daily_kpis(flat_view(spark, odd)).collect())

@@ -14,7 +14,17 @@ from kpiloom.plans import streams
 from kpiloom.sources.schemas import FACT_INCIDENT
 from kpiloom.sources.tables import Tables
 from kpiloom.streaming.ingest import ALERT_ABOVE, daily_kpis, incident_feed, run_incident_ingest
-from kpiloom.streaming.monitors import alarm_sessions, first_arrivals
+from kpiloom.plans.incident import incident_current_upsert
+from kpiloom.streaming.monitors import (
+    LATE_SCHEMA,
+    alarm_sessions,
+    first_arrivals,
+    hourly_incident_partials,
+    hourly_rows,
+    late_records,
+    run_hourly_arrivals,
+    run_late_records,
+)
 from tests.compare import assert_same_rows
 
 
@@ -196,24 +206,35 @@ def test_streamed_alarm_sessions_close_once_and_survive_restart(spark, sf0001, s
     assert _as_tuples(got) == _brute_force_sessions(Tables(spark, sf0001).fact_incident.toPandas())
 
 
-def test_hours_are_emitted_once_when_complete(spark, sf0001, split_feed):
-    from kpiloom.streaming.monitors import HOURLY_SCHEMA, close_open_hours, run_hourly_arrivals
-
+def test_monitors_lose_nothing_when_files_arrive_in_reverse(spark, sf0001, split_feed):
     folder, parts = split_feed
-    for i in range(4):
-        if not os.path.exists(os.path.join(folder, "feed", f"part-{i}.parquet")):
-            _write_part(parts[i], folder, i)
-    out = tempfile.mkdtemp(prefix="kpiloom-hours-")
-    log = run_hourly_arrivals(spark, incident_feed(spark, os.path.join(folder, "feed"), max_files_per_trigger=1), out)
-    emitted = log.read_all(HOURLY_SCHEMA).toPandas()
-    assert len(emitted) > 0 and emitted.window_start.is_unique
-    fact = Tables(spark, sf0001).fact_incident
-    final = close_open_hours(log.read_all(HOURLY_SCHEMA), fact).toPandas()
-    pdf = fact.toPandas()
-    pdf["hour"] = pdf.load_ts.dt.floor("h")
-    want = pdf.groupby("hour").agg(arrivals=("incident_id", "size"), distinct=("incident_id", "nunique")).sort_index()
-    got = final.set_index("window_start").sort_index()
-    assert len(got) == len(want) and got.index.is_unique
-    assert (got.arrivals.values == want.arrivals.values).all()
-    assert (got.distinct_incidents.values == want.distinct.values).all()
-    assert len(emitted) < len(final)
+    late_feed, sources = tempfile.mkdtemp(prefix="kpiloom-reverse-"), Tables(spark, sf0001).fact_incident
+    want_hours = {r["window_start"]: (r["arrivals"], r["distinct_incidents"], r["late_arrivals"]) for r in hourly_rows(hourly_incident_partials(sources)).collect()}
+    want_late = {(r["incident_id"], r["load_ts"]) for r in late_records(sources).collect()}
+    hours_dir, late_dir = tempfile.mkdtemp(prefix="kpiloom-hours-"), tempfile.mkdtemp(prefix="kpiloom-late-")
+    for i in (3, 2, 1, 0):  # one file a run, the newest first; each run resumes on the same folders
+        _write_part(parts[i], late_feed, i)
+        feed = incident_feed(spark, os.path.join(late_feed, "feed"), max_files_per_trigger=1)
+        hours = run_hourly_arrivals(spark, feed, hours_dir).collect()
+        late = run_late_records(spark, feed, late_dir).read_all(LATE_SCHEMA).collect()
+    assert {r["window_start"]: (r["arrivals"], r["distinct_incidents"], r["late_arrivals"]) for r in hours} == want_hours
+    assert len(late) == len(want_late) and {(r["incident_id"], r["load_ts"]) for r in late} == want_late
+
+
+def test_upsert_adds_to_the_stored_table_and_follows_a_corrected_day(spark, sf0001, tmp_path):
+    feed, out = Tables(spark, sf0001).fact_incident, str(tmp_path / "current")
+    for half in (0, 1, 0):
+        part = str(tmp_path / f"half-{half}")
+        feed.where(F.pmod("incident_id", F.lit(2)) == half).write.mode("overwrite").parquet(f"{part}/fact_incident.parquet")
+        incident_current_upsert(spark, part, out)
+    again = incident_current_upsert(spark, sf0001, out)
+    assert again.count() == again.select("incident_id").distinct().count() == feed.select("incident_id").distinct().count()
+    moved = again.where("date_id < 20240601").orderBy("incident_id").limit(1)
+    fixed = moved.withColumn("date_id", F.lit(20251205)).withColumn("load_ts", F.col("load_ts") + F.expr("INTERVAL 900 DAYS"))
+    fixed.write.parquet(str(tmp_path / "fixed" / "fact_incident.parquet"))
+    after = incident_current_upsert(spark, str(tmp_path / "fixed"), out)
+    incident_id = moved.first()["incident_id"]
+    assert after.count() == again.count()
+    assert [r["date_id"] for r in after.where(F.col("incident_id") == incident_id).collect()] == [20251205]
+
+
