@@ -25,7 +25,7 @@ from kpiloom.sources.tables import read_table
 
 THRESHOLD = 0.3
 #: Labelled documents of each class that the classifier is fitted on, at most.
-SAMPLE = {1: 2000, 0: 4000}
+SAMPLE = {1: 1500, 0: 3000}
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS, GRAM = 1 << 16, 8, 8, (1, 2, 3), 5
 STEPS, BATCH, RATE = 700, 32, 0.03
 #: Features of fewer training texts keep a vector of zeros: what they would learn doesn't carry over.
