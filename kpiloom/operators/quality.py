@@ -36,15 +36,13 @@ def validate_feed(
 
     ``keep`` names extra feed columns to carry into the output (after ``n_copies``).
 
-    Copies are collapsed first (a map-side combined aggregate), so each membership
-    test joins one row per distinct arrival. The dimension key sets are joined
-    with outer joins whose strategy Spark picks from their measured size.
+    Copies of a row are equal and break the same rules, so each row is tested as it is read and
+    only the few rejected ones are grouped. The dimension key sets are joined with outer joins
+    whose strategy Spark picks from their measured size.
     """
     cols = ["date_id", "site_id", "vendortech_id", "resolution_minutes", "customers_impacted", *COSTS]
     cols += [c for c in keep if c not in cols]
-    arrivals = fact.groupBy("incident_id", "load_ts").agg(
-        F.count(F.lit(1)).alias("n_copies"), *[F.any_value(c).alias(c) for c in cols]
-    )
+    arrivals = fact.select("incident_id", "load_ts", *cols)
     checked = (
         arrivals.join(_key_presence(dim_date, "date_id", "__date_ok"), "date_id", "left")
         .join(_key_presence(dim_site, "site_id", "__site_ok"), "site_id", "left")
@@ -72,7 +70,8 @@ def validate_feed(
     return (
         checked.withColumn("reasons", reasons)
         .where(F.size(F.col("reasons")) > 0)
-        .select("incident_id", "load_ts", "reasons", "n_copies", *keep)
+        .groupBy("incident_id", "load_ts")
+        .agg(F.any_value("reasons").alias("reasons"), F.count(F.lit(1)).alias("n_copies"), *[F.any_value(c).alias(c) for c in keep])
     )
 
 

@@ -1,4 +1,7 @@
-"""Loading raw retail order lines: real dates, one row per line, quarantine of the rest."""
+"""Loading raw retail order lines: real dates, one row per line, quarantine of the rest.
+
+Copies of a line are equal, so dates are tested first and only the rows that a table keeps are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -22,19 +25,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def clean_retail_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines, one per ``line_id``, with ``order_date`` as a date."""
-    return (
-        distinct_lines(lines)
-        .withColumn("order_date", parse_order_date(F.col("order_date")))
-        .where(F.col("order_date").isNotNull())
-    )
+    dated = lines.withColumn("order_date", parse_order_date(F.col("order_date")))
+    return distinct_lines(dated.where(F.col("order_date").isNotNull()))
 
 
 def retail_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected lines, one per ``line_id``: raw date text and 'missing_date' or 'bad_date'."""
     parsed = parse_order_date(F.col("order_date"))
     reason = F.when(F.col("order_date").isNull(), F.lit("missing_date")).otherwise(F.lit("bad_date"))
-    return (
-        distinct_lines(lines.select("line_id", "order_id", "order_date"))
-        .where(parsed.isNull())
-        .select("line_id", "order_id", "order_date", reason.alias("reason"))
-    )
+    rejected = lines.select("line_id", "order_id", "order_date").where(parsed.isNull())
+    return distinct_lines(rejected).select("line_id", "order_id", "order_date", reason.alias("reason"))

@@ -30,19 +30,19 @@ def test_yes_flag(spark):
     assert got == [1, 1, 0, 0, 0, 1, 1, 0]
 
 
-def test_three_row_fixture(spark):
+def test_each_simple_kpi_type_by_hand(spark):
     df = spark.createDataFrame(
-        [(1, 120.0, 1000.0, 0), (2, 240.0, 2000.0, 1), (3, 360.0, 3000.0, 1)],
-        "incident_id bigint, resolution_minutes double, cost double, flag int",
+        [(11, 7.5, 1, "n"), (12, None, 0, "n"), (13, 4.5, 1, "s"), (14, 12.0, None, "s"), (15, 0.0, 1, None)],
+        "ticket bigint, hours double, urgent int, area string",
     )
     p = model(
-        dict(kpi="incident_count", kpi_type="count"),
-        dict(kpi="total_cost", kpi_type="sum", column_name="cost"),
-        dict(kpi="avg_resolution_time", kpi_type="average", column_name="resolution_minutes"),
-        dict(kpi="sla_breach_rate", kpi_type="rate", column_name="flag"),
+        dict(kpi="tickets", kpi_type="count"),
+        dict(kpi="hours_spent", kpi_type="sum", column_name="hours"),
+        dict(kpi="mean_hours", kpi_type="average", column_name="hours"),
+        dict(kpi="urgent_share", kpi_type="rate", column_name="urgent"),
     )
-    got = {r.metric: r.value for r in kpi_values(df, p).collect()}
-    assert got == {"incident_count": 3.0, "total_cost": 6000.0, "avg_resolution_time": 240.0, "sla_breach_rate": 2 / 3}
+    got = {r.metric: r.value for r in kpi_values(df.where("urgent is not null"), p).collect()}
+    assert got == {"tickets": 4.0, "hours_spent": 12.0, "mean_hours": 4.0, "urgent_share": 0.75}
 
 
 def test_empty_input_counts_zero_and_nulls(spark):
@@ -285,11 +285,11 @@ def test_generic_period_and_dimension_operators(spark):
 def test_strict_check_names_undeclared_columns(spark):
     from kpiloom.operators.kpis import check_kpis
 
-    df = spark.createDataFrame([(1.0,)], "cost double")
-    good = model(dict(kpi="total", kpi_type="sum", column_name="cost"))
+    df = spark.createDataFrame([(1.0,)], "mileage double")
+    good = model(dict(kpi="distance", kpi_type="sum", column_name="mileage"))
     check_kpis(good, df.schema)
-    bad = model(dict(kpi="total", kpi_type="sum", column_name="unknown_column"))
-    with pytest.raises(ModelError, match="unknown_column"):
+    bad = model(dict(kpi="distance", kpi_type="sum", column_name="odometer"))
+    with pytest.raises(ModelError, match="odometer"):
         check_kpis(bad, df.schema)
 
 
@@ -328,3 +328,22 @@ def test_withhold_closed_keeps_only_open_projects(spark):
     gate = spark.createDataFrame([("p", True), ("q", False)], "project string, open boolean")
     rows = spark.createDataFrame([("p", 1), ("q", 2), ("r", 3)], "project string, v int")
     assert [r.v for r in withhold_closed(rows, gate).collect()] == [1]
+
+
+def test_flat_view_drops_unknown_keys_and_repeats_doubled_ones(spark):
+    from kpiloom.operators.star import flat_incident_view
+    from kpiloom.sources.schemas import TABLE_SCHEMAS
+
+    def table(name, *rows):
+        schema = TABLE_SCHEMAS[name]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows], schema)
+
+    def incident(i, **keys):
+        return {"incident_id": i, "date_id": 20240105, "site_id": 1, "vendortech_id": 1, "sla_breach": "Yes", **keys}
+
+    facts = table("fact_incident", incident(1), incident(2, site_id=2), incident(3, site_id=None), incident(4, date_id=20990101), incident(5, vendortech_id=99))
+    dates = table("dim_date", {"date_id": 20240105, "date": dt.date(2024, 1, 5), "year_month": "2024-01"})
+    sites = table("dim_site", {"site_id": 1, "zone": "North"}, {"site_id": 2, "zone": "South"}, {"site_id": 2, "zone": "South"})
+    vendors = table("dim_vendortechnology", {"vendortech_id": 1, "vendor": "Invented"})
+    flat = flat_incident_view(facts, dates, sites, vendors)
+    assert sorted((r["incident_id"], r["zone"]) for r in flat.collect()) == [(1, "North"), (2, "South"), (2, "South")]
