@@ -5,19 +5,20 @@ equal sets form one class, so that copies cost nothing further. SuperMinHash giv
 each class a signature whose registers come from one random permutation per
 shingle; a pass stops as soon as no later rank can lower a register. Classes that
 agree on a band are candidates. In each bucket a few pivots are compared with
-all members, which joins a large group without forming its pairs; only members
-that are still apart are then compared with each other. Every link is confirmed on full sets.
+all members, which joins a large group without forming its pairs. Members that are
+still apart are then compared where they share a rare shingle. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.batches import Words, mixed, slices, stored, words_of
@@ -29,6 +30,8 @@ BANDS, ROWS = 40, 6
 PIVOTS = 3
 #: Shingles whose permutations are held at once.
 SHINGLES_AT_ONCE = 40_000
+#: Each class of set sizes begins at so many times the size of the one before.
+SIZE_STEP = 1.02
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WORD = (1 << 64) - 1
@@ -187,12 +190,45 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _least_shared(a: Column, b: Column, percent: int) -> Column:
+    """Shingles that sets of sizes ``a`` and ``b`` share at least if they are alike enough."""
+    return F.ceil((a + b) * percent / (100 + percent))
+
+
 def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Members of one bucket that are in different groups and near enough in size; each pair in its first common bucket."""
-    x, y = members.alias("x"), members.alias("y")
-    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
-    first = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.key")
-    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & near & first).select("x.id", F.col("y.id").alias("other"))
+    """Pairs (id, other) of ``members`` (id, size, component, shingles) in different groups that may be alike enough; no such pair is missing.
+
+    With the shingles of all sets in one order, rarest first, two sets that share at least k shingles share one
+    among the first (size - k + 1) of each. Edited copies of one text differ in rare shingles, so few of them meet there. As k
+    depends on both sizes, the larger set of a pair looks up each class of smaller sizes with a start of its own length.
+    The group with most entries under a shingle isn't compared with itself.
+    """
+    shingles = members.select("id", "size", "component", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    of_set = Window.partitionBy("id")
+    place = F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("n", "shingle"))
+    smallest = F.ceil(F.col("size") * percent / 100)
+    start = F.col("size") - _least_shared(smallest, F.col("size"), percent) + 1
+    placed = stored(shingles.join(common, "shingle").withColumn("place", place).where(F.col("place") <= start).drop("n"), "near-duplicates")
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    def looked_up(number: Column) -> Column:
+        from_size = F.greatest(smallest, F.floor(F.pow(F.lit(SIZE_STEP), number) * (1 - 1e-9)))
+        return F.col("place") <= F.col("size") - _least_shared(from_size, F.col("size"), percent) + 1
+
+    key = ["shingle", "class"]
+    smaller = placed.where(F.col("place") <= F.col("size") - _least_shared(F.col("size"), F.col("size"), percent) + 1).withColumn("class", size_class(F.col("size")))
+    larger = placed.withColumn("class", F.explode(F.filter(F.sequence(size_class(smallest), size_class(F.col("size"))), looked_up)))
+    main = smaller.groupBy(*key, "component").agg(F.count("*").alias("n")).groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    outside = F.col("component") != F.col("main")
+    x = smaller.join(main, key).withColumn("outside", outside).alias("x")
+    y = larger.join(main, key).withColumn("outside", F.explode(F.when(outside, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))).alias("y")
+    shared = _least_shared(F.col("x.size"), F.col("y.size"), percent)
+    fits = (F.col("x.size") <= F.col("y.size")) & (F.col("x.place") <= F.col("x.size") - shared + 1) & (F.col("y.place") <= F.col("y.size") - shared + 1)
+    same_key = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.outside") == F.col("y.outside"))
+    return x.join(y, same_key & (F.col("x.component") != F.col("y.component")) & fits).select("x.id", F.col("y.id").alias("other"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,11 +252,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = stored(_confirmed(_ordered(buckets.select("id", F.explode("pivots").alias("other"))), sets, percent), "near-duplicates")
     groups = components(links)
 
-    # Members of a bucket that the pivots left in different groups.
-    apart = buckets.select("key", "id", "size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Members of buckets that the pivots left in different groups.
+    apart = buckets.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     divided = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    apart = stored(apart.join(divided, "key").join(classes.select("id", "bands"), "id"), "near-duplicates")
-    more = stored(_confirmed(_ordered(_pairs_apart(apart, percent)), sets, percent), "near-duplicates")
+    members = apart.join(divided, "key").select("id", "component").distinct().join(sets, "id").withColumn("size", F.size("shingles"))
+    more = stored(_confirmed(_ordered(_pairs_apart(members, percent)), sets, percent), "near-duplicates")
     if not more.isEmpty():
         groups = components(links.union(more))
 
