@@ -78,8 +78,8 @@ def validate_feed(
 def duplicate_dimension_keys(current: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Dimension keys held by more than one row, with the current incidents they affect.
 
-    ``dims`` maps a table name to (dimension DataFrame, key column). Only the
-    duplicated keys are joined to the incidents, never the whole dimension.
+    ``current`` has one row per incident; ``dims`` maps a table name to (dimension DataFrame, key column).
+    Incidents are counted per key before the shuffle, and the few duplicated keys look up their counts.
     """
     dup_parts = []
     for name, (dim, key) in dims.items():
@@ -93,20 +93,13 @@ def duplicate_dimension_keys(current: DataFrame, dims: dict[str, tuple[DataFrame
     dups = dup_parts[0]
     for p in dup_parts[1:]:
         dups = dups.unionByName(p)
-    refs = current.select(
-        "incident_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"))
-                    for name, (_, key) in dims.items()
-                ]
-            )
-        ),
+    names = {key: name for name, (_, key) in dims.items()}
+    table = F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(name)) for key, name in names.items()])
+    affected = (
+        current.groupingSets([[F.col(key)] for key in names], *names)
+        .agg(table.alias("table_name"), F.count("incident_id").alias("incidents_affected"))
+        .select("table_name", F.coalesce(*[F.col(key).cast("bigint") for key in names]).alias("key_value"), "incidents_affected")
     )
-    affected = refs.join(dups.select("table_name", "key_value"), ["table_name", "key_value"], "left_semi").groupBy(
-        "table_name", "key_value"
-    ).agg(F.count_distinct("incident_id").alias("incidents_affected"))
     return dups.join(affected, ["table_name", "key_value"], "left").select(
         "table_name",
         "key_value",

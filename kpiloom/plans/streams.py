@@ -61,7 +61,7 @@ def stream_late_incidents(spark: SparkSession, base_dir: str, out_dir: str | Non
 def stream_site_alarm_storms(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bursts of new incidents at one site, no more than six hours apart, of three or more."""
     feed = incident_feed(spark, table_path(base_dir, "fact_incident"))
-    return run_alarm_sessions(spark, feed, out_dir or new_run_dir(spark, "stream_site_alarm_storms")).sessions()
+    return run_alarm_sessions(spark, feed, out_dir or new_run_dir(spark, "stream_site_alarm_storms"))
 
 
 def stream_question_routing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.operators.current import PARTITION, incident_month
 from kpiloom.sources.storage import VersionedTable
 
 LATE_AFTER_HOURS = 48
@@ -103,108 +102,22 @@ def run_hourly_arrivals(spark: SparkSession, feed: DataFrame, out_dir: str) -> D
     return hourly_rows(log.read_all(PARTIAL_SCHEMA))
 
 
-SESSION_SCHEMA = "site_id bigint, session_start timestamp, session_end timestamp, incidents bigint"
-ARRIVAL_SCHEMA = "incident_id bigint, site_id bigint, first_ts timestamp"
-CLOCK_SCHEMA = "horizon timestamp"
+ARRIVAL_SCHEMA = "incident_id bigint, site_id bigint, load_ts timestamp"
 
 
-class AlarmSessionSink:
-    """``foreachBatch`` function keeping alarm sessions current as first arrivals stream in.
+def run_alarm_sessions(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Stream the feed, write each batch's first arrivals, and return the sessions of all batches so far.
 
-    State, all versioned by batch id under ``out_dir`` and derived only from
-    versions below the batch (so a replay rewrites the same content):
-
-    * ``first_arrivals``: each incident's first arrival, partitioned by incident
-      month; a batch checks only the months it touches to tell first arrivals from
-      re-arrivals (an incident's day never changes between its versions);
-    * ``open_sessions``: at most one still-open session per site;
-    * ``closed_sessions``: sessions written once, in the batch in which the feed
-      moved more than ``gap_hours`` past their last arrival;
-    * ``clock``: the latest arrival time seen.
-
-    The feed arrives in ``load_ts`` order; sessions are gaps-and-islands over each
-    site's open session plus the batch's new first arrivals, so no step ever
-    orders a site's whole history.
+    A session is closed once six hours pass at its site without a new incident. Sessions follow from
+    all first arrivals, so a file that comes late revises those that it touches.
     """
+    log = VersionedTable(spark, f"{out_dir}/first_arrivals")
 
-    def __init__(self, spark: SparkSession, out_dir: str, gap_hours: int = 6, min_incidents: int = 3):
-        self.spark = spark
-        self.gap = gap_hours * 3600
-        self.min_incidents = min_incidents
-        self.arrivals = VersionedTable(spark, f"{out_dir}/first_arrivals")
-        self.open = VersionedTable(spark, f"{out_dir}/open_sessions")
-        self.closed = VersionedTable(spark, f"{out_dir}/closed_sessions")
-        self.clock = VersionedTable(spark, f"{out_dir}/clock")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("incident_id", "site_id", "date_id", "load_ts").persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        month = incident_month(F.col("date_id"))
-        # One value per calendar month in the batch: a list bounded by the calendar.
-        touched = sorted(r[0] for r in batch.select(month.alias("m")).distinct().collect())
-        firsts = batch.groupBy("incident_id").agg(
-            F.min_by("site_id", "load_ts").alias("site_id"),
-            F.min("load_ts").alias("first_ts"),
-            F.min_by("date_id", "load_ts").alias("date_id"),
-        )
-        seen = self.arrivals.read_partitions(ARRIVAL_SCHEMA, PARTITION, touched, upto=batch_id - 1).select("incident_id")
-        new = firsts.join(seen, "incident_id", "left_anti")
-        new.withColumn(PARTITION, incident_month(F.col("date_id"))).drop("date_id").write.mode("overwrite").partitionBy(
-            PARTITION
-        ).parquet(self.arrivals.path(batch_id))
-
-        previous_clock = self.clock.read_latest(CLOCK_SCHEMA, before=batch_id)
-        clock = batch.select(F.col("load_ts").alias("horizon")).unionByName(previous_clock).agg(F.max("horizon").alias("horizon"))
-        self.clock.write(clock, batch_id)
-
-        events = self.open.read_latest(SESSION_SCHEMA, before=batch_id).unionByName(
-            new.where(F.col("site_id").isNotNull()).select(
-                "site_id",
-                F.col("first_ts").alias("session_start"),
-                F.col("first_ts").alias("session_end"),
-                F.lit(1).cast("bigint").alias("incidents"),
-            )
-        )
-        w = Window.partitionBy("site_id").orderBy("session_start", "session_end")
-        reach = F.max(F.unix_micros("session_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-        starts = F.when(reach.isNull() | (F.unix_micros("session_start") - reach > self.gap * 1_000_000), 1).otherwise(0)
-        grouped = events.withColumn("__new", starts).withColumn(
-            "__s", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-        sessions = grouped.groupBy("site_id", "__s").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("incidents").cast("bigint").alias("incidents"),
-        ).crossJoin(F.broadcast(self.clock.read(batch_id)))
-        ends_before = F.unix_micros("session_end") + self.gap * 1_000_000 < F.unix_micros("horizon")
-        cols = ["site_id", "session_start", "session_end", "incidents"]
-        self.closed.write(sessions.where(ends_before & (F.col("incidents") >= self.min_incidents)).select(*cols), batch_id)
-        self.open.write(sessions.where(~ends_before).select(*cols), batch_id)
-
-    def sessions(self) -> DataFrame:
-        """Every session of ``min_incidents`` or more: those closed so far, plus the ones
-        still open when the available input ended (closed by the end of input)."""
-        still_open = self.open.read_latest(SESSION_SCHEMA).where(F.col("incidents") >= self.min_incidents)
-        return self.closed.read_all(SESSION_SCHEMA).unionByName(still_open)
-
-
-def run_alarm_sessions(spark: SparkSession, feed: DataFrame, out_dir: str) -> AlarmSessionSink:
-    """Stream the feed through the alarm-session sink until the available input is consumed."""
-    sink = AlarmSessionSink(spark, out_dir)
-    query = (
-        feed.select("incident_id", "site_id", "date_id", "load_ts")
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return sink
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.write(first_arrivals(batch).withColumnRenamed("first_ts", "load_ts"), batch_id)
+
+    _run_batches(feed, sink, out_dir)
+    return alarm_sessions(first_arrivals(log.read_all(ARRIVAL_SCHEMA)))
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -224,9 +137,10 @@ def alarm_sessions(first_arrivals: DataFrame, gap_hours: int = 6, min_incidents:
     by the calendar), and session ids come from the latest session start at or
     before each arrival.
     """
-    gap = gap_hours * 3600
-    a = first_arrivals.where(F.col("site_id").isNotNull()).withColumn("__t", F.unix_micros("first_ts") / 1_000_000.0)
-    a = a.withColumn("__block", F.floor(F.col("__t") / (block_hours * 3600)).cast("bigint"))
+    hour = 3_600_000_000
+    gap = gap_hours * hour
+    a = first_arrivals.where(F.col("site_id").isNotNull()).withColumn("__t", F.unix_micros("first_ts"))
+    a = a.withColumn("__block", F.floor(F.col("__t") / (block_hours * hour)).cast("bigint"))
     in_block = Window.partitionBy("site_id", "__block").orderBy("__t", "incident_id")
     a = a.withColumn("__prev", F.lag("__t").over(in_block))
     blocks = a.groupBy("site_id", "__block").agg(F.max("__t").alias("__last"))

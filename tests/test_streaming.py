@@ -22,6 +22,7 @@ from kpiloom.streaming.monitors import (
     hourly_incident_partials,
     hourly_rows,
     late_records,
+    run_alarm_sessions,
     run_hourly_arrivals,
     run_late_records,
 )
@@ -187,23 +188,26 @@ def test_batch_alarm_sessions_match_brute_force(spark, sf001):
     assert _as_tuples(got) == _brute_force_sessions(fact.toPandas())
 
 
-def test_streamed_alarm_sessions_close_once_and_survive_restart(spark, sf0001, split_feed):
-    from kpiloom.streaming.monitors import SESSION_SCHEMA, run_alarm_sessions
-
+def test_streamed_alarm_sessions_survive_restart_and_files_in_reverse(spark, sf0001, split_feed):
     folder, parts = split_feed
-    for i in range(4):
-        if not os.path.exists(os.path.join(folder, "feed", f"part-{i}.parquet")):
-            _write_part(parts[i], folder, i)
-    out = tempfile.mkdtemp(prefix="kpiloom-storms-")
-    feed = os.path.join(folder, "feed")
-    sink = run_alarm_sessions(spark, incident_feed(spark, feed, max_files_per_trigger=2), out)
-    # Stopped after the available input; started again on the same folder, nothing is redone.
-    sink = run_alarm_sessions(spark, incident_feed(spark, feed, max_files_per_trigger=2), out)
-    closed = sink.closed.read_all(SESSION_SCHEMA).toPandas()
-    assert len(closed) > 0
-    assert not closed.duplicated(["site_id", "session_start"]).any()
-    got = sink.sessions().toPandas()
-    assert _as_tuples(got) == _brute_force_sessions(Tables(spark, sf0001).fact_incident.toPandas())
+    late_feed, out = tempfile.mkdtemp(prefix="kpiloom-reverse-"), tempfile.mkdtemp(prefix="kpiloom-storms-")
+    for i in (3, 2, 1, 0):  # one file a run, the newest first; each run resumes on the same folder
+        _write_part(parts[i], late_feed, i)
+        sessions = run_alarm_sessions(spark, incident_feed(spark, os.path.join(late_feed, "feed"), max_files_per_trigger=1), out)
+    # Started once more without a new file, nothing is redone.
+    again = run_alarm_sessions(spark, incident_feed(spark, os.path.join(late_feed, "feed")), out).toPandas()
+    got = sessions.toPandas()
+    assert not got.duplicated(["site_id", "session_start"]).any()
+    assert _as_tuples(got) == _as_tuples(again) == _brute_force_sessions(Tables(spark, sf0001).fact_incident.toPandas())
+
+
+def test_alarm_sessions_of_one_hot_site(spark):
+    # Minutes of arrival at one site: a gap of exactly six hours joins, one microsecond more doesn't.
+    micros = [0, 5, 10, 370, 371, 731, 2000, 2001, 4000, 4001, 4002]
+    times = [m * 60_000_000 + (1 if m >= 731 else 0) for m in micros]
+    rows = spark.createDataFrame(list(enumerate(times)), "incident_id long, t long").select("incident_id", F.lit(7).cast("bigint").alias("site_id"), F.timestamp_micros("t").alias("first_ts"))
+    found = alarm_sessions(rows).select(F.unix_micros("session_start"), F.unix_micros("session_end"), "incidents").collect()
+    assert sorted(map(tuple, found)) == [(0, 371 * 60_000_000, 5), (4000 * 60_000_000 + 1, 4002 * 60_000_000 + 1, 3)]
 
 
 def test_monitors_lose_nothing_when_files_arrive_in_reverse(spark, sf0001, split_feed):
