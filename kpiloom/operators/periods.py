@@ -9,6 +9,7 @@ number of rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,24 @@ def filter_date_range(df: DataFrame, date_column: str, start, end) -> DataFrame:
     return df.where(day.between(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end)))))
 
 
+def in_months(flat: DataFrame, start, end) -> DataFrame:
+    """Rows of the flat incident view dated from ``start`` to ``end``, both included.
+
+    The filter names the months as well, so a view that was written by month is read for those months only.
+    """
+    months = F.col("year_month").isNull() | F.col("year_month").between(str(start)[:7], str(end)[:7])
+    return filter_date_range(flat.where(months), "date", start, end)
+
+
+def latest_windows(flat: DataFrame, days: int) -> tuple[DataFrame, str | None]:
+    """The rows of the latest two windows of ``days`` days in a flat view written by month, and the latest date."""
+    month = flat.agg(F.max("year_month")).first()[0]
+    latest = flat.where(F.col("year_month") == month).agg(F.max("date")).first()[0] if month else None
+    if latest is None:
+        return flat.limit(0), None
+    return in_months(flat, latest - dt.timedelta(days=2 * days - 1), latest), str(latest)
+
+
 def period_aggregate(df: DataFrame, aggregation: str, column: str | None, date_column: str, start, end) -> DataFrame:
     """One row ``value``: ``aggregation`` (sum, avg, count, min, max) of ``column`` over a date range.
 

@@ -12,7 +12,10 @@ from kpiloom.functions.rules import lower_is_better_grade, normalized_label, yes
 from kpiloom.model import TELECOM
 from kpiloom.operators.kpis import kpi_table, kpi_values
 from kpiloom.operators.periods import (
+    filter_date_range,
+    in_months,
     kpi_series,
+    latest_windows,
     reporting_period,
     rolling_rate_comparison,
     week_start,
@@ -108,13 +111,14 @@ def incident_breach_rate_in_range(
     base_dir: str,
     start_date: str | dt.date = "2025-01-01",
     end_date: str | dt.date = "2025-03-31",
+    flat: DataFrame | None = None,
 ) -> DataFrame:
     """Incidents, breach rate and resolution time between two dates, both included.
 
-    The bounds are literals, so the filter reaches the scan and prunes date partitions.
+    With ``flat``, a view written by ``write_flat_view``, only the months in question are read; without it, the whole feed.
     """
     lo, hi = F.to_date(F.lit(str(start_date))), F.to_date(F.lit(str(end_date)))
-    rows = flat_view(spark, base_dir).where(F.col("date").between(lo, hi))
+    rows = filter_date_range(flat_view(spark, base_dir), "date", start_date, end_date) if flat is None else in_months(flat, start_date, end_date)
     return rows.agg(
         F.count(F.lit(1)).alias("incidents"),
         F.avg("sla_breach_flag").alias("breach_rate"),
@@ -179,26 +183,31 @@ def monthly_circle_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi_table(flat_view(spark, base_dir), telecom(spark, base_dir), by=["year_month", "circle"], kpis=kpis)
 
 
-def _single_comparison(spark: SparkSession, base_dir: str, kpi: str) -> DataFrame:
-    cmp = window_comparison(flat_view(spark, base_dir), telecom(spark, base_dir), days=7, kpis=[kpi])
+def _latest_rows(spark: SparkSession, base_dir: str, flat: DataFrame | None) -> tuple[DataFrame, str | None]:
+    """What a seven-day comparison reads: the last months of a view written by ``write_flat_view``, or without one the whole feed."""
+    return (flat_view(spark, base_dir), None) if flat is None else latest_windows(flat, 7)
+
+
+def _single_comparison(spark: SparkSession, base_dir: str, kpi: str, flat: DataFrame | None) -> DataFrame:
+    rows, latest = _latest_rows(spark, base_dir, flat)
+    cmp = window_comparison(rows, telecom(spark, base_dir), days=7, kpis=[kpi], as_of=latest)
     return cmp.select("window", "current", "previous", "change_pct", "direction")
 
 
-def breach_rate_7day_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def breach_rate_7day_comparison(spark: SparkSession, base_dir: str, flat: DataFrame | None = None) -> DataFrame:
     """Breach rate of the latest seven days in the data against the seven before."""
-    return _single_comparison(spark, base_dir, "sla_breach_rate")
+    return _single_comparison(spark, base_dir, "sla_breach_rate", flat)
 
 
-def incident_count_7day_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def incident_count_7day_comparison(spark: SparkSession, base_dir: str, flat: DataFrame | None = None) -> DataFrame:
     """Incident count of the latest seven days against the seven before."""
-    return _single_comparison(spark, base_dir, "incident_count")
+    return _single_comparison(spark, base_dir, "incident_count", flat)
 
 
-def zone_breach_rate_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def zone_breach_rate_comparison(spark: SparkSession, base_dir: str, flat: DataFrame | None = None) -> DataFrame:
     """Seven-day breach rate comparison per zone, all zones over the same dates."""
-    cmp = window_comparison(
-        flat_view(spark, base_dir), telecom(spark, base_dir), days=7, kpis=["sla_breach_rate"], by=["zone"]
-    )
+    rows, latest = _latest_rows(spark, base_dir, flat)
+    cmp = window_comparison(rows, telecom(spark, base_dir), days=7, kpis=["sla_breach_rate"], by=["zone"], as_of=latest)
     return cmp.select("zone", "current", "previous", "change_pct", "direction")
 
 

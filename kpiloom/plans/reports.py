@@ -63,6 +63,13 @@ def kpi_reconciliation_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.reconciliation_gate(R.reconcile(t.kpi_expectations, facts(spark, base_dir)), t.kpi_model)
 
 
+def released_kpi_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI values with display text and grade, of those projects only whose expected figures all reconcile."""
+    t, known = Tables(spark, base_dir), facts(spark, base_dir)
+    gate = R.reconciliation_gate(R.reconcile(t.kpi_expectations, known), t.kpi_model)
+    return R.withhold_closed(known, gate).select("project", "metric", "value", "display_value", "status")
+
+
 def _telecom_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     model = load_model(spark, base_dir)
     values = kpi_values(flat_view(spark, base_dir), model.project(TELECOM)).withColumn("project", F.lit(TELECOM))
