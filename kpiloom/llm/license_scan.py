@@ -2,8 +2,9 @@
 
 MinHash bands over overlapping windows of words find the templates that a window may
 hold; exact containment of the template's shingles then decides. A window is as long as the template and
-moves by a quarter of it, so one window always covers most of an occurrence: it shares at least 0.6 of all shingles with the
-template, and is found by a band with a chance above 0.9999. Only windows with neighbouring shingles of some
+moves by a quarter of it, so one window always covers most of an occurrence: even of a notice that was edited up to the limit it shares at
+least half of all shingles with the template, and is found by a band with a chance above 0.9999. Containment is measured with a step more at
+both ends, which takes in the whole notice wherever it starts. Only windows with neighbouring shingles of some
 template are hashed; the others can't hold one. Everything runs in the JVM.
 """
 
@@ -16,8 +17,8 @@ from kpiloom.sources.tables import read_table
 
 #: Words in a shingle; short notices have few words, so pairs are used.
 SHINGLE = 2
-#: A window of likeness 0.6 shares no band with a chance of (1 - 0.6 ** 2) ** 24, about 1 in 45,000.
-BANDS, ROWS = 24, 2
+#: A window of likeness 0.51 shares no band with a chance of (1 - 0.51 ** 2) ** 36, about 1 in 50,000.
+BANDS, ROWS = 36, 2
 CONTAINED = 0.8
 
 #: Short notices of common licences, as they stand in files and on pages.
@@ -35,6 +36,11 @@ TEMPLATES = (
 )
 
 
+def _step(size: int) -> int:
+    """Words between the starts of neighbouring windows of ``size`` words."""
+    return max(1, size // 4)
+
+
 def _words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; full stops inside version numbers and hyphens stay."""
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.\-]+|\.(?!\p{N})", " ")), " +")
@@ -71,7 +77,7 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """Finds the templates in whole documents.
 
     Returns a row for each document and template found in it: doc_id, license, template_id, first_word (of
-    the best window, from 0), containment (share of the template's shingles in the window) and windows (how
+    the best window, from 0), containment (share of the template's shingles in the window and a step around it) and windows (how
     many held it). Null or empty texts hold none. ``templates`` (see ``templates_table``) is small: its lengths and shingles are collected.
     """
     known = templates.select("template_words", "template_shingles").collect()
@@ -89,22 +95,27 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
 
     def starts(size: int) -> Column:
         """Window starts, every quarter window, of the windows with a hit."""
-        step = max(1, size // 4)
+        step = _step(size)
         near = F.transform("hits", lambda at: F.transform(F.sequence(F.lit(0), F.lit((size - 2) // step)), lambda back: F.greatest(F.lit(0), (F.floor(at / step) - back).cast("int") * step)))
-        return F.transform(F.array_distinct(F.flatten(near)), lambda at: F.struct(at.cast("int").alias("first_word"), F.lit(size).alias("size")))
+        return F.transform(F.array_distinct(F.flatten(near)), lambda at: F.struct(at.cast("int").alias("first_word"), F.lit(size).alias("size"), F.least(at, F.lit(step)).cast("int").alias("lead"), F.lit(step).alias("step")))
 
     # A filter before this point would be pushed down to the text and hash all of it again.
     windows = marked.select("doc_id", "shingles", F.explode_outer(F.concat(*(starts(size) for size in sizes))).alias("window")).where("window is not null")
-    windows = windows.select("doc_id", F.col("window.first_word").alias("first_word"), F.col("window.size").alias("size"), F.array_distinct(F.slice("shingles", F.col("window.first_word") + 1, F.col("window.size") - 1)).alias("held"))
+    around = F.expr("slice(shingles, window.first_word - window.lead + 1, window.lead + window.size - 1 + window.step)")
+    windows = windows.select("doc_id", "window.first_word", "window.size", "window.lead", around.alias("around")).withColumn("held", F.expr("array_distinct(slice(around, lead + 1, size - 1))"))
     keyed = _with_band_keys(windows, "held")
     by_key = _with_band_keys(templates, "template_shingles")
     found = keyed.join(by_key, (keyed["key"] == by_key["key"]) & (keyed["size"] == by_key["template_words"]))
-    share = F.size(F.array_intersect("template_shingles", "held")) / F.size("template_shingles")
+
+    def share(held: str) -> Column:
+        return F.size(F.array_intersect("template_shingles", held)) / F.size("template_shingles")
+
     return (
-        found.withColumn("containment", share)
+        found.withColumn("containment", share("around"))
         .where(F.col("containment") >= CONTAINED)
+        .withColumn("inside", share("held"))
         .groupBy("doc_id", "license", "template_id")
-        .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("back"))).alias("best"), F.count_distinct("first_word").alias("windows"))
+        .agg(F.max(F.struct("containment", "inside", (-F.col("first_word")).alias("back"))).alias("best"), F.count_distinct("first_word").alias("windows"))
         .select("doc_id", "license", "template_id", (-F.col("best.back")).alias("first_word"), F.col("best.containment").alias("containment"), "windows")
     )
 

@@ -176,6 +176,17 @@ def test_licenses_are_found_at_any_offset(spark, docs, no_docs):
     assert license_scan.scan_licenses(docs, templates).isEmpty() and license_scan.scan_licenses(no_docs, templates).isEmpty()
 
 
+def test_edited_licenses_are_found_at_every_offset(spark):
+    edits = [("this software", "this program"), ("Source Code Form", "Source Text Form"), ("work is licensed under the GNU", "work was licensed under the GNU")]
+    notices = [(name, text.replace(old, new)) for old, new in edits for name, text in license_scan.TEMPLATES if old in text]
+    assert len(notices) == len(edits)
+    rows = [(i, f"{prose(i, i // 3)} {notices[i % 3][1]} {prose(i + 50, 30)}", notices[i % 3][0]) for i in range(72)]
+    planted = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    found = license_scan.scan_licenses(planted, license_scan.templates_table(spark)).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(i, name) for i, _, name in rows}
+    assert all(abs(r["first_word"] - r["doc_id"] // 3) <= 3 for r in found)
+
+
 def test_pieces_round_trip(docs, no_docs):
     model = tokenizer_file(piece_tokenizer.MODEL)
     back = {r["doc_id"]: r["text"] for r in piece_tokenizer.decoded(piece_tokenizer.encoded(docs, model), model).collect()}
