@@ -3,8 +3,9 @@
 Each document gets two histograms: how its characters fall into classes, and how
 often it uses each common word, with all other words as one more class. Both are compared, by
 Jensen-Shannon distance, with the mean histograms of all documents of that
-language that pass the plain repetition and length rules. Short documents are too
-noisy for either comparison and are judged by the plain rules alone.
+language that pass the plain repetition and length rules. The fewer words a document
+has, the further chance alone takes its word histogram from its language's, so
+short ones may lie further away.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other_ascii",
 
 #: Largest distance from the language's histogram that still passes, and the words a document needs to be compared.
 MAX_CLASS_DISTANCE, MIN_CLASS_WORDS = 0.3, 50
-MAX_WORD_DISTANCE, MIN_WORD_COUNT = 0.3, 200
+MAX_WORD_DISTANCE, MIN_WORD_COUNT = 0.3, 50
+#: Below so many words the limit of the word distance grows. Chance adds about 3.6 / n to the square of the distance of n words
+#: (20 common words in use); half of that is allowed for, since with all of it short texts without any common word would pass.
+LONG_TEXT_WORDS, WORD_NOISE = 200, 1.8
 
 BASE = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -124,6 +128,12 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.when(divergence < 0, F.lit(0.0)).otherwise(divergence))
 
 
+def max_word_distance(n_words: Column) -> Column:
+    """The largest word distance that passes in a document of ``n_words`` words."""
+    noise = WORD_NOISE * (1 / F.least(n_words, F.lit(LONG_TEXT_WORDS)) - 1 / LONG_TEXT_WORDS)
+    return F.sqrt(MAX_WORD_DISTANCE**2 + noise)
+
+
 def divergence_rules(documents: DataFrame) -> DataFrame:
     """Judges every document by repetition, length and how far its make-up is from its language's.
 
@@ -149,7 +159,7 @@ def divergence_rules(documents: DataFrame) -> DataFrame:
             "word_distance": F.when(F.col("n_words") >= MIN_WORD_COUNT, jensen_shannon(F.col("common"), F.col("common_reference"))),
         }
     )
-    diverges = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+    diverges = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | F.coalesce(F.col("word_distance") > max_word_distance(F.col("n_words")), F.lit(False))
     return compared.select("doc_id", *(c.split()[0] for c in BASE.split(", ")), "base_failed", (~F.col("base_failed") & ~diverges).alias("kept"), "class_distance", "word_distance")
 
 

@@ -131,6 +131,26 @@ def test_quality_rules_count_like_brute_force(docs, no_docs):
     assert divergence_rules(no_docs).isEmpty()
 
 
+def test_short_menus_diverge_and_short_prose_does_not(spark):
+    common = "the of and to a in is that it for was on are as with be at by this from".split()
+    weights = [1 / (place + 1) for place in range(len(common))]
+
+    def text(seed: int, n: int, share: float, between: str) -> str:
+        """Made-up words, of which about ``share`` are common ones, the first of them most often."""
+        rng = random.Random(seed)
+        return between.join(rng.choices(common, weights)[0] if rng.random() < share else "".join(rng.choices("aeionrstlh", k=7)) for _ in range(n))
+
+    sizes = [50, 60, 80, 110, 150, 199]
+    long = [text(i, 500, 0.4, " ") for i in range(100)]
+    clean = [text(100 + i, sizes[i % 6], 0.4, " ") for i in range(60)]
+    menus = [text(200 + i, sizes[i % 6] // 2 + 1, 0.0, " | ") for i in range(12)]  # each bar counts as a word
+    rows = [(i, body, "en") for i, body in enumerate(long + clean + menus)]
+    found = {r["doc_id"]: r for r in divergence_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert all(found[i]["kept"] for i in range(160))
+    assert not any(found[i]["kept"] for i in range(160, 172))
+
+
 def test_toxic_words_are_learned_and_empty_texts_scored(spark, docs):
     insults = ["vilecur", "grimlout", "dungpate"]  # made up for the test
     texts, labels = [], []
