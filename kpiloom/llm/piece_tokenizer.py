@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +97,12 @@ class PieceTokenizer:
             found = self.known[word] = self._best(word)
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, without the space that encoding puts in front."""
-        return b"".join([self.texts[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the space that encoding puts in front; a null list has an empty one."""
+        starts = ids.offsets.to_numpy()
+        own = ids.values.slice(starts[0], starts[-1] - starts[0])  # the values of a slice are those of the whole array
+        pieces = pa.ListArray.from_arrays(pa.array(starts - starts[0]), pa.array(self.texts, pa.binary()).take(own))
+        return [text.decode("utf-8", "replace").removeprefix(" ") for text in pc.binary_join(pieces, b"").to_pylist()]
 
 
 def encoded(documents: DataFrame, model_file: str) -> DataFrame:
@@ -117,7 +121,7 @@ def encoded(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def decoded(tokens: DataFrame, model_file: str) -> DataFrame:
-    """doc_id and the text of every row of ids; null ids give an empty text."""
+    """doc_id, ids and the text of every row of ids; null ids give an empty text."""
     with open(model_file, "rb") as file:
         model = file.read()
 
@@ -126,13 +130,14 @@ def decoded(tokens: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([tokenizer.decode(ids or []) for ids in part.column("ids").to_pylist()], pa.string())], names=["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(tokenizer.decode(part.column("ids")), pa.string())], names=["doc_id", "ids", "text"])
 
     doc_id = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(run, f"doc_id {doc_id}, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(run, f"doc_id {doc_id}, ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's piece ids and how many there are."""
-    tokens = encoded(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    return tokens.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    """Every document's piece ids, how many there are, and the text that they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    pieces = decoded(encoded(read_table(spark, sf_dir, "documents"), model_file), model_file)
+    return pieces.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")

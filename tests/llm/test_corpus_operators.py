@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from kpiloom.llm import license_scan, near_duplicates, packing, piece_tokenizer, revisits, rule_ensemble, scaled_sketch, toxicity, url_filter
 from kpiloom.llm.divergence_rules import divergence_rules
+from kpiloom.sources.tables import read_table
 
 WORDS = "the of and river stone garden winter market silver window paper engine forest ladder copper signal morning harbour".split()
 
@@ -214,6 +215,13 @@ def test_pieces_round_trip(docs, no_docs):
     assert piece_tokenizer.encoded(no_docs, model).isEmpty()
 
 
+def test_document_pieces_decode_to_their_document(spark, sf0001):
+    texts = {r["doc_id"]: r["text"] or "" for r in read_table(spark, sf0001, "documents").collect()}
+    rows = piece_tokenizer.document_pieces(spark, sf0001).collect()
+    assert len(rows) == len(texts) and {r["doc_id"]: r["text"] for r in rows} == texts
+    assert all(r["n_pieces"] == len(r["ids"]) for r in rows)
+
+
 def test_best_pieces_beat_every_other_segmentation():
     with open(tokenizer_file(piece_tokenizer.MODEL), "rb") as file:
         tokenizer = piece_tokenizer.PieceTokenizer(file.read())
