@@ -10,7 +10,7 @@ template are hashed; the others can't hold one. Everything runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.sources.tables import read_table
@@ -33,6 +33,14 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
 )
 
 
@@ -73,14 +81,27 @@ def templates_table(spark: SparkSession, templates: tuple[tuple[str, str], ...]
     return _with_shingles(rows, "template").select("template_id", "license", F.size("words").alias("template_words"), F.array_distinct("shingles").alias("template_shingles"))
 
 
+def _families(known: list[Row]) -> dict[int, int]:
+    """For each template_id the lowest one among the templates whose wording is so alike that one place may hold them all."""
+    family = {row["template_id"]: row["template_id"] for row in known}
+    for one in known:
+        for other in known:
+            shared = len(set(one["template_shingles"]) & set(other["template_shingles"]))
+            if shared >= (2 * CONTAINED - 1) * min(len(one["template_shingles"]), len(other["template_shingles"])):
+                low, high = sorted((family[one["template_id"]], family[other["template_id"]]))
+                family = {i: low if of == high else of for i, of in family.items()}
+    return family
+
+
 def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """Finds the templates in whole documents.
 
     Returns a row for each document and template found in it: doc_id, license, template_id, first_word (of
     the best window, from 0), containment (share of the template's shingles in the window and a step around it) and windows (how
-    many held it). Null or empty texts hold none. ``templates`` (see ``templates_table``) is small: its lengths and shingles are collected.
+    many held it). Null or empty texts hold none. Where templates of like wording fit one place,
+    only the one with the highest containment counts. ``templates`` (see ``templates_table``) is small: its lengths and shingles are collected.
     """
-    known = templates.select("template_words", "template_shingles").collect()
+    known = templates.select("template_id", "template_words", "template_shingles").collect()
     if not known:
         return documents.limit(0).select("doc_id", *(F.lit(None).cast(kind).alias(name) for name, kind in (("license", "string"), ("template_id", "int"), ("first_word", "int"), ("containment", "double"), ("windows", "long"))))
     vocabulary = sorted({shingle for row in known for shingle in row["template_shingles"]})
@@ -110,10 +131,23 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     def share(held: str) -> Column:
         return F.size(F.array_intersect("template_shingles", held)) / F.size("template_shingles")
 
+    families, words = _families(known), {row["template_id"]: row["template_words"] for row in known}
+    family = F.create_map(*(F.lit(i) for pair in families.items() for i in pair))[F.col("template_id")]
+    family_words = F.create_map(*(F.lit(i) for template, of in families.items() for i in (template, words[of])))[F.col("template_id")]
+
+    def best_near(*parts: str) -> Column:
+        """The highest containment of windows that start up to half a window away."""
+        return F.max("containment").over(Window.partitionBy("doc_id", *parts).orderBy("place").rangeBetween(-50, 50))
+
     return (
         found.withColumn("containment", share("around"))
         .where(F.col("containment") >= CONTAINED)
         .withColumn("inside", share("held"))
+        .select("doc_id", "license", "template_id", "first_word", "containment", "inside", family.alias("family"), F.floor(100 * F.col("first_word") / family_words).alias("place"))
+        .distinct()
+        .withColumn("own_best", best_near("family", "template_id"))
+        .withColumn("family_best", best_near("family"))
+        .where("own_best >= family_best")
         .groupBy("doc_id", "license", "template_id")
         .agg(F.max(F.struct("containment", "inside", (-F.col("first_word")).alias("back"))).alias("best"), F.count_distinct("first_word").alias("windows"))
         .select("doc_id", "license", "template_id", (-F.col("best.back")).alias("first_word"), F.col("best.containment").alias("containment"), "windows")

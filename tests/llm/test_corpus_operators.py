@@ -198,7 +198,7 @@ def test_licenses_are_found_at_any_offset(spark, docs, no_docs):
 
 
 def test_edited_licenses_are_found_at_every_offset(spark):
-    edits = [("this software", "this program"), ("Source Code Form", "Source Text Form"), ("work is licensed under the GNU", "work was licensed under the GNU")]
+    edits = [("a copy of this software", "a copy of this program"), ("Source Code Form", "Source Text Form"), ("work is licensed under the GNU", "work was licensed under the GNU")]
     notices = [(name, text.replace(old, new)) for old, new in edits for name, text in license_scan.TEMPLATES if old in text]
     assert len(notices) == len(edits)
     rows = [(i, f"{prose(i, i // 3)} {notices[i % 3][1]} {prose(i + 50, 30)}", notices[i % 3][0]) for i in range(72)]
@@ -208,6 +208,16 @@ def test_edited_licenses_are_found_at_every_offset(spark):
     assert all(abs(r["first_word"] - r["doc_id"] // 3) <= 3 for r in found)
 
 
+def test_like_licenses_are_told_apart_by_place(spark):
+    texts = dict(reversed(license_scan.TEMPLATES))
+    terms = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    lesser = terms.replace("General", "Lesser General")
+    cases = [({"LGPL"}, lesser), ({"GPL-3.0"}, terms), ({"GPL-3.0", "LGPL"}, f"{terms} {lesser}"), ({"GPL-3.0", "LGPL"}, f"{lesser} {prose(1, 400)} {terms}"), ({"ISC"}, texts["ISC"]), ({"CC-BY-SA-4.0"}, texts["CC-BY-SA-4.0"])]
+    rows = [(i, f"{prose(i, i // 6 * 7 + 300 * (i % 2))} {cases[i % 6][1]} {prose(i + 50, 30)}") for i in range(36)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.templates_table(spark)).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(i, name) for i, _ in rows for name in cases[i % 6][0]}
+
+
 def test_pieces_round_trip(docs, no_docs):
     model = tokenizer_file(piece_tokenizer.MODEL)
     back = {r["doc_id"]: r["text"] for r in piece_tokenizer.decoded(piece_tokenizer.encoded(docs, model), model).collect()}
