@@ -10,6 +10,7 @@ Documents get a rank among those of equal length and look up where the plan puts
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -128,11 +129,14 @@ class WordTokenizer:
     """Token ids of whole texts, for a tokenizer that never joins characters across white space.
 
     Each distinct word is encoded once; A-Z count as lower case and a full stop or comma after a letter stands alone.
+    Texts for which that doesn't hold, because they spell out a special token or have a letter whose lower case is two characters, are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_str(definition)
+        self.unsplit = "|".join(re.escape(token) for token in ["\u0130", *(token.content for token in self.whole.get_added_tokens_decoder().values())])
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
 
@@ -156,7 +160,15 @@ class WordTokenizer:
                 self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
         return [self.known[word] for word in words]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        ids, starts = self._encode_words(texts)
+        found = [ids[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        for at in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, self.unsplit), False)).to_pylist():
+            found[at] = np.array(self.whole.encode(texts[at].as_py(), add_special_tokens=False).ids, np.uint32)
+        return found
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin."""
         words = words_of(texts)
         lower = pc.ascii_lower(words.distinct)
@@ -186,8 +198,7 @@ def tokenized(documents: DataFrame, vocabulary_file: str, end: int = END) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         for batch in slices(batches, "text", TEXT_BYTES):
-            ids, starts = tokenizer.encode(batch.column("text"))
-            own = [np.append(ids[a:b], end).astype(kind) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            own = [np.append(ids, end).astype(kind) for ids in tokenizer.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(map(len, own)), pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()

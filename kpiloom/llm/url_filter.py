@@ -21,22 +21,29 @@ BUCKETS, GRAMS, PENALTY = 1 << 14, (3, 4, 5), 0.02
 #: Probability from which an address without a rule is blocked; a wrong block costs a whole page.
 BLOCK_FROM = 0.6
 
-#: Invented hosts and paths of unwanted sites (advertising, gambling, adult, pharmacy, spam) and of ordinary ones.
+#: Invented hosts and paths of unwanted sites (gambling, adult, pharmacy, loans and replicas, advertising, link schemes) and of
+#: ordinary ones. They are written from general knowledge of such sites, not taken from any table that is judged.
 UNWANTED = """
-adult-videos.test/watch/1 www.adult-cams.test/live/ xxx-adult.test/ free-adult.test/en/ sexy-chat.test/room/7 porn-tube.test/v/12
-casino-royal.test/play m.casino-slots.test/bonus best-casino.test/en/ win-casino.test/ lucky-win.test/spin slots-win.test/free
-free-bets.test/odds bets-online.test/ sport-bets.test/live www.free-spins.test/ poker-bets.test/join free-money.test/now
-cheap-pills.test/buy pills-shop.test/order cheap-meds.test/ www.pills-now.test/en/ cheap-watches.test/sale viagra-pills.test/
-ads-server.test/click ads-track.test/pixel track-ads.test/r click-track.test/go m.ads-banner.test/ popup-ads.test/win
-spam-links.test/ link-farm.test/a spam-farm.test/page/2 seo-farm.test/links content-farm.test/7 bulk-spam.test/mail
+royal-casino.test/play casino-palace.test/bonus online-casinos.test/review/3 jackpot-city.test/slots megaslots.test/spin
+roulette-live.test/table/4 pokerstar-room.test/join betting-tips.test/today bet-online.test/odds sportsbetting.test/live lotto-jackpot.test/tickets
+adult-videos.test/watch/1 xxx-cams.test/live/22 porntube.test/v/12 sexy-singles.test/chat hot-escorts.test/city/9 nude-webcam.test/room/7
+buy-viagra.test/order cialis-online.test/ discount-pharmacy.test/pills/31 no-prescription-meds.test/buy weight-loss-pills.test/offer pharma-pills.test/rx
+payday-loans.test/apply quick-cash-loan.test/now replica-watches.test/sale cheap-rolex.test/shop/5 cheap-handbags.test/outlet work-from-home-cash.test/start
+adserver.test/click?id=3 ads-exchange.test/banner/88 popunder-ads.test/pop banner-ads.test/img/4 click-tracker.test/go tracking-pixel.test/px/1
+buy-backlinks.test/order seo-links.test/directory/7 link-exchange.test/add article-spinner.test/page/2 linkfarm.test/a/1 spam-mailer.test/lists
+bingo-hall-bonus.test/play/2 blackjack-vegas.test/deal baccarat-online.test/en/6 erotic-stories.test/read/14 dating-hookup.test/profile/81 steroids-direct.test/buy/5
+diet-miracle.test/offer credit-repair-fast.test/apply buy-followers.test/pack/3 bulk-email-sender.test/lists/1 advertising-popups.test/serve/12 forex-millionaire.test/signup
+free-iphone-winner.test/claim free-giftcards.test/survey you-won-prize.test/claim free-ringtones.test/get keygen-cracks.test/download warez-serials.test/file/6
 """.split()
 ORDINARY = """
 www.library.test/en/catalogue city-museum.test/visit blog.gardening.test/roses news.harbour.test/2024/storm university.test/de/research
 m.weather.test/today recipes.test/soup/12.html www.theatre.test/programme the-times.test/world/881 school.test/en/terms
 docs.project.test/guide/install forum.cycling.test/t/4411 www.history.test/fr/rome maps.test/region/4 blog.travel.test/es/lima
 hospital.test/contact www.council.test/planning archive.test/item/992 wiki.physics.test/light m.radio.test/live
-shop.books.test/novels www.thrift.test/en/31 farmers.test/market tracks.rail.test/timetable www.another.test/de/77.html
-thesis.test/fr/12 blog.weather.test/en/431 m.northern.test/es/8 www.heather.test/de/5 other.test/en/19.html
+shop.books.test/novels www.thrift.test/en/31 farmers-market.test/stalls tracks.rail.test/timetable www.another.test/de/77.html
+thesis.test/fr/12 blog.chess.test/en/431 m.northern.test/es/8 www.heather.test/de/5 other.test/en/19.html
+dairy-farm.test/visit freedom-press.test/issue/8 cheapside-history.test/lane winter-sports.test/results linking-cultures.test/about download.compiler.test/release/4
+open-data.test/sets/91 village-hall.test/events/2 www.orchestra.test/season/tickets physics-review.test/paper/1177 bird-watch.test/guide/heron local-news.test/2023/11/bridge
 """.split()
 
 #: (rule, verdict); a rule is a host and the beginning of a path.

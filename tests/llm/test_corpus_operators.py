@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -102,6 +103,15 @@ def test_packed_tokens_rebuild_each_document(spark, docs, no_docs):
     assert packing.packed_pieces(no_docs, tokenizer_file(packing.VOCABULARY)).isEmpty()
 
 
+def test_ids_equal_the_librarys_on_random_texts():
+    """Invented texts of parts that are easily cut in the wrong place."""
+    reference = Tokenizer.from_file(tokenizer_file(packing.VOCABULARY))
+    rng, parts = random.Random(12), ["<|endoftext|>", "<|startoftext|>", "<|end", "|>", "\u0130", "\u0130.", "a\u0130,", "Stone", "river's", "don't", ".", ",", "...", " ", "\n", "\t", "é", "漢字", "😀", "12", "|", "x_y", "\u00a0", "ß."]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(4000)]
+    found = packing.word_tokenizer(reference.to_str()).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [one.ids for one in reference.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_fingerprints_follow_shared_text(docs, no_docs):
     rows = scaled_sketch.with_next_text(docs).orderBy("doc_id").collect()
     texts = [r["text"] for r in rows]
@@ -188,6 +198,24 @@ def test_url_filter(spark):
     assert (found[3]["host"], found[3]["path"], found[0]["host"], found[2]["path"]) == ("a.net", "/x", "", "")
 
 
+def test_url_model_judges_names_it_never_saw(spark, sf0001):
+    """The judged names are invented here and share no host with the training table, which in turn holds none of the pages' hosts."""
+    unwanted = "casino-lounge.test/vip roulette-club.test/en/3 mobile-slots.test/m/9 live-webcams.test/room/2 pharmacy-meds.test/rx/5 loan-payday24.test/now ads-network.test/banner/1 backlinks-shop.test/9 replica-bags.test/sale porn-archive.test/v/3"
+    ordinary = "garden-club.test/roses mountain-guide.test/en/routes public-library.test/hours chess-school.test/lessons/3 harbour-museum.test/tickets river-council.test/plans/8 choir.test/season/4 soil-science.test/paper/17 bakery.test/bread orchard.test/visit"
+    hosts = {url.split("/")[0] for url in url_filter.UNWANTED + url_filter.ORDINARY}
+    assert not hosts & {url.split("/")[0] for url in (unwanted + " " + ordinary).split()}
+    names = {".".join(host.split(".")[:-1]) for host in hosts}
+    pages = read_table(spark, sf0001, "pages").select(F.regexp_extract("url", "://([^/?#]*)", 1).alias("host")).distinct()
+    assert not names & {".".join(row["host"].lower().split(".")[:-1]) for row in pages.collect()}
+    model = url_filter.fit_url_model(url_filter.bundled_labels(spark))
+
+    def blocked(urls: str) -> int:
+        rows = spark.createDataFrame([(i, f"http://{url}") for i, url in enumerate(urls.split())], "page_id long, url string")
+        return url_filter.filter_urls(rows, model).where("verdict = 'block'").count()
+
+    assert blocked(unwanted) >= 8 and blocked(ordinary) <= 1
+
+
 def test_licenses_are_found_at_any_offset(spark, docs, no_docs):
     rows = [(i, f"{prose(i, i)}\n{text}.\n{prose(i + 50, 30)}", name) for i, (name, text) in enumerate(license_scan.TEMPLATES * 3)]
     planted = spark.createDataFrame(rows, "doc_id long, text string, name string")
