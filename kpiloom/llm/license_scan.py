@@ -125,7 +125,7 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     around = F.expr("slice(shingles, window.first_word - window.lead + 1, window.lead + window.size - 1 + window.step)")
     windows = windows.select("doc_id", "window.first_word", "window.size", "window.lead", around.alias("around")).withColumn("held", F.expr("array_distinct(slice(around, lead + 1, size - 1))"))
     keyed = _with_band_keys(windows, "held")
-    by_key = _with_band_keys(templates, "template_shingles")
+    by_key = F.broadcast(_with_band_keys(templates, "template_shingles"))  # BANDS rows a template, and all templates were collected above
     found = keyed.join(by_key, (keyed["key"] == by_key["key"]) & (keyed["size"] == by_key["template_words"]))
 
     def share(held: str) -> Column:
