@@ -66,6 +66,8 @@ class ProjectSettings:
     dimensions: tuple[str, ...]
     version: str = "1.0"
     currency_symbol: str = "₹"
+    #: Columns that formulas may sum; None allows all of the data.
+    measures: tuple[str, ...] | None = None
 
 
 # Settings of the two shipped projects: the time axis, the row grain and the

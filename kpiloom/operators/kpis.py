@@ -126,11 +126,12 @@ def plan_kpis(project: Project, schema: StructType, kpis: list[str] | None = Non
     def operand(name: str, stack: tuple[str, ...]) -> Column:
         if name == project.settings.grain:
             return F.col(need_cnt(name.lower())).cast("double")
-        other = project.kpi(name)
+        measures = project.settings.measures
+        other = None if measures and name in measures else project.kpi(name)
         if other is not None:
             return resolve(other, stack)[0].cast("double")
         column = name.lower()
-        if column not in types:
+        if column not in types or (measures is not None and name not in measures):
             raise ModelError(f"operand '{name}' is neither a KPI nor a column")
         return F.col(need_sum(column)).cast("double")
 

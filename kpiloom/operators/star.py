@@ -35,9 +35,9 @@ FLAT_COLUMNS = DATE_COLUMNS + SITE_COLUMNS + VENDOR_COLUMNS + INCIDENT_COLUMNS
 
 
 def flat_incident_view(
-    current: DataFrame, dim_date: DataFrame, dim_site: DataFrame, dim_vendortechnology: DataFrame
+    current: DataFrame, dim_date: DataFrame, dim_site: DataFrame, dim_vendortechnology: DataFrame, keep: list[str] | None = None
 ) -> DataFrame:
-    """Inner-join current incidents to date, site and vendor-technology.
+    """Inner-join current incidents to date, site and vendor-technology. ``keep`` names further incident columns to pass on.
 
     An incident with a NULL or unknown key drops out; a dimension key held by two
     rows yields the incident twice. Join strategy is left to Spark: the calendar
@@ -46,13 +46,13 @@ def flat_incident_view(
     measured size allows it and otherwise shuffled, with adaptive execution
     splitting the hub site's oversized partition.
     """
-    fact = current.withColumn("sla_breach_flag", yes_flag(F.col("sla_breach"))).drop("sla_breach", "load_ts")
+    fact = current.withColumn("sla_breach_flag", yes_flag(F.col("sla_breach"))).drop("sla_breach")
     joined = (
         fact.join(dim_date.select(*DATE_COLUMNS), "date_id")
         .join(dim_site.select(*SITE_COLUMNS), "site_id")
         .join(dim_vendortechnology.select(*VENDOR_COLUMNS), "vendortech_id")
     )
-    return joined.select(*FLAT_COLUMNS)
+    return joined.select(*FLAT_COLUMNS, *(keep or []))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -753,6 +753,63 @@ SELECT project, CAST(row_number() OVER (PARTITION BY project ORDER BY priority_c
 FROM f
 """
 
+# The incidents known at each month's close: the view is rebuilt from the rows that had arrived by then.
+MONTHLY_CLOSE_RESTATEMENTS_SQL = BASE_CTES + """,
+closes AS (
+  SELECT DISTINCT year_month, CAST(year_month || '-01' AS DATE) + INTERVAL 1 MONTH + INTERVAL 4 DAY AS closes_at FROM dim_date
+),
+known AS (
+  SELECT * FROM (
+    SELECT c.year_month AS closing, f.*, row_number() OVER (PARTITION BY c.year_month, incident_id ORDER BY load_ts DESC) AS rn
+    FROM closes c JOIN fact_incident f ON f.load_ts < c.closes_at
+  ) WHERE rn = 1
+),
+closed AS (
+  SELECT d.year_month, count(*) AS n, avg(CASE WHEN lower(trim(k.sla_breach)) = 'yes' THEN 1 ELSE 0 END) AS rate, CAST(sum(k.estimated_total_incident_cost) AS DOUBLE) AS cost
+  FROM known k JOIN dim_date d ON k.date_id = d.date_id AND k.closing = d.year_month
+  JOIN dim_site USING (site_id) JOIN dim_vendortechnology USING (vendortech_id)
+  GROUP BY d.year_month
+),
+today AS (
+  SELECT year_month, count(*) AS n, avg(sla_breach_flag) AS rate, CAST(sum(estimated_total_incident_cost) AS DOUBLE) AS cost FROM flat GROUP BY year_month
+)
+SELECT year_month, coalesce(c.n, 0), coalesce(t.n, 0), c.rate, t.rate, c.cost, t.cost FROM closed c FULL JOIN today t USING (year_month)
+"""
+
+INCIDENT_WORKLOAD_BASELINE_SQL = BASE_CTES + """,
+span AS (SELECT min(date) AS first, max(date) AS last FROM flat),
+weeks AS (SELECT last - 7 * CAST(k AS INTEGER) AS week_end FROM span, unnest(range((last - first + 1) // 7)) AS r(k)),
+counted AS (
+  SELECT circle, week_end, (SELECT count(*) FROM flat f WHERE f.circle = c.circle AND f.date BETWEEN week_end - 6 AND week_end) AS incidents
+  FROM (SELECT DISTINCT circle FROM flat) c, weeks
+),
+based AS (
+  SELECT *, count(*) OVER w AS before, avg(incidents) OVER w AS baseline, stddev_pop(incidents) OVER w AS spread
+  FROM counted WINDOW w AS (PARTITION BY circle ORDER BY week_end ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+)
+SELECT circle, week_end, incidents, CASE WHEN before = 12 THEN baseline END, CASE WHEN before = 12 THEN spread END,
+       CASE WHEN before = 12 AND spread > 0 THEN (incidents - baseline) / spread END
+FROM based
+"""
+
+BREACH_RATE_CHANGE_BREAKDOWN_SQL = BASE_CTES + """,
+recent AS (SELECT *, date > (SELECT max(date) FROM flat) - 7 AS now FROM flat WHERE date > (SELECT max(date) FROM flat) - 14),
+totals AS (SELECT count(*) FILTER (now) AS n1, count(*) FILTER (NOT now) AS n0, coalesce(sum(sla_breach_flag) FILTER (NOT now), 0) AS b0 FROM recent),
+valued AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, {name} AS value, now, sla_breach_flag AS flag FROM recent"
+    for name in ("state_ut", "city", "zone", "vendor", "technology", "severity", "fault_category", "resolution_type")
+) + """
+),
+counted AS (
+  SELECT dimension, value, count(*) FILTER (now) AS i1, count(*) FILTER (NOT now) AS i0,
+         CAST(coalesce(sum(flag) FILTER (now), 0) AS BIGINT) AS f1, CAST(coalesce(sum(flag) FILTER (NOT now), 0) AS BIGINT) AS f0
+  FROM valued GROUP BY dimension, value
+)
+SELECT dimension, value, i1, i0, f1, f0, round((f1 - b0 / n0 * i1) / n1 - (f0 - b0 / n0 * i0) / n0, 8) FROM counted, totals WHERE n1 > 0 AND n0 > 0
+"""
+
+
 def sql_definitions() -> dict[str, str]:
     """SQL definitions by job name."""
     return {
@@ -819,4 +876,7 @@ def sql_definitions() -> dict[str, str]:
         "prioritized_findings": PRIORITIZED_FINDINGS_SQL,
         "incident_brief_run": INCIDENT_SCORECARD_SQL,
         "incident_from_database": INCIDENT_FLAT_VIEW_SQL,
+        "monthly_close_restatements": MONTHLY_CLOSE_RESTATEMENTS_SQL,
+        "incident_workload_baseline": INCIDENT_WORKLOAD_BASELINE_SQL,
+        "breach_rate_change_breakdown": BREACH_RATE_CHANGE_BREAKDOWN_SQL,
     }

@@ -2,12 +2,12 @@
 
 import pytest
 
-from kpiloom.plans import analytics, incident, quality, questions, reports, retail, streams
+from kpiloom.plans import analytics, history, incident, quality, questions, reports, retail, streams
 from kpiloom.plans.sql_definitions import sql_definitions
 from tests.compare import assert_same_rows, duckdb_rows
 
 JOBS = {}
-for module in (incident, retail, reports, questions, quality, analytics, streams):
+for module in (incident, retail, reports, questions, quality, analytics, streams, history):
     for name in sql_definitions():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
