@@ -6,7 +6,8 @@ fragments. Each set thereby falls into short segments. The rare end of the order
 much a pair has in common is counted in each fragment on its own, and the counts are summed per pair.
 
 A large group of copies doesn't form all its pairs: the members of a bucket are first compared with a few of them, and
-afterwards only with members that those links left in another group.
+afterwards only with members that those links left in another group. A bitmap of each set rules out most pairs that
+are somewhat alike before they are counted: each shingle flips one bit, so the bits that differ are no more than the shingles that do.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from kpiloom.sources.tables import read_table
 FRAGMENTS = 8
 #: Members of a bucket that all others are compared with first.
 LEADERS = 3
+#: Numbers of 64 bits in a set's bitmap.
+BITMAPS = 8
 
 _JOB = "fragment-join"
+_BITS = [f"bits_{part}" for part in range(BITMAPS)]
 
 
 def _summaries(shingle_words: int, percent: int):
@@ -61,7 +65,12 @@ def _sets(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, starts = shingle_sets(words_of(pc.ascii_lower(batch.column("text"))), shingle_words)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))], names=["id", "shingles"])
+            width, n = 64 * BITMAPS, len(starts) - 1
+            flips = np.bincount(np.repeat(np.arange(n), np.diff(starts)) * width + (mixed(hashes) % np.uint64(width)).astype(np.int64), minlength=n * width)
+            bits = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+            columns = [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))]
+            columns += [pa.array(bits[part::BITMAPS]) for part in range(BITMAPS)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["id", "shingles", *_BITS])
 
     return run
 
@@ -71,6 +80,13 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent))
 
 
+def _may_be_alike(x: str, y: str, percent: int) -> Column:
+    """Whether the sizes and bitmaps of two sets allow enough likeness."""
+    a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
+    differing = sum((F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) for bits in _BITS), F.lit(0))
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differing <= a + b - 2 * _needed(a, b, percent))
+
+
 def shared_shingles(sets: DataFrame) -> DataFrame:
     """The shingles of ``sets`` (id, shingles) that two sets or more hold: id, size, shingle, its place in the set and its fragment.
 
@@ -96,22 +112,22 @@ def alike(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     return partial.groupBy("a", "size_a", "b", "size_b").agg(F.sum("common").alias("common")).where(F.col("common") >= _needed(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
-def _once(pairs: DataFrame, percent: int) -> DataFrame:
-    """Each pair of rows (x, y: structs of id and size) once, lower id first, if their sizes allow enough likeness."""
+def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair of different sets (x, y: structs that begin with id and size) once, lower id first."""
     low, high = F.least("x", "y"), F.greatest("x", "y")
-    sizes = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
-    return pairs.where((F.col("x.id") != F.col("y.id")) & sizes).select(low["id"].alias("a"), low["size"].alias("size_a"), high["id"].alias("b"), high["size"].alias("size_b")).distinct()
+    return pairs.where(F.col("x.id") != F.col("y.id")).select(low["id"].alias("a"), low["size"].alias("size_a"), high["id"].alias("b"), high["size"].alias("size_b")).distinct()
 
 
 def linked_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """id and component (the smallest id that links reach) of those ``sets`` (id, shingles) that aren't their component's smallest."""
+    """id and component (the smallest id that links reach) of those ``sets`` (id, shingles, bitmap) that aren't their component's smallest."""
     shared = shared_shingles(sets)
     segments = stored(shared.groupBy("id", "fragment").agg(F.collect_list("shingle").alias("segment")), _JOB)
-    rare = shared.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).select("shingle", "place", F.struct("id", "size").alias("set"))
+    rare = shared.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    rare = rare.join(sets.select("id", *_BITS), "id").select("shingle", "place", F.struct("id", "size", *_BITS).alias("set"))
 
     leaders = rare.groupBy("shingle").agg(F.array(*(F.min(F.struct(F.xxhash64("set.id", F.lit(i)), "set"))["set"] for i in range(LEADERS))).alias("leaders"), F.count("*").alias("n")).where("n > 1")
     with_leaders = rare.join(leaders, "shingle").select(F.col("set").alias("x"), F.explode("leaders").alias("y"))
-    links = stored(alike(_once(with_leaders, percent), segments, percent), _JOB)
+    links = stored(alike(_once(with_leaders.where(_may_be_alike("x", "y", percent))), segments, percent), _JOB)
     groups = components(links)
 
     # Sets that meet in the rare end but are in different groups so far. In each such pair one set at least is outside its bucket's main group.
@@ -121,8 +137,8 @@ def linked_groups(sets: DataFrame, percent: int) -> DataFrame:
     outside = grouped.join(main, "shingle").where("component != main").alias("o")
     needed = _needed(F.col("o.set.size"), F.col("i.set.size"), percent)
     in_reach = (F.col("o.place") <= F.col("o.set.size") - needed + 1) & (F.col("i.place") <= F.col("i.set.size") - needed + 1)
-    met = outside.join(grouped.alias("i"), (F.col("o.shingle") == F.col("i.shingle")) & (F.col("o.component") != F.col("i.component")) & in_reach)
-    more = stored(alike(_once(met.select(F.col("o.set").alias("x"), F.col("i.set").alias("y")), percent), segments, percent), _JOB)
+    met = outside.join(grouped.alias("i"), (F.col("o.shingle") == F.col("i.shingle")) & (F.col("o.component") != F.col("i.component")) & in_reach & _may_be_alike("o.set", "i.set", percent))
+    more = stored(alike(_once(met.select(F.col("o.set").alias("x"), F.col("i.set").alias("y"))), segments, percent), _JOB)
     return groups if more.isEmpty() else components(links.union(more))
 
 
@@ -147,7 +163,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     heads = classes.select("id", "met", F.explode("head").alias("shingle"))
     shared = heads.join(heads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left_semi")
     partnered = stored(shared.groupBy(F.col("id").alias("doc_id"), "met").agg(F.count("*").alias("n")).where("n >= met").select("doc_id"), _JOB)
-    sets = stored(docs.join(partnered, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), _JOB)
+    sets = stored(docs.join(partnered, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), ", ".join(["id long", "shingles array<long>", *(f"{bits} long" for bits in _BITS)])), _JOB)
 
     whole = classes.join(linked_groups(sets, percent), "id", "left").select(*(F.col(c).alias(f"of_{c}") for c in same), F.coalesce("component", "id").alias("component"))
     return summary.join(whole, [F.col(c) == F.col(f"of_{c}") for c in same], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
