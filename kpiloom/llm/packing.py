@@ -135,8 +135,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.whole = Tokenizer.from_str(definition)
-        self.unsplit = "|".join(re.escape(token) for token in ["\u0130", *(token.content for token in self.whole.get_added_tokens_decoder().values())])
+        self.unsplit = "|".join(re.escape(token) for token in ["\u0130", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
 
@@ -165,7 +164,9 @@ class WordTokenizer:
         ids, starts = self._encode_words(texts)
         found = [ids[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
         for at in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, self.unsplit), False)).to_pylist():
-            found[at] = np.array(self.whole.encode(texts[at].as_py(), add_special_tokens=False).ids, np.uint32)
+            self.tokenizer.encode_special_tokens = False
+            found[at] = np.array(self.tokenizer.encode(texts[at].as_py(), add_special_tokens=False).ids, np.uint32)
+            self.tokenizer.encode_special_tokens = True
         return found
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

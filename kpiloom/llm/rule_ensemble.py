@@ -143,14 +143,20 @@ def fit_rules(x: np.ndarray, y: np.ndarray, seed: int = 5) -> RuleEnsemble:
 
 def fitted_rules(documents: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Rules learned from at most ``SAMPLE`` labelled documents outside the held-out third."""
-    drawn = labels.where(~held_out(3, 1) & F.col("quality").isNotNull()).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = text_statistics(documents.join(drawn, "doc_id", "left_semi")).join(drawn, "doc_id").orderBy("doc_id").select(*STATISTICS, "quality").toPandas().to_numpy(np.float64)
+    drawn = labels.where(~held_out(3, 1) & F.col("quality").isNotNull()).select(F.col("doc_id").alias("drawn_id"), F.col("quality").alias("known_quality")).orderBy(F.xxhash64("drawn_id"), "drawn_id").limit(SAMPLE)
+    # ``drawn`` has SAMPLE rows at most, so texts needn't be shuffled to find its documents. Each text travels with its label in place of an id.
+    labelled = documents.join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn_id")).select(F.struct("doc_id", "known_quality").alias("doc_id"), "text")
+    found = text_statistics(labelled).select("doc_id.*", *STATISTICS).orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS).limit(SAMPLE)
+    sample = found.select(*STATISTICS, "known_quality").toPandas().to_numpy(np.float64)
     return fit_rules(sample[:, :-1], sample[:, -1])
 
 
 def quality_scores(documents: DataFrame, rules: RuleEnsemble) -> DataFrame:
-    """doc_id and score (0 to 1) of every document."""
-    return text_statistics(documents).select("doc_id", rules.score().alias("score"))
+    """doc_id and score (0 to 1) of every document.
+
+    The score is a generated column: a filter on it stays above the statistics, which would otherwise be computed once for every rule.
+    """
+    return text_statistics(documents).select("doc_id", F.explode(F.array(rules.score())).alias("score"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ The language is guessed from function words in the text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpiloom.llm.batches import Words, mixed, packed_codes, slices, words_of
 from kpiloom.llm.divergence_rules import COMMON_WORDS
@@ -25,7 +27,7 @@ from kpiloom.sources.tables import read_table
 
 THRESHOLD = 0.3
 #: Labelled documents of each class that the classifier is fitted on, at most.
-SAMPLE = {1: 1500, 0: 3000}
+SAMPLE = {1: 2000, 0: 4000}
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS, GRAM = 1 << 16, 8, 8, (1, 2, 3), 5
 STEPS, BATCH, RATE = 700, 32, 0.03
 #: Features of fewer training texts keep a vector of zeros: what they would learn doesn't carry over.
@@ -229,14 +231,17 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ConvolutionalCl
     return model
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, sizes: dict[int, int]) -> list[tuple[str, int]]:
-    """At most ``sizes`` labelled texts of each class, drawn by a hash of doc_id from the ``usable`` rows."""
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, sizes: dict[int, int]) -> DataFrame:
+    """text and label of at most ``sizes`` labelled documents of each class, drawn by a hash of doc_id from the ``usable`` rows.
+
+    If doc_ids repeat, all rows of a drawn doc_id are candidates, and the sample as a whole still isn't larger.
+    """
     drawn = None
     for value, size in sizes.items():
-        part = labels.where(usable & (F.col(label) == value)).select("doc_id", F.col(label).alias("label_of_it")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+        part = labels.where(usable & (F.col(label) == value)).select(F.col("doc_id").alias("drawn_id"), F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("drawn_id"), "drawn_id").limit(size)
         drawn = part if drawn is None else drawn.union(part)
-    rows = documents.select("doc_id", "text").join(drawn, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label_of_it").collect()
-    return [(row[0] or "", int(row[1])) for row in rows]
+    rows = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn_id"))
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sum(sizes.values())).select("text", "label")
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -251,14 +256,37 @@ def toxicity_scores(documents: DataFrame, model: ConvolutionalClassifier) -> Dat
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(words_of(batch.column("text"))))], names=["doc_id", "score"])
 
-    doc_id = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {doc_id}, score double")
+    schema = T.StructType([T.StructField("doc_id", documents.schema["doc_id"].dataType), T.StructField("score", T.DoubleType())])
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
+
+
+def toxicity_score(text: Column, model: ConvolutionalClassifier) -> Column:
+    """The score of a text column; a row's other columns stay in the JVM."""
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.array(np.concatenate([np.empty(0), *(model.scores(words_of(part.column("text"))) for part in slices(iter([batch]), "text"))]))
+
+    return scored(text.cast("string"))
 
 
 def fitted_classifier(documents: DataFrame, labels: DataFrame) -> ConvolutionalClassifier:
-    """The classifier, fitted on a bounded sample of ``labels.toxic`` outside the held-out quarter."""
+    """The classifier, fitted on a bounded sample of ``labels.toxic`` outside the held-out quarter.
+
+    One task trains it, so that neither the sampled texts nor the training take memory of Spark's driver.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            known += batch.column("label").to_pylist()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(texts, known))], pa.binary())], names=["model"])
+
     sample = labelled_sample(documents, labels, "toxic", ~held_out(4, 2), SAMPLE)
-    return train([text for text, _ in sample], [label for _, label in sample])
+    fitted = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text").mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train([], [])  # an empty sample may have no task
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline on documents whose doc_id is null or comes twice."""
+"""The stages of the corpus pipeline on documents with missing or repeated ids, extra columns, and none at all."""
 
 from collections import Counter
 
@@ -33,3 +33,19 @@ def test_pieces_of_documents_without_an_id_are_told_apart(spark, sf0001):
     pieces = corpus_pipeline.pack(spark, unnamed, sf0001).collect()
     assert Counter(r["doc_id"] for r in pieces if r["start"] == 0) == {None: 2, 5: 2}
     assert len({r["row_id"] for r in pieces}) == 4
+
+
+FILTERS = [corpus_pipeline.drop_toxic, corpus_pipeline.drop_low_quality, corpus_pipeline.drop_near_duplicates]
+
+
+@pytest.mark.parametrize("stage", FILTERS)
+def test_filters_leave_extra_columns_alone(spark, sf0001, docs, stage):
+    extra = docs.withColumns({name: F.lit(7) for name in ("row_id", "score", "id", "number", "kept", "label")})
+    kept = stage(spark, extra, sf0001)
+    assert kept.dtypes == extra.dtypes
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in stage(spark, docs, sf0001).collect())
+
+
+@pytest.mark.parametrize("stage", [*FILTERS, corpus_pipeline.pack])
+def test_no_documents_give_no_rows(spark, sf0001, docs, stage):
+    assert stage(spark, docs.where("doc_id < 0"), sf0001).isEmpty()
