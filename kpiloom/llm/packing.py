@@ -33,7 +33,7 @@ END = 1
 #: Hash parts that documents are ranked in.
 PARTS = 4096
 #: Words whose tokens a worker remembers from one task to the next.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: Stands between words that are encoded together; its one token occurs in no word without it.
 MARK = "|"
 TEXT_BYTES = 4 << 20
