@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.operators.history import month_restatements, rate_change_breakdown, weekly_baseline, with_validity
+from kpiloom.operators.profiles import risk_profiles, site_measures
 from kpiloom.operators.star import flat_incident_view
-from kpiloom.plans.common import flat_view
+from kpiloom.plans.common import current_incidents, flat_view
 from kpiloom.plans.incident import PROFILE_DIMENSIONS
 from kpiloom.sources.tables import Tables
 
@@ -26,3 +27,10 @@ def incident_workload_baseline(spark: SparkSession, base_dir: str, weeks: int =
 def breach_rate_change_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the SLA breach rate moved in the latest week, by every dimension of the incident view."""
     return rate_change_breakdown(flat_view(spark, base_dir), PROFILE_DIMENSIONS)
+
+
+def site_risk_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites in four risk profiles by incident rate, breach rate, resolution time and cost, the riskiest first."""
+    t = Tables(spark, base_dir)
+    once = flat_incident_view(current_incidents(spark, base_dir), t.dim_date, t.dim_site.dropDuplicates(["site_id"]), t.dim_vendortechnology)
+    return risk_profiles(site_measures(once))
