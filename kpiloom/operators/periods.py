@@ -48,22 +48,22 @@ def filter_date_range(df: DataFrame, date_column: str, start, end) -> DataFrame:
     return df.where(day.between(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end)))))
 
 
-def in_months(flat: DataFrame, start, end) -> DataFrame:
-    """Rows of the flat incident view dated from ``start`` to ``end``, both included.
+def in_months(flat: DataFrame, start, end, date_column: str = "date") -> DataFrame:
+    """Rows of a view with ``year_month`` dated from ``start`` to ``end``, both included.
 
     The filter names the months as well, so a view that was written by month is read for those months only.
     """
     months = F.col("year_month").isNull() | F.col("year_month").between(str(start)[:7], str(end)[:7])
-    return filter_date_range(flat.where(months), "date", start, end)
+    return filter_date_range(flat.where(months), date_column, start, end)
 
 
-def latest_windows(flat: DataFrame, days: int) -> tuple[DataFrame, str | None]:
-    """The rows of the latest two windows of ``days`` days in a flat view written by month, and the latest date."""
+def latest_windows(flat: DataFrame, days: int, date_column: str = "date") -> tuple[DataFrame, str | None]:
+    """The rows of the latest two windows of ``days`` days in a view written by month, and the latest date."""
     month = flat.agg(F.max("year_month")).first()[0]
-    latest = flat.where(F.col("year_month") == month).agg(F.max("date")).first()[0] if month else None
+    latest = flat.where(F.col("year_month") == month).agg(F.max(date_column)).first()[0] if month else None
     if latest is None:
         return flat.limit(0), None
-    return in_months(flat, latest - dt.timedelta(days=2 * days - 1), latest), str(latest)
+    return in_months(flat, latest - dt.timedelta(days=2 * days - 1), latest, date_column), str(latest)
 
 
 def period_aggregate(df: DataFrame, aggregation: str, column: str | None, date_column: str, start, end) -> DataFrame:
@@ -98,7 +98,7 @@ def window_comparison(
     segment is compared over the same dates) unless ``as_of`` gives it. The current
     window is ``[L-(days-1), L]`` and the previous one ``[L-(2*days-1), L-days]``,
     both inclusive. A KPI (and segment) gets a row only when both values exist and
-    the previous one is not 0. Output: ``by`` columns, ``position``, ``metric``,
+    the previous one is not 0; a count over no rows is 0. Output: ``by`` columns, ``position``, ``metric``,
     ``window``, ``current``, ``previous``, ``change_pct``, ``direction``.
     """
     date_column = date_column or project.settings.date_column
@@ -153,6 +153,8 @@ def compare_daily(
         F.max(F.when(F.col(WINDOW) == "current", F.col("value"))).alias("__cur"),
         F.max(F.when(F.col(WINDOW) == "previous", F.col("value"))).alias("__prev"),
     )
+    counts = F.col("metric").isin([k.name for k in plan.kpis if k.kpi_type == "count"])
+    paired = paired.withColumn("__cur", F.when(counts, F.coalesce("__cur", F.lit(0.0))).otherwise(F.col("__cur")))
     return paired.where(
         F.col("__cur").isNotNull() & F.col("__prev").isNotNull() & (F.col("__prev") != 0)
     ).select(

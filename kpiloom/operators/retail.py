@@ -5,7 +5,7 @@ Copies of a line are equal, so dates are tested first and only the rows that a t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Accepted order date text: two-digit day, two-digit month, four-digit year, hyphens.
@@ -35,3 +35,33 @@ def retail_quarantine(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("order_date").isNull(), F.lit("missing_date")).otherwise(F.lit("bad_date"))
     rejected = lines.select("line_id", "order_id", "order_date").where(parsed.isNull())
     return distinct_lines(rejected).select("line_id", "order_id", "order_date", reason.alias("reason"))
+
+
+def profit_bridge(lines: DataFrame, latest, days: int = 365) -> DataFrame:
+    """What moved profit between the latest ``days`` days and those before, for each market and subcategory.
+
+    Volume: profit had it grown as all sales did. Mix: the part's sales grew more or less than all sales, at its old margin.
+    Margin: the rest. The three add up to the part's change in profit. Without sales in the earlier window there are no rows.
+    """
+    back = F.datediff(F.lit(latest).cast("date"), "order_date")
+    windows = {"1": back.between(0, days - 1), "0": back.between(days, 2 * days - 1)}
+    sums = [F.coalesce(F.sum(F.when(inside, F.col(name))), F.lit(0)).cast("double").alias(name[0] + window) for window, inside in windows.items() for name in ("sales", "profit")]
+    parts = lines.where(windows["0"] | windows["1"]).groupBy("market", "sub_category").agg(*sums)
+    everything = Window.partitionBy()  # over a row a market and subcategory
+    growth = F.col("all1") / F.col("all0")
+    volume = F.col("p0") * (growth - 1)
+    mix = F.when(F.col("s0") == 0, 0.0).otherwise(F.try_divide((F.col("s1") - F.col("s0") * growth) * F.col("p0"), F.col("s0")))
+    return (
+        parts.withColumns({"all0": F.sum("s0").over(everything), "all1": F.sum("s1").over(everything)})
+        .where("all0 != 0")
+        .withColumns({"volume": volume, "mix": mix})
+        .select(
+            "market",
+            "sub_category",
+            F.col("p0").alias("previous_profit"),
+            F.col("p1").alias("current_profit"),
+            F.round("volume", 4).alias("volume_effect"),
+            F.round("mix", 4).alias("mix_effect"),
+            F.round(F.col("p1") - F.col("p0") - F.col("volume") - F.col("mix"), 4).alias("margin_effect"),
+        )
+    )

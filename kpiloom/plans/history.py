@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kpiloom.functions.rules import normalized_label
 from kpiloom.operators.history import month_restatements, rate_change_breakdown, weekly_baseline, with_validity
+from kpiloom.operators.likeness import like_for_like
 from kpiloom.operators.profiles import risk_profiles, site_measures
 from kpiloom.operators.star import flat_incident_view
 from kpiloom.plans.common import current_incidents, flat_view
@@ -34,3 +37,10 @@ def site_risk_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     once = flat_incident_view(current_incidents(spark, base_dir), t.dim_date, t.dim_site.dropDuplicates(["site_id"]), t.dim_vendortechnology)
     return risk_profiles(site_measures(once))
+
+
+def vendor_like_for_like(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vendor's SLA breach rate against that of other vendors on incidents of the same fault, severity and zone."""
+    named = flat_view(spark, base_dir).withColumns({name: normalized_label(F.col(name)) for name in ("vendor", "severity")})
+    found = like_for_like(named, "vendor", ["fault_id", "severity", "zone"], "sla_breach_flag")
+    return found.withColumnsRenamed({"rows": "incidents", "rate": "breach_rate"})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators import reports as R
 from kpiloom.operators.kpis import kpi_values
-from kpiloom.operators.periods import window_comparison
+from kpiloom.operators.periods import latest_windows, window_comparison
 from kpiloom.operators.summary import ProjectSummary
 from kpiloom.plans.common import clean_lines, flat_view, load_model
 from kpiloom.plans.incident import BREACH_DIAGNOSTICS, incident_reporting_period
@@ -224,18 +225,34 @@ def evidence_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.evidence(results, all_findings(spark, base_dir, tele, ret), periods, model_versions(spark, base_dir))
 
 
-def kpi_7day_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest week against the week before for every KPI of both projects, each on its own latest date."""
+def _latest_comparisons(spark: SparkSession, base_dir: str, flat: DataFrame | None, lines: DataFrame | None, segments: dict[str, str]) -> DataFrame:
+    """Every KPI's latest week against the week before, for each value of the column that ``segments`` names for the project, if any.
+
+    ``flat`` and ``lines`` are the two views written by month, of which the last months are read; without them the raw tables are.
+    """
     model = load_model(spark, base_dir)
     parts = []
-    if TELECOM in model.projects:
-        parts.append(window_comparison(flat_view(spark, base_dir), model.project(TELECOM), days=7).withColumn("project", F.lit(TELECOM)))
-    if RETAIL in model.projects:
-        parts.append(window_comparison(clean_lines(spark, base_dir), model.project(RETAIL), days=7).withColumn("project", F.lit(RETAIL)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("project", "metric", "window", "current", "previous", "change_pct", "direction")
+    for name, view, written in ((TELECOM, flat_view, flat), (RETAIL, clean_lines, lines)):
+        if name in model.projects:
+            project, by = model.project(name), segments.get(name)
+            rows, latest = (view(spark, base_dir), None) if written is None else latest_windows(written, 7, project.settings.date_column)
+            compared = window_comparison(rows, project, days=7, by=[by] if by else [], as_of=latest)
+            segment = F.col(by) if by else F.lit(None).cast("string")
+            parts.append(compared.select(F.lit(name).alias("project"), segment.alias("segment"), "metric", "window", "current", "previous", "change_pct", "direction"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def kpi_7day_comparisons(spark: SparkSession, base_dir: str, flat: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Latest week against the week before for every KPI of both projects, each on its own latest date.
+
+    With ``flat`` and ``lines``, the views written by month, only their last months are read.
+    """
+    return _latest_comparisons(spark, base_dir, flat, lines, {}).drop("segment")
+
+
+def kpi_segment_comparisons(spark: SparkSession, base_dir: str, flat: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Latest week against the week before for every KPI in each zone (incidents) and market (retail), all over the same dates."""
+    return _latest_comparisons(spark, base_dir, flat, lines, {TELECOM: "zone", RETAIL: "market"})
 
 
 BRIEF_SCHEMA = "position int, label string, display_value string, status string"

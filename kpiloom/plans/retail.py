@@ -10,8 +10,9 @@ from kpiloom.model import RETAIL
 from kpiloom.operators.kpis import kpi_table, kpi_values
 from kpiloom.operators.periods import kpi_series, reporting_period, week_start, window_comparison
 from kpiloom.operators.rankings import Ranking, rank_contributors
-from kpiloom.operators.retail import retail_quarantine
+from kpiloom.operators.retail import clean_retail_lines, parse_order_date, profit_bridge, retail_quarantine
 from kpiloom.plans.common import clean_lines, retail
+from kpiloom.sources.months import MONTH, read_months, write_months
 from kpiloom.sources.storage import new_run_dir
 from kpiloom.sources.tables import Tables
 
@@ -161,3 +162,19 @@ def shipping_by_mode_priority(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("time_for_shipping").alias("avg_shipping_days"),
         F.sum("shipping_cost").cast("double").alias("shipping_cost"),
     ).withColumn("shipping_cost_per_line", F.col("shipping_cost") / F.col("lines"))
+
+
+def write_clean_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the clean lines as a table partitioned by ``year_month`` and returns it; comparisons then read its last months only."""
+    path = f"{out_dir or new_run_dir(spark, 'retail_lines')}/clean_lines"
+    lines = clean_lines(spark, base_dir).withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
+    write_months(lines, path, anew=True)
+    return read_months(spark, path, lines.schema)
+
+
+def retail_profit_bridge(spark: SparkSession, base_dir: str, days: int = 365) -> DataFrame:
+    """Why profit differs from the year before: volume, mix and margin effects for each market and subcategory."""
+    lines, ordered = Tables(spark, base_dir).retail_lines, parse_order_date(F.col("order_date"))
+    latest = lines.agg(F.max(ordered)).first()[0]
+    # Copies of a line share its date, so rows out of range go before the shuffle that drops copies.
+    return profit_bridge(clean_retail_lines(lines.where(ordered > F.date_sub(F.lit(latest).cast("date"), 2 * days))), latest, days)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from kpiloom.operators.periods import in_months
-from kpiloom.plans import incident, reports
+from kpiloom.operators.periods import in_months, latest_windows
+from kpiloom.plans import incident, reports, retail
 from kpiloom.sources.tables import Tables
 from tests.compare import assert_same_rows
 
@@ -24,6 +24,23 @@ def test_only_the_months_asked_for_are_read(written):
     assert "year_month" in filters and "2025-01" in filters and "2025-02" in filters
 
 
+@pytest.mark.parametrize("job", [reports.kpi_7day_comparisons, reports.kpi_segment_comparisons])
+def test_all_comparisons_read_the_last_months_only(spark, sf0001, written, tmp_path, job):
+    lines = retail.write_clean_lines(spark, sf0001, str(tmp_path))
+    found = job(spark, sf0001, flat=written, lines=lines)
+    assert_same_rows(found.collect(), job(spark, sf0001).collect())
+    for view, column in ((written, "date"), (lines, "order_date")):
+        recent = latest_windows(view, 7, column)[0]
+        months = {path.split("year_month=")[1][:7] for (path,) in recent.select("_metadata.file_path").distinct().collect()}
+        assert 1 <= len(months) <= 2 and "year_month" in recent._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_zones_of_the_segment_comparison_equal_their_own_job(spark, sf0001):
+    zones = reports.kpi_segment_comparisons(spark, sf0001).where("metric = 'sla_breach_rate'").withColumnRenamed("segment", "zone")
+    own = incident.zone_breach_rate_comparison(spark, sf0001)
+    assert_same_rows(zones.select(own.columns).collect(), own.collect())
+
+
 def test_comparison_of_an_empty_view_is_empty(spark, sf0001, written):
     assert incident.breach_rate_7day_comparison(spark, sf0001, flat=written.limit(0)).isEmpty()
 
