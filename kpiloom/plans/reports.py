@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators import reports as R
+from kpiloom.operators.documents import evidence_columns, report_texts
 from kpiloom.operators.kpis import kpi_values
 from kpiloom.operators.periods import latest_windows, window_comparison
-from kpiloom.operators.summary import ProjectSummary
+from kpiloom.operators.summary import ProjectSummary, computed
 from kpiloom.plans.common import clean_lines, flat_view, load_model
 from kpiloom.plans.incident import BREACH_DIAGNOSTICS, incident_reporting_period
 from kpiloom.plans.retail import RETAIL_DIAGNOSTICS, headline_from_ranked, retail_reporting_period
 from kpiloom.sources.storage import new_run_dir
-from kpiloom.sources.tables import Tables
+from kpiloom.sources.tables import Tables, read_table
 
 INCIDENT_DIAGNOSTIC_ORDER = [r.name for r in BREACH_DIAGNOSTICS]
 RETAIL_DIAGNOSTIC_ORDER = [r.name for r in RETAIL_DIAGNOSTICS]
@@ -79,12 +80,12 @@ def _telecom_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def telecom_summary(spark: SparkSession, base_dir: str) -> ProjectSummary:
     """One pass over the flat incident view: KPI partials per day and the breach-rate rankings."""
-    return ProjectSummary(flat_view(spark, base_dir), load_model(spark, base_dir).project(TELECOM), BREACH_DIAGNOSTICS)
+    return ProjectSummary(flat_view(spark, base_dir), load_model(spark, base_dir).project(TELECOM), BREACH_DIAGNOSTICS).settle()
 
 
 def retail_summary(spark: SparkSession, base_dir: str) -> ProjectSummary:
     """One pass over the clean lines: KPI partials per day and the four retail rankings."""
-    return ProjectSummary(clean_lines(spark, base_dir), load_model(spark, base_dir).project(RETAIL), RETAIL_DIAGNOSTICS)
+    return ProjectSummary(clean_lines(spark, base_dir), load_model(spark, base_dir).project(RETAIL), RETAIL_DIAGNOSTICS).settle()
 
 
 def both_summaries(spark: SparkSession, base_dir: str) -> tuple[ProjectSummary, ProjectSummary]:
@@ -96,7 +97,9 @@ def both_summaries(spark: SparkSession, base_dir: str) -> tuple[ProjectSummary,
 
 
 def summary_facts(spark: SparkSession, base_dir: str, summary: ProjectSummary) -> DataFrame:
-    return R.kpi_facts(summary.kpi_values(), Tables(spark, base_dir).kpi_model)
+    if "facts" not in summary.settled:
+        summary.settled["facts"] = computed(R.kpi_facts(summary.kpi_values(), Tables(spark, base_dir).kpi_model))
+    return summary.settled["facts"]
 
 
 def incident_findings_all(spark: SparkSession, base_dir: str, summary: ProjectSummary | None = None) -> DataFrame:
@@ -219,12 +222,41 @@ def evidence_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     comparisons, rankings and periods all come from the two summaries.
     """
     tele, ret = both_summaries(spark, base_dir)
-    f = R.kpi_facts(tele.kpi_values().unionByName(ret.kpi_values()), Tables(spark, base_dir).kpi_model)
+    f = summary_facts(spark, base_dir, tele).unionByName(summary_facts(spark, base_dir, ret))
     results = R.metric_results(Tables(spark, base_dir).report_requests, f)
     periods = tele.period().unionByName(ret.period())
     return R.evidence(results, all_findings(spark, base_dir, tele, ret), periods, model_versions(spark, base_dir))
 
 
+def _evidence_columns(spark: SparkSession, base_dir: str, tele: ProjectSummary, ret: ProjectSummary) -> DataFrame:
+    known = summary_facts(spark, base_dir, tele).unionByName(summary_facts(spark, base_dir, ret))
+    results = R.metric_results(Tables(spark, base_dir).report_requests, known)
+    breaches = tele.comparison(7, ["sla_breach_rate"]).withColumn("project", F.lit(TELECOM))
+    versions = read_table(spark, base_dir, "project_settings").select("project", "version")
+    return evidence_columns(results, all_findings(spark, base_dir, tele, ret), breaches, tele.period().unionByName(ret.period()), versions)
+
+
+def evidence_sheet_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evidence sheet with a column for each fact: rankings as a list, and the breach rate's two latest weeks as text."""
+    return _evidence_columns(spark, base_dir, *both_summaries(spark, base_dir))
+
+
+def report_documents(spark: SparkSession, base_dir: str, expected: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Writes every requested report as Markdown, its scorecard first, and returns the written documents.
+
+    A project whose ``expected`` figures don't all reconcile gets no document. They are written under ``out_dir`` (default: a fresh
+    folder of the shared work root).
+    """
+    tele, ret = both_summaries(spark, base_dir)
+    sound = [s.project.name for s in (tele, ret) if _gate_open(spark, expected, s.project.name, summary_facts(spark, base_dir, s))]
+    withheld = [name for name in (TELECOM, RETAIL) if name not in sound]
+    evidence = _evidence_columns(spark, base_dir, tele, ret).where(~F.coalesce(F.col("project").isin(withheld), F.lit(False)))
+    path = f"{out_dir or new_run_dir(spark, 'report_documents')}/documents"
+    texts = report_texts(evidence, R.model_catalogue(Tables(spark, base_dir).kpi_model))
+    texts.write.mode("overwrite").parquet(path)
+    return spark.read.schema(texts.schema).parquet(path)
+
+
 def _latest_comparisons(spark: SparkSession, base_dir: str, flat: DataFrame | None, lines: DataFrame | None, segments: dict[str, str]) -> DataFrame:
     """Every KPI's latest week against the week before, for each value of the column that ``segments`` names for the project, if any.
 
