@@ -97,7 +97,7 @@ def test_closed_gate_writes_nothing_and_open_gate_writes_both_tables(spark, sf00
     shared = pathlib.Path(work_root(spark).removeprefix("file:"))
     for run, name, project, kpi in (
         (reports.incident_brief_run, "incident", "Telecom Service Assurance", "incident_count"),
-        (reports.retail_brief_run, "retail", "Retail Sales Analytics", "total_sales"),
+        (reports.retail_brief_run, "retail", "Retail Sales Analytics", "sales"),
     ):
         wrong = spark.createDataFrame([(project, kpi, -1.0)], "project string, kpi string, expected double")
         before = set(shared.rglob("*.parquet"))
