@@ -19,10 +19,24 @@ from kpiloom.sources.storage import new_run_dir
 SLICE_BYTES = 1 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared job folder and read back, which cuts its lineage."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+#: Rows that Spark sends to a Python worker at once.
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+    """``df`` written as Parquet in the shared job folder and read back, which cuts its lineage.
+
+    ``batch_rows`` is how many rows Python workers get at once while it is written, where the session's number would take too much memory.
+    """
+    conf, path = df.sparkSession.conf, new_run_dir(df.sparkSession, name)
+    usual = conf.get(ARROW_ROWS)
+    try:
+        if batch_rows:
+            conf.set(ARROW_ROWS, batch_rows)
+        df.write.parquet(path)
+    finally:
+        if batch_rows:
+            conf.set(ARROW_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -32,11 +32,13 @@ VOCABULARY = "word_bpe_49k.json"
 END = 1
 #: Hash parts that documents are ranked in.
 PARTS = 4096
-#: Words whose tokens a worker remembers from one task to the next.
-REMEMBERED = 600_000
+#: A worker remembers the tokens of the words it met last, of at least so many and about twice as many at most.
+REMEMBERED = 120_000
 #: Stands between words that are encoded together; its one token occurs in no word without it.
 MARK = "|"
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
+#: Documents sent to a Python worker at once.
+BATCH_ROWS = 500
 
 
 @dataclass
@@ -138,13 +140,15 @@ class WordTokenizer:
         self.unsplit = "|".join(re.escape(token) for token in ["\u0130", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Each word's ids, as bytes of unsigned 32-bit numbers."""
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(dict.fromkeys(words))
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        missing = [word for word in dict.fromkeys(words) if word not in self.known]
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.known]
         plain = [word for word in new if MARK not in word]
         for at in range(0, len(plain), 500):  # many words in one text cost less than a text for each
             part = plain[at : at + 500]
@@ -197,6 +201,7 @@ def tokenized(documents: DataFrame, vocabulary_file: str, end: int = END) -> Dat
     kind = np.uint16 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else np.uint32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         tokenizer = word_tokenizer(definition)
         for batch in slices(batches, "text", TEXT_BYTES):
             own = [np.append(ids, end).astype(kind) for ids in tokenizer.encode(batch.column("text"))]
@@ -214,7 +219,7 @@ def packed_pieces(documents: DataFrame, vocabulary_file: str, length: int = LENG
     document longer than a sequence fills whole ones first. A null or empty text is its end token. Repeated rows are packed
     each for itself. All sequences but one at most are full.
     """
-    tokens = stored(tokenized(documents, vocabulary_file).withColumn("row", F.monotonically_increasing_id()), "packing")
+    tokens = stored(tokenized(documents, vocabulary_file).withColumn("row", F.monotonically_increasing_id()), "packing", BATCH_ROWS)
     slim = tokens.select("row", F.pmod(F.xxhash64("row"), F.lit(PARTS)).alias("part"), (F.col("n_tokens") % length).alias("rest"), F.floor(F.col("n_tokens") / length).alias("whole"))
     counts = stored(slim.groupBy("part", "rest").agg(F.count("*").alias("n"), F.sum("whole").alias("whole")), "packing")
     histogram = {row["rest"]: row["n"] for row in counts.groupBy("rest").agg(F.sum("n").alias("n")).collect() if row["rest"]}
