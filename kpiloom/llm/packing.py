@@ -33,7 +33,7 @@ END = 1
 #: Hash parts that documents are ranked in.
 PARTS = 4096
 #: A worker remembers the tokens of the words it met last, of at least so many and about twice as many at most.
-REMEMBERED = 120_000
+REMEMBERED = 200_000
 #: Stands between words that are encoded together; its one token occurs in no word without it.
 MARK = "|"
 TEXT_BYTES = 2 << 20
