@@ -40,7 +40,7 @@ def _summaries(shingle_words: int, percent: int):
     """Of each text: the size of its set, two sums that only equal sets share, and its first shingles in hash order.
 
     A set that is alike enough to another has at most ``own`` shingles that the other lacks. The first shingles are a tenth
-    of the set more than that; ``met`` says how many of them another set must hold at least.
+    of the set more than that.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,7 @@ def _summaries(shingle_words: int, percent: int):
             ends = np.concatenate([[0], np.cumsum(first)])
             at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], first)
             heads = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[at].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes.astype(np.int64)), *map(pa.array, marks), pa.array(first - own), heads], names=["doc_id", "n_shingles", "mark_a", "mark_b", "met", "head"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes.astype(np.int64)), *map(pa.array, marks), heads], names=["doc_id", "n_shingles", "mark_a", "mark_b", "head"])
 
     return run
 
@@ -87,21 +87,23 @@ def _may_be_alike(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differing <= a + b - 2 * _needed(a, b, percent))
 
 
-def shared_shingles(sets: DataFrame) -> DataFrame:
-    """The shingles of ``sets`` (id, shingles) that two sets or more hold: id, size, shingle, its place in the set and its fragment.
+def shared_segments(sets: DataFrame) -> DataFrame:
+    """The shingles of ``sets`` (id, shingles) that two sets or more hold, a row for each set and fragment: id, size, fragment, segment and the place of its first shingle.
 
     Places follow the global order from 1, rarest shingles first; those of a single set come before all others and have no row.
     """
     each = sets.select("id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
     known = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    # How many sets hold the shingle, and a fraction from its hash: one number that puts nearly all shingles in order.
-    rank = F.col("n") + F.pmod("shingle", F.lit(1 << 30)) / float(1 << 30)
-    shared = stored(each.join(known, "shingle").withColumn("rank", rank).drop("n"), _JOB)
-    cuts = shared.agg(F.percentile_approx("rank", [i / FRAGMENTS for i in range(1, FRAGMENTS)], 1000)).first()[0] or []
+    shared = stored(each.join(known, "shingle"), _JOB)
+    # The order (n, shingle) as one number: how many sets hold the shingle, and a fraction from its hash. It is cheaper to work out again than to store.
+    rank = F.col("n") + F.col("shingle") / 2.0**64 + 0.5
+    cuts = shared.agg(F.percentile_approx(rank, [i / FRAGMENTS for i in range(1, FRAGMENTS)], 1000)).first()[0] or []
     of_set = Window.partitionBy("id")
-    place = F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("rank", "shingle"))
-    fragment = sum((F.when(F.col("rank") > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
-    return stored(shared.select("id", "size", "shingle", place.alias("place"), fragment.alias("fragment")), _JOB)
+    place = F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("n", "shingle"))
+    fragment = sum((F.when(rank > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
+    placed = shared.select("id", "size", fragment.alias("fragment"), F.struct(place.alias("place"), "shingle").alias("at"))
+    segments = placed.groupBy("id", "size", "fragment").agg(F.min("at.place").alias("first"), F.sort_array(F.collect_list("at"))["shingle"].alias("segment"))
+    return stored(segments, _JOB)
 
 
 def alike(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -120,9 +122,9 @@ def _once(pairs: DataFrame) -> DataFrame:
 
 def linked_groups(sets: DataFrame, percent: int) -> DataFrame:
     """id and component (the smallest id that links reach) of those ``sets`` (id, shingles, bitmap) that aren't their component's smallest."""
-    shared = shared_shingles(sets)
-    segments = stored(shared.groupBy("id", "fragment").agg(F.collect_list("shingle").alias("segment")), _JOB)
-    rare = shared.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    segments = shared_segments(sets)
+    each = segments.select("id", "size", "first", F.posexplode("segment").alias("after", "shingle")).withColumn("place", F.col("first") + F.col("after"))
+    rare = each.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
     rare = rare.join(sets.select("id", *_BITS), "id").select("shingle", "place", F.struct("id", "size", *_BITS).alias("set"))
 
     leaders = rare.groupBy("shingle").agg(F.array(*(F.min(F.struct(F.xxhash64("set.id", F.lit(i)), "set"))["set"] for i in range(LEADERS))).alias("leaders"), F.count("*").alias("n")).where("n > 1")
@@ -156,13 +158,16 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         found = similar_documents(rows, shingle_words, percent).join(names, F.col("doc_id") == F.col("number")).select("component_id", F.col("named").alias("doc_id"), "n_shingles")
         return found.join(names, F.col("component_id") == F.col("number")).select("doc_id", "n_shingles", F.col("named").alias("component_id"))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    summary = stored(docs.mapInArrow(_summaries(shingle_words, percent), "doc_id long, n_shingles long, mark_a long, mark_b long, met long, head array<long>"), _JOB)
+    summary = stored(docs.mapInArrow(_summaries(shingle_words, percent), "doc_id long, n_shingles long, mark_a long, mark_b long, head array<long>"), _JOB)
     same = ["n_shingles", "mark_a", "mark_b"]
-    classes = stored(summary.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), F.first("met").alias("met"), F.first("head").alias("head")), _JOB)
-
-    heads = classes.select("id", "met", F.explode("head").alias("shingle"))
-    shared = heads.join(heads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left_semi")
-    partnered = stored(shared.groupBy(F.col("id").alias("doc_id"), "met").agg(F.count("*").alias("n")).where("n >= met").select("doc_id"), _JOB)
+    of_class = summary.where("n_shingles > 0").groupBy(same)
+    classes = stored(of_class.agg(F.min("doc_id").alias("id")), _JOB)
+
+    # Only shingles that a single class has among its first ones are traced back to it, so a very common one is a count and no long list.
+    heads = of_class.agg(F.min("doc_id").alias("id"), F.first("head").alias("head")).select("id", F.explode("head").alias("shingle"))
+    own = heads.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    may_lack = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    partnered = stored(classes.join(own, "id", "left").where(F.coalesce("own", F.lit(0)) <= may_lack).select(F.col("id").alias("doc_id")), _JOB)
     sets = stored(docs.join(partnered, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), ", ".join(["id long", "shingles array<long>", *(f"{bits} long" for bits in _BITS)])), _JOB)
 
     whole = classes.join(linked_groups(sets, percent), "id", "left").select(*(F.col(c).alias(f"of_{c}") for c in same), F.coalesce("component", "id").alias("component"))

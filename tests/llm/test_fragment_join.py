@@ -2,10 +2,12 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from kpiloom.llm.fragment_join import similar_documents
+from kpiloom.sources.storage import work_root
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -55,3 +57,14 @@ def test_repeated_and_missing_ids(spark):
     found = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in similar_documents(documents).collect())
     assert found == [(0, 0), (3, 0), (3, 3), (9, 3), (9, 9)]
     assert similar_documents(documents.where("doc_id < 0")).isEmpty()
+
+
+def test_unlike_texts_leave_little_on_disk(spark):
+    texts = [" ".join(f"w{i}-{j}" for j in range(500)) for i in range(400)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    stored = Path(work_root(spark).removeprefix("file:"), "kpiloom", "fragment-join")
+    before = set(stored.rglob("*.parquet"))
+    assert similar_documents(documents).where("component_id = doc_id").count() == len(texts)
+    # No set needs more than three tenths of its shingles, of eight bytes each, and those only once.
+    written = sum(file.stat().st_size for file in set(stored.rglob("*.parquet")) - before)
+    assert 0 < written < 1.5 * 8 * 0.3 * sum(len(shingles(text, 5)) for text in texts)
